@@ -1,0 +1,15 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Config tables (feeds, table specs, day windows) are broadcast only below this many rows; above it
+# the planner's own strategy (shuffle joins, adaptive conversion) applies.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when a count proves it small, else unchanged."""
+    return F.broadcast(df) if df.count() <= limit else df
