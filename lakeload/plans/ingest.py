@@ -20,6 +20,7 @@ reads only its own partition, and the surviving-member choice reads only key col
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,7 @@ from lakeload.specs import AUDIT_COLUMNS, TableSpec
 log = logging.getLogger(__name__)
 
 PATH_LIST_LIMIT = 20_000
+WRITE_THREADS = 8
 DISCOVERED = "discovered"
 EXPANDED = "expanded"
 
@@ -182,15 +184,22 @@ class IngestRun:
         winners.write.mode("overwrite").parquet(f"{self.layout.root}/work/winners")
         winners = self.spark.read.parquet(f"{self.layout.root}/work/winners")
         present = {r[0] for r in winners.select("target_table").distinct().collect()}
-        for spec in self.specs:
-            if spec.target_table not in present or (targets is not None and spec.target_table not in targets):
-                continue
+        chosen_specs = [s for s in self.specs if s.target_table in present
+                        and (targets is None or s.target_table in targets)]
+
+        def write_target(spec: TableSpec) -> None:
             keys = F.broadcast(winners.where(F.col("target_table") == spec.target_table)
                                .select("partition_value", "archive_path", "entry_no"))
             chosen = (rows.where(F.col("target_table") == spec.target_table)
                       .join(keys, ["partition_value", "archive_path", "entry_no"], "left_semi"))
+            # Every surviving member has rows, so the target is never written empty.
             write_partitioned(chosen.select(*snap.typed_projection(spec)), self.layout.target(spec.target_table),
-                              list(spec.partition_cols), "overwrite", spec.files_per_partition)
+                              list(spec.partition_cols), "overwrite", spec.files_per_partition, skip_empty=False)
+
+        # Targets are independent; their writes run as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=max(1, min(len(chosen_specs), WRITE_THREADS))) as pool:
+            for future in [pool.submit(write_target, s) for s in chosen_specs]:
+                future.result()
         done = winners if targets is None else winners.where(F.col("target_table").isin(targets))
         (done.select("target_table", "partition_value", F.col("member_name").alias("input_file_name"), "n_rows",
                      "feed_id", "archive_path", "entry_no")
@@ -208,18 +217,19 @@ class IngestRun:
             return {}
         catalog.ensure_database(self.spark, self.database, self.layout.catalog_location)
         written = {r[0] for r in self.load_report().select("target_table").distinct().collect()}
-        changes = {}
-        for spec in self.specs:
-            if spec.target_table not in written:
-                continue
+        from pyspark.sql.types import StructType
+
+        def register_one(spec: TableSpec) -> tuple[str, list[str]]:
             schema = self.spark.read.parquet(self.layout.target(spec.target_table)).schema
             ordered = [f for f in schema if f.name not in spec.partition_cols] + \
                 [f for f in schema if f.name in spec.partition_cols]
-            from pyspark.sql.types import StructType
-            changes[spec.target_table] = catalog.register_table(
+            return spec.target_table, catalog.register_table(
                 self.spark, f"{self.database}.{spec.target_table}", self.layout.target(spec.target_table),
                 StructType(ordered), list(spec.partition_cols))
-        return changes
+
+        chosen_specs = [s for s in self.specs if s.target_table in written]
+        with ThreadPoolExecutor(max_workers=max(1, min(len(chosen_specs), WRITE_THREADS))) as pool:
+            return dict(pool.map(register_one, chosen_specs))
 
     def commit(self) -> DataFrame:
         """Append the new marks (skipped for a redirected run)."""
