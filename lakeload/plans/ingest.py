@@ -92,7 +92,22 @@ class IngestRun:
     database: str | None = None
     redirected: bool = False
     excluded: DataFrame | None = None
-    _done: set = field(default_factory=set)
+    _schemas: dict = field(default_factory=dict)
+
+    def _written(self, df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
+        """Persist a step's table; it is read back with this schema even when it has no rows."""
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path)
+        self._schemas[path] = df.schema
+
+    def _read(self, path: str) -> DataFrame:
+        schema = self._schemas.get(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
     # ----- steps -----
     def discover(self) -> DataFrame:
@@ -123,11 +138,11 @@ class IngestRun:
         feed = self.feeds.select("feed_id", "database", "table_prefix", "delimiter", "source_system")
         with_feed = (expanded.join(sel.select(F.col("object_key").alias("archive_path"), "feed_id"), "archive_path")
                      .join(F.broadcast(feed), "feed_id"))
-        with_feed.write.mode("overwrite").parquet(self.layout.expansion)
+        self._written(with_feed, self.layout.expansion)
         return self.expanded()
 
     def expanded(self) -> DataFrame:
-        return self.spark.read.parquet(self.layout.expansion)
+        return self._read(self.layout.expansion)
 
     def stage(self) -> DataFrame:
         """Write every winning member to ``<db>/<prefix>/business_date=<archive date>/<member>``."""
@@ -143,46 +158,44 @@ class IngestRun:
                            F.col("w.entry_no").alias("entry_no"), "n_candidates"))
         chosen = keyed.join(winners, ["staged_path", "archive_path", "entry_no"]).select(
             "staged_path", "feed_id", "archive_path", "entry_no", "member_size", "n_candidates", "content")
-        stage_files(chosen, self.layout.staging).write.mode("overwrite").parquet(self.layout.stage_report)
+        self._written(stage_files(chosen, self.layout.staging), self.layout.stage_report)
         report = self.staged()
         manifest.write_manifest(report.select("feed_id", F.col("staged_path").alias("entry_key")),
                                 self.layout.manifests, self.run.run_id, EXPANDED)
         return report
 
     def staged(self) -> DataFrame:
-        return self.spark.read.parquet(self.layout.stage_report).drop("bytes_written")
+        return self._read(self.layout.stage_report).drop("bytes_written")
 
     def isolate(self) -> DataFrame:
         """Rejected members and archives of the run, written to the quarantine table."""
         rejected = (routing.isolate_bad_files(self.expanded().drop("content"), self.spec_table)
                     .where(F.col("reject_reason").isNotNull())
                     .withColumn("run_id", F.lit(self.run.run_id)))
-        (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
-         .parquet(self.layout.quarantine))
+        self._written(rejected, self.layout.quarantine, ["run_id"], dynamic=True)
         return self.quarantined()
 
     def quarantined(self) -> DataFrame:
-        return (self.spark.read.parquet(self.layout.quarantine)
-                .where(F.col("run_id") == self.run.run_id))
+        return self._read(self.layout.quarantine).where(F.col("run_id") == self.run.run_id)
 
     def parse(self) -> DataFrame:
         """Data rows of every routed member, stored partitioned by target table."""
         routed = routing.route_members(arc.members_of(self.expanded()), self.spec_table)
         rows = snap.member_rows(routed, self.specs, self.delimiters, self.run)
-        (rows.select("feed_id", "target_table", "archive_path", "entry_no", "member_name", "row_no", "fields",
-                     "partition_value", *AUDIT_COLUMNS)
-         .write.mode("overwrite").partitionBy("target_table").parquet(self.layout.rows))
+        self._written(rows.select("feed_id", "target_table", "archive_path", "entry_no", "member_name", "row_no",
+                                  "fields", "partition_value", *AUDIT_COLUMNS),
+                      self.layout.rows, ["target_table"])
         return self.rows()
 
     def rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.layout.rows)
+        return self._read(self.layout.rows)
 
     def load(self, targets: list[str] | None = None) -> DataFrame:
         """Write each target's surviving rows; returns the load report of the run."""
         rows = self.rows()
         winners = snap.latest_snapshot(snap.member_partition_counts(rows))
-        winners.write.mode("overwrite").parquet(f"{self.layout.root}/work/winners")
-        winners = self.spark.read.parquet(f"{self.layout.root}/work/winners")
+        self._written(winners, f"{self.layout.root}/work/winners")
+        winners = self._read(f"{self.layout.root}/work/winners")
         present = {r[0] for r in winners.select("target_table").distinct().collect()}
         chosen_specs = [s for s in self.specs if s.target_table in present
                         and (targets is None or s.target_table in targets)]
@@ -201,15 +214,14 @@ class IngestRun:
             for future in [pool.submit(write_target, s) for s in chosen_specs]:
                 future.result()
         done = winners if targets is None else winners.where(F.col("target_table").isin(targets))
-        (done.select("target_table", "partition_value", F.col("member_name").alias("input_file_name"), "n_rows",
-                     "feed_id", "archive_path", "entry_no")
-         .withColumn("run_id", F.lit(self.run.run_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
-         .parquet(self.layout.load_report))
+        self._written(done.select("target_table", "partition_value", F.col("member_name").alias("input_file_name"),
+                                  "n_rows", "feed_id", "archive_path", "entry_no")
+                      .withColumn("run_id", F.lit(self.run.run_id)),
+                      self.layout.load_report, ["run_id"], dynamic=True)
         return self.load_report()
 
     def load_report(self) -> DataFrame:
-        return self.spark.read.parquet(self.layout.load_report).where(F.col("run_id") == self.run.run_id)
+        return self._read(self.layout.load_report).where(F.col("run_id") == self.run.run_id)
 
     def register(self) -> dict[str, list[str]]:
         """Register every target written so far, with its partitions."""

@@ -22,12 +22,15 @@ def bounded_files(df: DataFrame, partition_cols: Sequence[str], files_per_partit
     """``df`` laid out so each output partition gets at most ``files_per_partition`` files."""
     if files_per_partition <= 0:
         return df
+    keys = [F.col(c) for c in partition_cols]
+    if not keys and files_per_partition == 1:
+        return df.repartition(1)
+    # An explicit task count: adaptive execution must not merge the write into a single task.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     if files_per_partition == 1:
-        keys = [F.col(c) for c in partition_cols]
-        return df.repartition(*keys) if keys else df.repartition(1)
+        return df.repartition(tasks, *keys)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    return (df.withColumn("_salt", salt).repartition(*[F.col(c) for c in partition_cols], F.col("_salt"))
-            .drop("_salt"))
+    return df.withColumn("_salt", salt).repartition(tasks, *keys, F.col("_salt")).drop("_salt")
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str] = (), mode: str = "overwrite",

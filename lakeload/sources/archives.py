@@ -151,20 +151,36 @@ def archive_health(archives: DataFrame) -> DataFrame:
     return health_of(expand_with_health(archives, with_content=False))
 
 
+def _qualified(spark, root: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString().rstrip("/")
+
+
+def relative_path(spark, root: str, path: F.Column) -> F.Column:
+    """``path`` (as Spark's file sources report it) relative to the folder ``root``."""
+    prefix = _qualified(spark, root) + "/"
+    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
+
+
 def read_landing_zone(spark, root: str, glob: str | None = None) -> DataFrame:
     """A landing folder read as archives: ``path`` relative to ``root``, ``length``, ``content``.
 
-    Uses Spark's ``binaryFile`` source, which reads bytes only for the rows and columns a plan
-    keeps, so a listing that selects ``path`` and ``length`` never opens a file.
+    Uses Spark's ``binaryFile`` source, which reads bytes only when a plan keeps ``content``, so a
+    listing that selects ``path`` and ``length`` never opens a file. The source skips zero-byte
+    files and names starting with '_' or '.'.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(root)
-    prefix = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(prefix.split(":", 1)[-1].lstrip("/")), "")
-    return df.select(rel.alias("path"), "modificationTime", "length", "content")
+    return df.select(relative_path(spark, root, F.col("path")).alias("path"),
+                     F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
-def _escape(text: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() and ch != "/" else ch for ch in text)
+def landing_listing(spark, root: str) -> DataFrame:
+    """The listing of a landing folder: ``object_key, size_bytes, last_modified``; no content read."""
+    return read_landing_zone(spark, root).select(F.col("path").alias("object_key"),
+                                                 F.col("length").alias("size_bytes"),
+                                                 F.col("modification_time").alias("last_modified"))
