@@ -22,9 +22,11 @@ PUBLISHED_TABLE = "vendor_costs_hq"
 
 
 def feed_members(ctx: JobContext) -> DataFrame:
-    """Members of the archives under active feeds, with the owning feed's attributes."""
+    """Line-aligned member chunks of the archives under active feeds, with the owning feed's
+    attributes (one row per chunk; ``chunk_no = 0`` rows list each member once)."""
     under = routing.with_active_feed(ctx.archives, ctx.feeds, "path").select("path", "content")
-    return routing.with_active_feed(arc.zip_expand(under), ctx.feeds, "archive_path")
+    chunks = arc.members_of(arc.expand_with_health(under, chunk_bytes=arc.CHUNK_BYTES))
+    return routing.with_active_feed(chunks, ctx.feeds, "archive_path")
 
 
 def routed_members(ctx: JobContext) -> DataFrame:
@@ -103,7 +105,8 @@ def csv_scan_many(spark: SparkSession, base_dir: str) -> DataFrame:
 def header_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Routed members whose header line differs from the declared columns."""
     ctx = JobContext(spark, base_dir)
-    return routing.header_drift(routed_members(ctx), ctx.spec_table)
+    first_chunks = routed_members(ctx).where(F.col("chunk_no") == 0)
+    return routing.header_drift(first_chunks, ctx.spec_table)
 
 
 def audit_columns(spark: SparkSession, base_dir: str) -> DataFrame:

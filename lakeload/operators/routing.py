@@ -14,7 +14,7 @@ from lakeload.functions.keys import segment, segments
 from lakeload.functions.names import business_date
 from lakeload.operators.discovery import active_feeds
 from lakeload.operators.joins import small_side
-from lakeload.sources.archives import members_of
+from lakeload.sources.archives import member_list
 from lakeload.sources.delimited import header_of
 
 FEED_ATTRS = ["feed_id", "database", "table_prefix", "delimiter", "source_system"]
@@ -58,9 +58,7 @@ def isolate_bad_files(expanded: DataFrame, specs: DataFrame) -> DataFrame:
     one 'bad_archive' row with ``entry_no = 0``. Rejections never stop other members from loading.
     """
     cols = [c for c in ["feed_id"] if c in expanded.columns]
-    members = members_of(expanded)
-    if "content" in members.columns:
-        members = members.drop("content")
+    members = member_list(expanded)
     entries = (classify_members(members, specs)
                .select(*cols, "archive_path", "entry_no", "member_name",
                        F.when(F.col("business_date").isNull(), F.lit("bad_date"))

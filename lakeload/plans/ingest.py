@@ -41,6 +41,8 @@ from lakeload.specs import AUDIT_COLUMNS, TableSpec
 log = logging.getLogger(__name__)
 
 PATH_LIST_LIMIT = 20_000
+# Row groups of the stored expansion: a few chunks each, so file splits give parse parallelism.
+EXPANSION_ROW_GROUP_BYTES = 2 * arc.CHUNK_BYTES
 WRITE_THREADS = 8
 DISCOVERED = "discovered"
 EXPANDED = "expanded"
@@ -92,15 +94,19 @@ class IngestRun:
     database: str | None = None
     redirected: bool = False
     excluded: DataFrame | None = None
+    archive_root: str | None = None
     _schemas: dict = field(default_factory=dict)
 
-    def _written(self, df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
+    def _written(self, df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False,
+                 row_group_bytes: int | None = None) -> None:
         """Persist a step's table; it is read back with this schema even when it has no rows."""
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
+        if row_group_bytes:
+            writer = writer.option("parquet.block.size", str(row_group_bytes))
         writer.parquet(path)
         self._schemas[path] = df.schema
 
@@ -125,28 +131,35 @@ class IngestRun:
                         "arrival_ts", "position")
 
     def expand(self) -> DataFrame:
-        """Members and health of the selected archives, with their feed, persisted once."""
+        """Members and health of the selected archives, with their feed, persisted once.
+
+        Members are stored as line-aligned chunks in small Parquet row groups, so the later
+        parse reads one large member with many tasks without a shuffle.
+        """
         sel = self.selection().select("feed_id", "object_key")
         n = sel.count()
-        archives = self.archives.select("path", "content")
+        archives = self.archives.select("path") if self.archive_root else self.archives.select("path", "content")
         if n <= PATH_LIST_LIMIT:
             paths = [r[0] for r in sel.select("object_key").collect()]
             chosen = archives.where(F.col("path").isin(paths))
         else:
             chosen = archives.join(sel.select(F.col("object_key").alias("path")), "path", "left_semi")
-        expanded = arc.expand_with_health(chosen)
+        expanded = arc.expand_with_health(chosen, chunk_bytes=arc.CHUNK_BYTES, root=self.archive_root)
         feed = self.feeds.select("feed_id", "database", "table_prefix", "delimiter", "source_system")
         with_feed = (expanded.join(sel.select(F.col("object_key").alias("archive_path"), "feed_id"), "archive_path")
                      .join(F.broadcast(feed), "feed_id"))
-        self._written(with_feed, self.layout.expansion)
+        self._written(with_feed, self.layout.expansion, row_group_bytes=EXPANSION_ROW_GROUP_BYTES)
         return self.expanded()
 
     def expanded(self) -> DataFrame:
         return self._read(self.layout.expansion)
 
     def stage(self) -> DataFrame:
-        """Write every winning member to ``<db>/<prefix>/business_date=<archive date>/<member>``."""
-        members = arc.members_of(self.expanded())
+        """Write every winning member to ``<db>/<prefix>/business_date=<archive date>/<member>``.
+
+        Winners are chosen on member metadata; only their chunks are read and streamed to storage.
+        """
+        members = arc.member_list(self.expanded())
         staged_path = F.concat_ws("/", "database", "table_prefix",
                                   F.concat(F.lit("business_date="), F.substring(base_name(F.col("archive_path")), 1, 8)),
                                   "member_name")
@@ -157,8 +170,10 @@ class IngestRun:
                    .select("staged_path", F.col("w.archive_path").alias("archive_path"),
                            F.col("w.entry_no").alias("entry_no"), "n_candidates"))
         chosen = keyed.join(winners, ["staged_path", "archive_path", "entry_no"]).select(
-            "staged_path", "feed_id", "archive_path", "entry_no", "member_size", "n_candidates", "content")
-        self._written(stage_files(chosen, self.layout.staging), self.layout.stage_report)
+            "staged_path", "feed_id", "archive_path", "entry_no", "member_size", "n_candidates")
+        chunks = arc.members_of(self.expanded()).select("archive_path", "entry_no", "chunk_no", "content")
+        self._written(stage_files(chosen.join(chunks, ["archive_path", "entry_no"]), self.layout.staging),
+                      self.layout.stage_report)
         report = self.staged()
         manifest.write_manifest(report.select("feed_id", F.col("staged_path").alias("entry_key")),
                                 self.layout.manifests, self.run.run_id, EXPANDED)

@@ -25,33 +25,68 @@ def _filesystem(root: str):
     return pafs.LocalFileSystem(), root
 
 
-def _writer(root: str, passthrough: list[str]):
+def _writer(root: str, passthrough: list[str], chunked: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _filesystem(root)
         base = base.rstrip("/")
+        report: dict[str, list] = {c: [] for c in passthrough + ["bytes_written"]}
+        current: dict = {}
+        schema: list[pa.Schema] = []
+
+        def open_file(rel: str, values: dict) -> None:
+            final = f"{base}/{rel}"
+            folder = final.rsplit("/", 1)[0]
+            filesystem.create_dir(folder, recursive=True)
+            temp = f"{folder}/.{uuid.uuid4().hex}.tmp"
+            current.update(path=rel, final=final, temp=temp, out=filesystem.open_output_stream(temp),
+                           written=0, values=values)
+
+        def close_file() -> None:
+            if not current:
+                return
+            current["out"].close()
+            filesystem.move(current["temp"], current["final"])
+            for c in passthrough:
+                report[c].append(current["values"][c])
+            report["bytes_written"].append(current["written"])
+            current.clear()
+
         for batch in batches:
-            paths = batch.column("staged_path").to_pylist()
+            if not schema:
+                schema.append(pa.schema([batch.schema.field(c) for c in passthrough]
+                                        + [pa.field("bytes_written", pa.int64())]))
+            rows = batch.select(passthrough).to_pylist()
             contents = batch.column("content")
-            written = []
-            for i, rel in enumerate(paths):
+            for i, values in enumerate(rows):
+                rel = values["staged_path"]
+                if not chunked or current.get("path") != rel:
+                    close_file()
+                    open_file(rel, values)
                 data = contents[i].as_py() or b""
-                final = f"{base}/{rel}"
-                folder = final.rsplit("/", 1)[0]
-                filesystem.create_dir(folder, recursive=True)
-                temp = f"{folder}/.{uuid.uuid4().hex}.tmp"
-                with filesystem.open_output_stream(temp) as out:
-                    out.write(data)
-                filesystem.move(temp, final)
-                written.append(len(data))
-            cols = {c: batch.column(c) for c in passthrough}
-            cols["bytes_written"] = pa.array(written, pa.int64())
-            yield pa.RecordBatch.from_pydict(cols)
+                current["out"].write(data)
+                current["written"] += len(data)
+            if not chunked:
+                close_file()
+            if report["bytes_written"]:
+                yield pa.RecordBatch.from_pydict(report, schema=schema[0])
+                report = {c: [] for c in report}
+        close_file()
+        if report["bytes_written"]:
+            yield pa.RecordBatch.from_pydict(report, schema=schema[0])
     return run
 
 
 def stage_files(members: DataFrame, root: str) -> DataFrame:
-    """Write ``content`` of each row to ``<root>/<staged_path>``; returns the rows without
-    ``content`` plus ``bytes_written``. Lazy: the files are written when the result is computed."""
-    passthrough = [c for c in members.columns if c != "content"]
+    """Write ``content`` to ``<root>/<staged_path>``; returns one row per file written, with the
+    other columns (of its first row) plus ``bytes_written``. Lazy: files are written when the
+    result is computed.
+
+    Rows are whole files, or with a ``chunk_no`` column, consecutive pieces of one file: rows of a
+    path are brought to one task and appended in ``chunk_no`` order, so no task holds a whole file.
+    """
+    chunked = "chunk_no" in members.columns
+    passthrough = [c for c in members.columns if c not in ("content", "chunk_no")]
+    if chunked:
+        members = members.repartition("staged_path").sortWithinPartitions("staged_path", "chunk_no")
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in members.select(*passthrough).schema)
-    return members.mapInArrow(_writer(root, passthrough), ddl + ", bytes_written bigint")
+    return members.mapInArrow(_writer(root, passthrough, chunked), ddl + ", bytes_written bigint")

@@ -1,13 +1,22 @@
 """ZIP archives expanded on executors.
 
 Spark has no ZIP codec, so archives are opened with the standard ``zipfile`` module inside
-``mapInArrow``: each task receives Arrow batches of ``(path, content)`` rows (bounded by
-``spark.sql.execution.arrow.maxBytesPerBatch``) and yields one member per output row, flushing
-output batches by size. An archive counts as readable only when its central directory parses and
-every file entry decompresses with a correct CRC; the check streams entries in chunks before any
-member is emitted, so a bad archive yields nothing and never stops the task.
-
-The input is any DataFrame shaped like Spark's ``binaryFile`` source: ``path`` and ``content``.
+``mapInArrow``: each task receives Arrow batches of archive rows (bounded by
+``spark.sql.execution.arrow.maxBytesPerBatch``) and yields member rows, flushing output batches by
+size. An archive counts as readable only when its central directory parses and every file entry
+decompresses with a correct CRC; the check streams entries in chunks before any member is
+emitted, so a bad archive yields nothing and never stops the task.
+
+Archive bytes come either from a ``content`` column (Spark's ``binaryFile`` source, limited to
+2 GB per file) or, with ``root``, are opened on the executor from storage by path through
+``pyarrow.fs`` with seekable reads, so an archive is never held whole in memory.
+
+Members are emitted whole (one row per member, for listings and audits) or, with
+``chunk_bytes``, as line-aligned chunks: every chunk but the last ends with a line feed, carries
+the 1-based number of its first line, and is at most ``chunk_bytes`` long unless a single line
+is longer. Chunks let one large member be parsed by many tasks and keep every row far below
+Spark's 2 GB value limit. UTF-8 never uses the line-feed byte inside a character, so each chunk
+decodes on its own.
 """
 
 from __future__ import annotations
@@ -20,27 +29,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MEMBER_SCHEMA = ("archive_path string, entry_no int, entry_name string, member_name string, "
-                 "member_size bigint, content binary")
 HEALTH_SCHEMA = "path string, status string, n_files int, n_dirs int"
+CHUNK_BYTES = 8 << 20
 
-_CHUNK = 1 << 20
+_READ = 1 << 20
 _FLUSH_BYTES = 32 << 20
 
-_MEMBER_ARROW = pa.schema([("archive_path", pa.string()), ("entry_no", pa.int32()), ("entry_name", pa.string()),
-                           ("member_name", pa.string()), ("member_size", pa.int64()), ("content", pa.binary())])
+_BASE_FIELDS = [pa.field("archive_path", pa.string()), pa.field("entry_no", pa.int32()),
+                pa.field("entry_name", pa.string()), pa.field("member_name", pa.string()),
+                pa.field("member_size", pa.int64())]
+_CHUNK_FIELDS = [pa.field("chunk_no", pa.int32()), pa.field("first_line", pa.int64())]
+_HEALTH_FIELDS = [pa.field("status", pa.string()), pa.field("n_files", pa.int32()), pa.field("n_dirs", pa.int32())]
+
 
+def _open(source) -> tuple[zipfile.ZipFile | None, list[zipfile.ZipInfo]]:
+    """The archive and its entries, or (None, []) when any file entry is unreadable.
 
-def _open(content: bytes) -> tuple[zipfile.ZipFile | None, list[zipfile.ZipInfo]]:
-    """The archive and its file entries, or (None, []) when any entry is unreadable."""
+    ``source`` is the archive's bytes or a seekable binary file.
+    """
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(io.BytesIO(source) if isinstance(source, (bytes, bytearray)) else source)
         infos = archive.infolist()
         for info in infos:
             if info.is_dir():
                 continue
             with archive.open(info) as member:
-                while member.read(_CHUNK):
+                while member.read(_READ):
                     pass
         return archive, infos
     except Exception:
@@ -57,82 +71,141 @@ def inspect_archive(content: bytes) -> tuple[str, int | None, int | None]:
     return ("ok" if n_files else "empty"), n_files, n_dirs
 
 
-def _expand(with_content: bool, with_health: bool):
+def line_chunks(stream, chunk_bytes: int) -> Iterator[tuple[int, int, bytes]]:
+    """``(chunk_no, first_line, data)`` of a binary stream cut after line feeds.
+
+    An empty stream gives one empty chunk, so every member has at least one chunk row.
+    """
+    chunk_no, line, pending = 0, 1, b""
+    while True:
+        block = stream.read(chunk_bytes)
+        if block:
+            pending += block
+        cut = pending.rfind(b"\n") + 1 if block else len(pending)
+        if (block and cut and len(pending) >= chunk_bytes) or (not block and (pending or chunk_no == 0)):
+            data, pending = pending[:cut], pending[cut:]
+            yield chunk_no, line, data
+            chunk_no += 1
+            line += data.count(b"\n")
+        if not block:
+            return
+
+
+def _member_arrow(with_content: bool, with_health: bool, chunked: bool) -> pa.Schema:
+    fields = list(_BASE_FIELDS) + (_CHUNK_FIELDS if chunked else [])
+    if with_content:
+        fields.append(pa.field("content", pa.binary()))
+    if with_health:
+        fields += _HEALTH_FIELDS
+    return pa.schema(fields)
+
+
+def _ddl(schema: pa.Schema) -> str:
+    names = {pa.string(): "string", pa.int32(): "int", pa.int64(): "bigint", pa.binary(): "binary"}
+    return ", ".join(f"{f.name} {names[f.type]}" for f in schema)
+
+
+def _storage(root: str):
+    from lakeload.sinks.staging import _filesystem
+    filesystem, base = _filesystem(root)
+    return filesystem, base.rstrip("/")
+
+
+def _expand(with_content: bool, with_health: bool, chunk_bytes: int | None, root: str | None):
     """A ``mapInArrow`` function emitting member rows, and one health row per archive when asked."""
-    schema = _member_arrow(with_content, with_health)
+    schema = _member_arrow(with_content, with_health, chunk_bytes is not None)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = _storage(root) if root is not None else None
         cols: dict[str, list] = {name: [] for name in schema.names}
         size = 0
 
         def add(**values):
+            nonlocal size
             for name in schema.names:
                 cols[name].append(values.get(name))
+            data = values.get("content")
+            size += len(data) if data is not None else 64
+
+        def flush():
+            nonlocal cols, size
+            out = pa.RecordBatch.from_pydict(cols, schema=schema)
+            cols = {name: [] for name in schema.names}
+            size = 0
+            return out
 
         for batch in batches:
             paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
+            contents = batch.column("content") if storage is None else None
             for i, path in enumerate(paths):
-                raw = contents[i].as_py()
-                archive, infos = _open(raw) if raw is not None else (None, [])
+                handle = None
+                if storage is None:
+                    source = contents[i].as_py()
+                else:
+                    try:
+                        handle = storage[0].open_input_file(f"{storage[1]}/{path}")
+                    except OSError:
+                        handle = None
+                    source = handle
+                archive, infos = _open(source) if source is not None else (None, [])
                 if with_health:
                     if archive is None:
                         add(archive_path=path, entry_no=0, status="corrupt")
                     else:
                         n_dirs = sum(1 for info in infos if info.is_dir())
-                        n_files = len(infos) - n_dirs
-                        add(archive_path=path, entry_no=0, status="ok" if n_files else "empty",
-                            n_files=n_files, n_dirs=n_dirs)
-                if archive is None:
-                    continue
-                entry_no = 0
-                for info in infos:
-                    if info.is_dir():
-                        continue
-                    entry_no += 1
-                    data = archive.read(info) if with_content else None
-                    add(archive_path=path, entry_no=entry_no, entry_name=info.filename,
-                        member_name=info.filename.rsplit("/", 1)[-1], member_size=info.file_size, content=data)
-                    size += len(data) if data is not None else 64
-                    if size >= _FLUSH_BYTES:
-                        yield pa.RecordBatch.from_pydict(cols, schema=schema)
-                        cols = {name: [] for name in schema.names}
-                        size = 0
+                        add(archive_path=path, entry_no=0, status="ok" if len(infos) > n_dirs else "empty",
+                            n_files=len(infos) - n_dirs, n_dirs=n_dirs)
+                if archive is not None:
+                    entry_no = 0
+                    for info in infos:
+                        if info.is_dir():
+                            continue
+                        entry_no += 1
+                        meta = dict(archive_path=path, entry_no=entry_no, entry_name=info.filename,
+                                    member_name=info.filename.rsplit("/", 1)[-1], member_size=info.file_size)
+                        if chunk_bytes is None:
+                            add(**meta, content=archive.read(info) if with_content else None)
+                        else:
+                            with archive.open(info) as member:
+                                for chunk_no, first_line, data in line_chunks(member, chunk_bytes):
+                                    add(**meta, chunk_no=chunk_no, first_line=first_line,
+                                        content=data if with_content else None)
+                                    if size >= _FLUSH_BYTES:
+                                        yield flush()
+                        if size >= _FLUSH_BYTES:
+                            yield flush()
+                if handle is not None:
+                    handle.close()
         if cols["archive_path"]:
-            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+            yield flush()
 
     return run
 
 
-def _member_arrow(with_content: bool, with_health: bool) -> pa.Schema:
-    fields = [f for f in _MEMBER_ARROW if with_content or f.name != "content"]
-    if with_health:
-        fields += [pa.field("status", pa.string()), pa.field("n_files", pa.int32()), pa.field("n_dirs", pa.int32())]
-    return pa.schema(fields)
+def _archive_input(archives: DataFrame, root: str | None) -> DataFrame:
+    return archives.select("path") if root is not None else archives.select("path", "content")
 
 
-def _ddl(schema: pa.Schema) -> str:
-    names = {pa.string(): "string", pa.int32(): "int", pa.int64(): "bigint", pa.binary(): "binary"}
-    return ", ".join(f"{f.name} {names[f.type]}" for f in schema)
-
-
-def zip_expand(archives: DataFrame, with_content: bool = True) -> DataFrame:
+def zip_expand(archives: DataFrame, with_content: bool = True, root: str | None = None) -> DataFrame:
     """One row per file entry of every readable archive, in central-directory order.
 
     ``entry_no`` counts file entries from 1; directory entries give no row; ``member_name`` is the
     entry name after its last '/'; ``content`` holds the uncompressed bytes unchanged (left out
-    when ``with_content`` is false, for listings that only need names and sizes).
+    when ``with_content`` is false, for listings that only need names and sizes). With ``root``,
+    ``path`` is relative to that folder and archives are opened from storage.
     """
-    schema = _member_arrow(with_content, False)
-    return archives.select("path", "content").mapInArrow(_expand(with_content, False), _ddl(schema))
+    schema = _member_arrow(with_content, False, False)
+    return _archive_input(archives, root).mapInArrow(_expand(with_content, False, None, root), _ddl(schema))
 
 
-def expand_with_health(archives: DataFrame, with_content: bool = True) -> DataFrame:
+def expand_with_health(archives: DataFrame, with_content: bool = True, chunk_bytes: int | None = None,
+                       root: str | None = None) -> DataFrame:
     """Members and health in one pass: an ``entry_no = 0`` row per archive carries
-    ``status, n_files, n_dirs``; rows with ``entry_no >= 1`` are members as in :func:`zip_expand`.
+    ``status, n_files, n_dirs``; rows with ``entry_no >= 1`` are members as in :func:`zip_expand`,
+    or their line-aligned chunks (``chunk_no``, ``first_line``) when ``chunk_bytes`` is given.
     Persist the result once per run; every later stage reads it instead of the archives."""
-    schema = _member_arrow(with_content, True)
-    return archives.select("path", "content").mapInArrow(_expand(with_content, True), _ddl(schema))
+    schema = _member_arrow(with_content, True, chunk_bytes is not None)
+    return _archive_input(archives, root).mapInArrow(_expand(with_content, True, chunk_bytes, root), _ddl(schema))
 
 
 def health_of(expanded: DataFrame) -> DataFrame:
@@ -142,10 +215,18 @@ def health_of(expanded: DataFrame) -> DataFrame:
 
 
 def members_of(expanded: DataFrame) -> DataFrame:
-    """Member rows from :func:`expand_with_health` output."""
+    """Member rows (or chunk rows) from :func:`expand_with_health` output."""
     return expanded.where(F.col("entry_no") >= 1).drop("status", "n_files", "n_dirs")
 
 
+def member_list(expanded: DataFrame) -> DataFrame:
+    """One row per member, without bytes, from whole or chunked expansion output."""
+    members = members_of(expanded)
+    if "chunk_no" in members.columns:
+        members = members.where(F.col("chunk_no") == 0).drop("chunk_no", "first_line")
+    return members.drop("content") if "content" in members.columns else members
+
+
 def archive_health(archives: DataFrame) -> DataFrame:
     """``path, status, n_files, n_dirs`` for every archive; counts are NULL for a corrupt one."""
     return health_of(expand_with_health(archives, with_content=False))

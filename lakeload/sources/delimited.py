@@ -41,15 +41,21 @@ def header_of(content: Column) -> Column:
 
 
 def data_lines(members: DataFrame, content: str = "content") -> DataFrame:
-    """One row per data line: the member's other columns plus ``row_no`` (from 1) and ``line``."""
+    """One row per data line: the member's other columns plus ``row_no`` (from 1) and ``line``.
+
+    Rows are whole members or line-aligned chunks of them carrying ``first_line`` (the 1-based
+    number of the chunk's first line); a chunk ending in a line feed has no line after it.
+    """
     text = member_text(F.col(content))
     lines = F.split(text, "\r?\n", -1)
-    final_empty = (text == "") | text.endswith("\n")
-    n_data = F.greatest(F.size(lines) - 1 - F.when(final_empty, 1).otherwise(0), F.lit(0))
-    keep = [c for c in members.columns if c != content]
-    return (members.select(*keep, F.posexplode(F.slice(lines, 2, n_data)).alias("_pos", "line"))
-            .withColumn("row_no", (F.col("_pos") + 1).cast("int"))
-            .drop("_pos"))
+    closed = (text == "") | text.endswith("\n")
+    n_lines = F.size(lines) - F.when(closed, 1).otherwise(0)
+    first = F.col("first_line") if "first_line" in members.columns else F.lit(1)
+    keep = [c for c in members.columns if c not in (content, "chunk_no", "first_line")]
+    return (members.select(*keep, first.alias("_first"), F.posexplode(F.slice(lines, 1, n_lines)).alias("_pos", "line"))
+            .withColumn("row_no", (F.col("_first") + F.col("_pos") - 1).cast("int"))
+            .where(F.col("row_no") >= 1)
+            .drop("_pos", "_first"))
 
 
 def parse_fields(lines: DataFrame, delimiters: Sequence[str], max_cols: int, n_cols: Column,
