@@ -105,6 +105,31 @@ def _ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{f.name} {names[f.type]}" for f in schema)
 
 
+class _SeekableFile:
+    """A ``pyarrow`` input file as ``zipfile`` expects it: a seek before the start raises OSError."""
+
+    def __init__(self, handle):
+        self._handle = handle
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = 0) -> int:
+        try:
+            return self._handle.seek(offset, whence)
+        except (ValueError, pa.ArrowException) as exc:
+            raise OSError(str(exc)) from exc
+
+    def tell(self) -> int:
+        return self._handle.tell()
+
+    def read(self, n: int = -1) -> bytes:
+        return self._handle.read() if n is None or n < 0 else self._handle.read(n)
+
+    def close(self) -> None:
+        self._handle.close()
+
+
 def _storage(root: str):
     from lakeload.sinks.staging import _filesystem
     filesystem, base = _filesystem(root)
@@ -143,8 +168,8 @@ def _expand(with_content: bool, with_health: bool, chunk_bytes: int | None, root
                     source = contents[i].as_py()
                 else:
                     try:
-                        handle = storage[0].open_input_file(f"{storage[1]}/{path}")
-                    except OSError:
+                        handle = _SeekableFile(storage[0].open_input_file(f"{storage[1]}/{path}"))
+                    except (OSError, pa.ArrowException):
                         handle = None
                     source = handle
                 archive, infos = _open(source) if source is not None else (None, [])
