@@ -1,11 +1,9 @@
 """Delimited member parsing against Python's csv module, on member text built here."""
 
-import csv
-import re
-
 from pyspark.sql import functions as F
 
 from lakeload.sources.delimited import data_lines, header_of, parse_fields
+from tests.delimited_model import brute_rows
 
 # Made-up member texts for the test: quoting, CRLF, short and long rows, Unicode, BOM.
 MEMBERS = [
@@ -18,24 +16,12 @@ MEMBERS = [
 N_COLS = 3
 
 
-def brute_rows(text: str, delimiter: str) -> list[tuple[int, list]]:
-    lines = re.split(r"\r?\n", text)
-    if text == "" or text.endswith("\n"):
-        lines = lines[:-1]
-    rows = []
-    for row_no, line in enumerate(lines[1:], start=1):
-        values = next(csv.reader([line], delimiter=delimiter, quotechar='"', doublequote=True)) if line else []
-        values = [v if v != "" else None for v in values][:N_COLS]
-        rows.append((row_no, values + [None] * (N_COLS - len(values))))
-    return rows
-
-
 def test_fields_match_python_csv(spark):
     df = spark.createDataFrame([(m, d, t.encode("utf-8")) for m, d, t in MEMBERS],
                                "member string, delimiter string, content binary")
     parsed = parse_fields(data_lines(df), [",", "|"], N_COLS, F.lit(N_COLS))
     got = sorted((r.member, r.row_no, list(r.fields)) for r in parsed.collect())
-    want = sorted((m, n, f) for m, d, t in MEMBERS for n, f in brute_rows(t, d))
+    want = sorted((m, n, f) for m, d, t in MEMBERS for n, f in brute_rows(t, d, N_COLS))
     assert got == want
 
 
