@@ -9,6 +9,9 @@ from lakeload import tables as tb
 from lakeload.functions.keys import landing_key_parts
 from lakeload.jobs.context import JobContext
 from lakeload.operators import discovery as disc
+from lakeload.plans.ingest import DISCOVERED
+from lakeload.session import new_run_folder
+from lakeload.sinks import manifest
 
 BATCH_SIZE = 100
 
@@ -70,9 +73,14 @@ def limit_whole_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def discover_new_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Files the next run of each active feed must load."""
+    """Files the next run of each active feed must load, persisted as the run's discovery manifest
+    and returned as read back from it."""
     ctx = JobContext(spark, base_dir)
-    return disc.select_new_files(ctx.feeds, ctx.listing, ctx.marks(), ctx.run.today).drop("rank")
+    sel = disc.select_new_files(ctx.feeds, ctx.listing, ctx.marks(), ctx.run.today)
+    folder = f"{new_run_folder(spark, 'discovery')}/manifests"
+    manifest.write_manifest(sel.withColumnRenamed("object_key", "entry_key"), folder, ctx.run.run_id, DISCOVERED)
+    return manifest.read_manifest(spark, folder, ctx.run.run_id, DISCOVERED).select(
+        "feed_id", F.col("entry_key").alias("object_key"), "size_bytes", "arrival_ds", "arrival_ts", "position")
 
 
 def exclude_keys(spark: SparkSession, base_dir: str) -> DataFrame:
