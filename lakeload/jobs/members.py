@@ -24,7 +24,7 @@ PUBLISHED_TABLE = "vendor_costs_hq"
 def feed_members(ctx: JobContext) -> DataFrame:
     """Line-aligned member chunks of the archives under active feeds, with the owning feed's
     attributes (one row per chunk; ``chunk_no = 0`` rows list each member once)."""
-    under = routing.with_active_feed(ctx.archives, ctx.feeds, "path").select("path", "content")
+    under = arc.spread(routing.with_active_feed(ctx.archives, ctx.feeds, "path").select("path", "content"))
     chunks = arc.members_of(arc.expand_with_health(under, chunk_bytes=arc.CHUNK_BYTES))
     return routing.with_active_feed(chunks, ctx.feeds, "archive_path")
 
@@ -46,17 +46,17 @@ def _spec(ctx: JobContext, target: str):
 
 def zip_expand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every file entry of every readable landed ZIP archive, with its bytes."""
-    return arc.zip_expand(JobContext(spark, base_dir).archives)
+    return arc.zip_expand(arc.spread(JobContext(spark, base_dir).archives))
 
 
 def archive_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every landed object classified as a usable ('ok'), 'empty' or 'corrupt' archive."""
-    return arc.archive_health(JobContext(spark, base_dir).archives)
+    return arc.archive_health(arc.spread(JobContext(spark, base_dir).archives))
 
 
 def parse_file_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """Business date and table name read from each member's file name."""
-    members = arc.zip_expand(JobContext(spark, base_dir).archives, with_content=False)
+    members = arc.zip_expand(arc.spread(JobContext(spark, base_dir).archives), with_content=False)
     parts = file_name_parts("member_name")
     return members.select("archive_path", "entry_no", "member_name",
                           *[parts[k].alias(k) for k in ["date_text", "table_name", "target_name",
@@ -65,7 +65,7 @@ def parse_file_name(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_business_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """The business date embedded in each member name, as yyyy-MM-dd text without a calendar check."""
-    members = arc.zip_expand(JobContext(spark, base_dir).archives, with_content=False)
+    members = arc.zip_expand(arc.spread(JobContext(spark, base_dir).archives), with_content=False)
     return members.select("archive_path", "entry_no", "member_name",
                           embedded_date("member_name").alias("business_date"))
 
@@ -73,7 +73,7 @@ def extract_business_date(spark: SparkSession, base_dir: str) -> DataFrame:
 def route_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Members of active feeds' archives that route to a target table."""
     ctx = JobContext(spark, base_dir)
-    under = routing.with_active_feed(ctx.archives, ctx.feeds, "path").select("path", "content")
+    under = arc.spread(routing.with_active_feed(ctx.archives, ctx.feeds, "path").select("path", "content"))
     members = routing.with_active_feed(arc.zip_expand(under, with_content=False), ctx.feeds, "archive_path")
     return routing.route_members(members, ctx.spec_table).select(
         "archive_path", "entry_no", "feed_id", "member_name", "target_table", "business_date")
@@ -82,7 +82,7 @@ def route_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def isolate_bad_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every member and archive of the active feeds, loadable or rejected with a reason."""
     ctx = JobContext(spark, base_dir)
-    under = routing.with_active_feed(ctx.archives, ctx.feeds, "path").select("path", "content")
+    under = arc.spread(routing.with_active_feed(ctx.archives, ctx.feeds, "path").select("path", "content"))
     expanded = arc.expand_with_health(under, with_content=False)
     return routing.isolate_bad_files(expanded, ctx.spec_table).select(
         "archive_path", "entry_no", "member_name", "reject_reason")

@@ -144,7 +144,7 @@ class IngestRun:
             chosen = archives.where(F.col("path").isin(paths))
         else:
             chosen = archives.join(sel.select(F.col("object_key").alias("path")), "path", "left_semi")
-        expanded = arc.expand_with_health(chosen, chunk_bytes=arc.CHUNK_BYTES, root=self.archive_root)
+        expanded = arc.expand_with_health(arc.spread(chosen, n), chunk_bytes=arc.CHUNK_BYTES, root=self.archive_root)
         feed = self.feeds.select("feed_id", "database", "table_prefix", "delimiter", "source_system")
         with_feed = (expanded.join(sel.select(F.col("object_key").alias("archive_path"), "feed_id"), "archive_path")
                      .join(F.broadcast(feed), "feed_id"))

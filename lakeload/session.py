@@ -17,8 +17,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "lakeload", shuffle_partitions: int = 8,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings the operators assume: UTC, adaptive execution, no web UI."""
+                  extra: dict[str, str] | None = None, local_memory: str = "4g") -> SparkSession:
+    """A session with the settings the operators assume: UTC, adaptive execution, no web UI.
+
+    A local session (one JVM for driver and executors) gets ``local_memory`` of heap.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -33,6 +36,8 @@ def build_session(master: str = "local[*]", app_name: str = "lakeload", shuffle_
         # Archives travel to Python in Arrow batches; bound a batch by bytes, not only rows.
         .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
     )
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", local_memory)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

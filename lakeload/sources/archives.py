@@ -207,6 +207,19 @@ def _expand(with_content: bool, with_health: bool, chunk_bytes: int | None, root
     return run
 
 
+def spread(archives: DataFrame, n_archives: int | None = None) -> DataFrame:
+    """Archives hashed by path over enough tasks to expand them in parallel.
+
+    Expansion is CPU work on few, large rows, and a small table of archive bytes may read as one
+    or two partitions. An explicit task count (at most four per core, at most one per archive)
+    keeps adaptive execution from merging them back. Only compressed bytes, or only paths when
+    archives are opened from storage, cross the shuffle.
+    """
+    most = 4 * archives.sparkSession.sparkContext.defaultParallelism
+    n = most if n_archives is None else max(1, min(n_archives, most))
+    return archives.repartition(n, "path")
+
+
 def _archive_input(archives: DataFrame, root: str | None) -> DataFrame:
     return archives.select("path") if root is not None else archives.select("path", "content")
 

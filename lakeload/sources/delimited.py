@@ -27,7 +27,9 @@ BYTE_ORDER_MARK = "﻿"
 
 
 def _csv_options(delimiter: str) -> dict[str, str]:
-    return {"sep": delimiter, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+    # from_csv builds a fresh reader per line; a small read-ahead buffer (it refills, so long lines
+    # still parse) avoids allocating the parser's default million-character buffer every time.
+    return {"sep": delimiter, "quote": '"', "escape": '"', "mode": "PERMISSIVE", "inputBufferSize": "4096"}
 
 
 def member_text(content: Column) -> Column:
