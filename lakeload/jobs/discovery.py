@@ -122,3 +122,9 @@ def redelivered_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive names a feed received in more than one delivery."""
     ctx = JobContext(spark, base_dir)
     return disc.redelivered_archives(ctx.feeds, ctx.listing)
+
+
+def feed_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per active feed: pending valid objects after its mark and how many days its mark trails them."""
+    ctx = JobContext(spark, base_dir)
+    return disc.feed_lag(ctx.feeds, ctx.listing, ctx.marks())

@@ -171,3 +171,22 @@ o AS (
 SELECT feed_id, base_name, CAST(count(DISTINCT delivery) AS BIGINT) AS n_deliveries,
        min(object_key) AS first_key, max(object_key) AS last_key
 FROM o GROUP BY feed_id, base_name HAVING count(DISTINCT delivery) >= 2"""
+
+FEED_LAG_SQL = "WITH" + _MARKS + _PARTS + """,
+ctx AS (SELECT f.feed_id, f.database, f.table_prefix, f.pattern, m.mark_ds, m.mark_ts
+        FROM feed_specs f JOIN marks m USING (feed_id) WHERE f.active),
+pending AS (
+  SELECT c.feed_id, count(*) AS n, min(p.arrival_ds) AS first_ds, max(p.arrival_ds) AS newest_ds
+  FROM p JOIN ctx c ON p.db = c.database AND p.prefix = c.table_prefix
+  WHERE p.nseg >= 4 AND p.arrival_ds IS NOT NULL
+    AND coalesce(p.arrival_ds > c.mark_ds OR (p.arrival_ds = c.mark_ds AND (c.mark_ts = '' OR p.arrival_ts > c.mark_ts)), false)
+    AND p.size_bytes > 0 AND coalesce(c.pattern IS NULL OR regexp_matches(p.object_key, c.pattern), false)
+  GROUP BY c.feed_id)
+SELECT c.feed_id, c.mark_ds, c.mark_ts, CAST(coalesce(pending.n, 0) AS BIGINT) AS n_pending,
+       pending.first_ds AS first_pending_ds, pending.newest_ds,
+       CAST(CASE WHEN pending.newest_ds IS NULL THEN 0
+                 ELSE date_diff('day',
+                        CASE WHEN regexp_full_match(c.mark_ds, '[0-9]{8}') THEN try_strptime(c.mark_ds, '%Y%m%d')::DATE END,
+                        CASE WHEN regexp_full_match(pending.newest_ds, '[0-9]{8}')
+                             THEN try_strptime(pending.newest_ds, '%Y%m%d')::DATE END) END AS INTEGER) AS days_behind
+FROM ctx c LEFT JOIN pending USING (feed_id)"""

@@ -152,3 +152,15 @@ def max_audit_stamps(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_archive_content(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed objects whose bytes equal another object's."""
     return duplicate_content(JobContext(spark, base_dir).archives)
+
+
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per active feed and reject reason: rejected members and archives, and the archives they
+    come from, over every landed archive of the feed."""
+    ctx = JobContext(spark, base_dir)
+    under = arc.spread(routing.with_active_feed(ctx.archives, ctx.feeds, "path").select("path", "content"))
+    expanded = routing.with_active_feed(arc.expand_with_health(under, with_content=False), ctx.feeds, "archive_path")
+    rejected = routing.isolate_bad_files(expanded, ctx.spec_table).where(F.col("reject_reason").isNotNull())
+    return (rejected.groupBy("feed_id", "reject_reason")
+            .agg(F.count(F.lit(1)).alias("n_rejected"), F.count_distinct("archive_path").alias("n_archives"))
+            .select("feed_id", "reject_reason", "n_rejected", F.col("n_archives").cast("bigint")))

@@ -255,3 +255,25 @@ def redelivered_archives(feeds: DataFrame, listing: DataFrame) -> DataFrame:
                  F.min(key).alias("first_key"), F.max(key).alias("last_key"))
             .where(F.col("n_deliveries") >= 2)
             .select("feed_id", "base_name", F.col("n_deliveries").cast("bigint"), "first_key", "last_key"))
+
+
+def feed_lag(feeds: DataFrame, listing: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per active feed: how far its mark trails the valid objects that landed after it.
+
+    ``n_pending`` counts objects on any landing day that pass the mark and validity rules (no day
+    window or cap); ``first_pending_ds`` and ``newest_ds`` are their least and greatest arrival
+    days; ``days_behind`` is the number of days from the mark's day to ``newest_ds`` (0 when nothing
+    is pending). One grouped pass over the feeds' objects.
+    """
+    ctx = (active_feeds(feeds).join(marks.select("feed_id", "mark_ds", "mark_ts"), "feed_id")
+           .select("feed_id", "database", "table_prefix", "pattern", "mark_ds", "mark_ts"))
+    pending = (_under_feed(listing_parts(listing), ctx, 4)
+               .where(F.col("arrival_ds").isNotNull() & _after_mark() & _valid())
+               .groupBy("feed_id")
+               .agg(F.count(F.lit(1)).alias("n_pending"), F.min("arrival_ds").alias("first_pending_ds"),
+                    F.max("arrival_ds").alias("newest_ds")))
+    behind = F.date_diff(_strict_day(F.col("newest_ds")), _strict_day(F.col("mark_ds")))
+    return (ctx.select("feed_id", "mark_ds", "mark_ts").join(pending, "feed_id", "left")
+            .select("feed_id", "mark_ds", "mark_ts", F.coalesce("n_pending", F.lit(0)).cast("bigint").alias("n_pending"),
+                    "first_pending_ds", "newest_ds",
+                    F.when(F.col("newest_ds").isNull(), F.lit(0)).otherwise(behind).cast("int").alias("days_behind")))

@@ -24,6 +24,7 @@ CASES = [
     (jd.next_watermark, q.NEXT_MARKS_SQL),
     (jd.files_beyond_window, q.FILES_BEYOND_WINDOW_SQL),
     (jd.redelivered_archives, q.REDELIVERED_ARCHIVES_SQL),
+    (jd.feed_lag, q.FEED_LAG_SQL),
     (js.resolve_watermark, q.RESOLVED_MARKS_SQL),
     (js.watermark_regressions, q.WATERMARK_REGRESSIONS_SQL),
 ]

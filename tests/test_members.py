@@ -92,3 +92,19 @@ def test_header_drift(spark, tables_dir, model):
             diff = next((i + 1 for i, (a, b) in enumerate(zip(parts, names)) if a != b), min(len(parts), len(names)) + 1)
             want[(m["archive_path"], m["entry_no"])] = (first, diff)
     assert got == want
+
+
+def test_quarantine_summary(spark, tables_dir, model):
+    got = {(r.feed_id, r.reject_reason): (r.n_rejected, r.n_archives)
+           for r in jm.quarantine_summary(spark, tables_dir).collect()}
+    rows = {}
+    for path, feed, status, entries in model.feed_archives:
+        reasons = ["bad_archive"] if status != "ok" else []
+        for _, _, member, _, _ in entries:
+            if real_date(member[:8]) is None:
+                reasons.append("bad_date")
+            elif model.route(member) is None:
+                reasons.append("unknown_table")
+        for reason in reasons:
+            rows.setdefault((feed["feed_id"], reason), []).append(path)
+    assert got == {k: (len(v), len(set(v))) for k, v in rows.items()}
