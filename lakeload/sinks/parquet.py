@@ -25,12 +25,13 @@ def bounded_files(df: DataFrame, partition_cols: Sequence[str], files_per_partit
     keys = [F.col(c) for c in partition_cols]
     if not keys and files_per_partition == 1:
         return df.repartition(1)
-    # An explicit task count: adaptive execution must not merge the write into a single task.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    # Hashing on the keys (and a salt) sends each (partition, salt) to exactly one task. Adaptive
+    # execution may merge small reducer partitions into one task but never splits one, so the
+    # bound holds while the task count follows the data size.
     if files_per_partition == 1:
-        return df.repartition(tasks, *keys)
+        return df.repartition(*keys)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    return df.withColumn("_salt", salt).repartition(tasks, *keys, F.col("_salt")).drop("_salt")
+    return df.withColumn("_salt", salt).repartition(*keys, F.col("_salt")).drop("_salt")
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str] = (), mode: str = "overwrite",
