@@ -36,10 +36,15 @@ def _is_decimal_text(raw: Column) -> Column:
 
 
 def to_integer(raw: Column, ddl: str = "bigint") -> Column:
+    # Fast path without regular expressions: a plain integer that try_cast reads is the answer.
+    # try_cast also trims control characters, which the rule does not, so both ends must be
+    # printable for the fast path to apply; everything else takes the decimal-text rule.
+    plain = raw.try_cast(INTEGER_TYPES[ddl])
+    clean_ends = (F.substring(raw, 1, 1) > F.lit(" ")) & (F.substring(raw, -1, 1) > F.lit(" "))
     sign = F.regexp_extract(raw, DECIMAL_TEXT, 1)
     digits = F.regexp_extract(raw, DECIMAL_TEXT, 2)
     whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(_is_decimal_text(raw), whole.try_cast(INTEGER_TYPES[ddl]))
+    return F.when(plain.isNotNull() & clean_ends, plain).when(_is_decimal_text(raw), whole.try_cast(INTEGER_TYPES[ddl]))
 
 
 def to_boolean(raw: Column) -> Column:

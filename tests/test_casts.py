@@ -24,6 +24,14 @@ def test_integer_rules(spark):
     assert cast_all(spark, ["2147483648", "2147483647"], "int") == [None, 2147483647]
 
 
+def test_integer_rules_at_the_edges(spark):
+    values = ["\x011", "1\x01", "\t1", "1\n", "1_000", "１２", "--1", "1,000", "0x10", "1d", "-9223372036854775808",
+              "-2147483649", "0001.9000"]
+    want = [None, None, 1, 1, None, None, None, None, None, None, -9223372036854775808, -2147483649, 1]
+    assert cast_all(spark, values, "bigint") == want
+    assert cast_all(spark, ["-2147483649", "-2147483648"], "int") == [None, -2147483648]
+
+
 def test_boolean_rules(spark):
     values = ["True", " false ", "T", "n", "YES", "1", "0", "-1", "maybe", None]
     assert cast_all(spark, values, "boolean") == [True, False, True, False, True, True, False, None, None, None]

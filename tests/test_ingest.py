@@ -84,11 +84,11 @@ def test_restart_after_stop_equals_one_run(spark, sf, uninterrupted):
     again = new_ingest_run(spark, sf, layout=first.layout, seed_state=False)
     again.execute()
     assert _report(again) == _report(once)
-    restarted, reference = _snapshot(spark, again), _snapshot(spark, once)
-    assert restarted[1] == reference[1]
-    assert [m[:3] for m in restarted[2]] == [m[:3] for m in reference[2]]
-    # Audit values come from the run parameters, so restarted rows equal the reference rows whole.
-    assert restarted[0] == reference[0]
+    restarted, unbroken = _snapshot(spark, again), _snapshot(spark, once)
+    assert restarted[1] == unbroken[1]
+    assert [m[:3] for m in restarted[2]] == [m[:3] for m in unbroken[2]]
+    # Audit values come from the run parameters, so restarted rows equal the unbroken run's rows whole.
+    assert restarted[0] == unbroken[0]
 
 
 def _loadable_archives(sf) -> set[str]:
