@@ -49,15 +49,19 @@ def data_lines(members: DataFrame, content: str = "content") -> DataFrame:
     number of the chunk's first line); a chunk ending in a line feed has no line after it.
     """
     text = member_text(F.col(content))
-    lines = F.split(text, "\r?\n", -1)
+    # A one-character separator takes Java's split without the regex engine; the CR of a CRLF
+    # line end is then cut from each line.
+    lines = F.split(text, "\n", -1)
     closed = (text == "") | text.endswith("\n")
     n_lines = F.size(lines) - F.when(closed, 1).otherwise(0)
     first = F.col("first_line") if "first_line" in members.columns else F.lit(1)
     keep = [c for c in members.columns if c not in (content, "chunk_no", "first_line")]
-    return (members.select(*keep, first.alias("_first"), F.posexplode(F.slice(lines, 1, n_lines)).alias("_pos", "line"))
+    raw = F.col("_raw")
+    return (members.select(*keep, first.alias("_first"), F.posexplode(F.slice(lines, 1, n_lines)).alias("_pos", "_raw"))
             .withColumn("row_no", (F.col("_first") + F.col("_pos") - 1).cast("int"))
             .where(F.col("row_no") >= 1)
-            .drop("_pos", "_first"))
+            .withColumn("line", F.when(raw.endswith("\r"), F.expr("substr(_raw, 1, length(_raw) - 1)")).otherwise(raw))
+            .drop("_pos", "_first", "_raw"))
 
 
 def parse_fields(lines: DataFrame, delimiters: Sequence[str], max_cols: int, n_cols: Column,
