@@ -36,7 +36,7 @@ from lakeload.sinks import catalog, manifest
 from lakeload.sinks.parquet import write_partitioned
 from lakeload.sinks.staging import stage_files
 from lakeload.sources import archives as arc
-from lakeload.specs import AUDIT_COLUMNS, TableSpec
+from lakeload.specs import TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -194,11 +194,15 @@ class IngestRun:
         return self._read(self.layout.quarantine).where(F.col("run_id") == self.run.run_id)
 
     def parse(self) -> DataFrame:
-        """Data rows of every routed member, stored partitioned by target table."""
+        """Data rows of every routed member, stored partitioned by target table.
+
+        Audit columns are constant per member and follow from its name, its feed's source and
+        the run parameters, so only ``source`` is stored and the others are derived at load.
+        """
         routed = routing.route_members(arc.members_of(self.expanded()), self.spec_table)
         rows = snap.member_rows(routed, self.specs, self.delimiters, self.run)
         self._written(rows.select("feed_id", "target_table", "archive_path", "entry_no", "member_name", "row_no",
-                                  "fields", "partition_value", *AUDIT_COLUMNS),
+                                  "fields", "partition_value", "source"),
                       self.layout.rows, ["target_table"])
         return self.rows()
 
@@ -221,7 +225,8 @@ class IngestRun:
             chosen = (rows.where(F.col("target_table") == spec.target_table)
                       .join(keys, ["partition_value", "archive_path", "entry_no"], "left_semi"))
             # Every surviving member has rows, so the target is never written empty.
-            write_partitioned(chosen.select(*snap.typed_projection(spec)), self.layout.target(spec.target_table),
+            audited = chosen.withColumns(snap.audit_values(F.col("member_name"), F.col("source"), self.run))
+            write_partitioned(audited.select(*snap.typed_projection(spec)), self.layout.target(spec.target_table),
                               list(spec.partition_cols), "overwrite", spec.files_per_partition, skip_empty=False)
 
         # Targets are independent; their writes run as concurrent Spark jobs.

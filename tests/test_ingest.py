@@ -1,6 +1,7 @@
 """Laws of the scheduled ingest and of the file stream, on the sf0.01 tables."""
 
 import dataclasses
+import datetime as dt
 import os
 import random
 import re
@@ -146,3 +147,22 @@ def test_stream_in_shuffled_order_ends_like_one_batch_over_all_loadable(spark, s
         if winners:
             n = spark.read.parquet(ingest.target(spec.target_table)).count()
             assert n == sum(want[k][1] for k in winners)
+
+
+def test_targets_carry_audit_values_of_their_winning_member(spark, uninterrupted):
+    run, _ = uninterrupted
+    winners = {(r.target_table, r.input_file_name) for r in run.load_report().collect()}
+    for spec in run.specs:
+        path = run.layout.target(spec.target_table)
+        if not os.path.exists(path):
+            continue
+        rows = spark.read.parquet(path).select("input_file_name", "job_id", "creation_datetime", "datahub_ds",
+                                               "datahub_ts", "business_date", "source").distinct().collect()
+        for r in rows:
+            name = r.input_file_name
+            assert (spec.target_table, name) in winners
+            assert (r.job_id, r.datahub_ts, r.datahub_ds) == ("run-0001", "120000", name[:8])
+            # Read back without a schema, Spark infers a date type for the business_date folder.
+            assert str(r.business_date) == f"{name[:4]}-{name[4:6]}-{name[6:8]}"
+            assert r.creation_datetime.timestamp() == dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc).timestamp()
+            assert r.source
