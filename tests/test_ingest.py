@@ -142,11 +142,15 @@ def test_stream_in_shuffled_order_ends_like_one_batch_over_all_loadable(spark, s
     model.routed[:] = [m for m in model.routed if m["archive_path"] in loadable]
     want = {k: (v[0], v[2]) for k, v in model.latest().items()}
     assert got == want
+    names = {r.input_file_name for r in ingest.positions().collect()}
     for spec in ctx.specs:
         winners = [k for k in want if k[0] == spec.target_table]
         if winners:
-            n = spark.read.parquet(ingest.target(spec.target_table)).count()
-            assert n == sum(want[k][1] for k in winners)
+            target = spark.read.parquet(ingest.target(spec.target_table))
+            assert target.count() == sum(want[k][1] for k in winners)
+            audit = target.select("input_file_name", "job_id", "datahub_ds", "datahub_ts").distinct().collect()
+            assert all(r.input_file_name in names and (r.job_id, r.datahub_ts, r.datahub_ds) ==
+                       ("run-0001", "120000", r.input_file_name[:8]) for r in audit)
 
 
 def test_targets_carry_audit_values_of_their_winning_member(spark, uninterrupted):
