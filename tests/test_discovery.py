@@ -33,3 +33,28 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, tables_dir, job, sql):
     assert_same_rows(job(spark, tables_dir), sql, tables_dir)
+
+
+def test_capped_catch_up_laws(spark, tables_dir):
+    from lakeload.jobs.context import JobContext
+    from lakeload.operators import discovery as disc
+    from lakeload.plans.catch_up import capped_catch_up
+    from lakeload.session import new_run_folder
+
+    ctx = JobContext(spark, tables_dir)
+    runs = capped_catch_up(spark, ctx.feeds, ctx.listing, ctx.marks(), ctx.run.today, new_run_folder(spark, "laws"))
+    rows = [(r.feed_id, r.object_key, r.run_no) for r in runs.collect()]
+    keys = [k for _, k, _ in rows]
+    assert len(keys) == len(set(keys))
+    by_delivery = {}
+    for feed, key, run_no in rows:
+        by_delivery.setdefault("/".join(key.split("/")[:4]), set()).add(run_no)
+    assert all(len(v) == 1 for v in by_delivery.values())
+    per_feed = {}
+    for feed, key, run_no in rows:
+        per_feed.setdefault(feed, {}).setdefault(run_no, []).append(key)
+    for feed_runs in per_feed.values():
+        ordered = [feed_runs[n] for n in sorted(feed_runs)]
+        assert all(max(a) < min(b) for a, b in zip(ordered, ordered[1:]))
+    first = disc.select_new_files(ctx.feeds, ctx.listing, ctx.marks(), ctx.run.today)
+    assert sorted(r.object_key for r in first.collect()) == sorted(k for _, k, n in rows if n == 1)
