@@ -248,16 +248,22 @@ class IngestRun:
         if not self.database:
             return {}
         catalog.ensure_database(self.spark, self.database, self.layout.catalog_location)
-        written = {r[0] for r in self.load_report().select("target_table").distinct().collect()}
+        # Partitions this run wrote, per target (bounded by the partitions of one run).
+        written: dict[str, list[str]] = {}
+        for r in self.load_report().select("target_table", "partition_value").distinct().collect():
+            written.setdefault(r[0], []).append(r[1])
         from pyspark.sql.types import StructType
 
         def register_one(spec: TableSpec) -> tuple[str, list[str]]:
-            schema = self.spark.read.parquet(self.layout.target(spec.target_table)).schema
-            ordered = [f for f in schema if f.name not in spec.partition_cols] + \
-                [f for f in schema if f.name in spec.partition_cols]
+            # Data columns as stored; partition columns typed by the spec, never inferred from
+            # folder names (a business_date folder would otherwise read as a date).
+            stored = self.spark.read.parquet(self.layout.target(spec.target_table)).schema
+            parts = StructType.fromDDL(", ".join(f"`{c}` {spec.type_of(c)}" for c in spec.partition_cols)) \
+                if spec.partition_cols else StructType([])
+            schema = StructType([f for f in stored if f.name not in spec.partition_cols] + list(parts))
             return spec.target_table, catalog.register_table(
                 self.spark, f"{self.database}.{spec.target_table}", self.layout.target(spec.target_table),
-                StructType(ordered), list(spec.partition_cols))
+                schema, list(spec.partition_cols), written.get(spec.target_table, []))
 
         chosen_specs = [s for s in self.specs if s.target_table in written]
         with ThreadPoolExecutor(max_workers=max(1, min(len(chosen_specs), WRITE_THREADS))) as pool:

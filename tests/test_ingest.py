@@ -170,3 +170,15 @@ def test_targets_carry_audit_values_of_their_winning_member(spark, uninterrupted
             assert str(r.business_date) == f"{name[:4]}-{name[4:6]}-{name[6:8]}"
             assert r.creation_datetime.timestamp() == dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc).timestamp()
             assert r.source
+
+
+def test_registered_targets_read_like_their_files(spark, uninterrupted):
+    run, _ = uninterrupted
+    for spec in run.specs:
+        path = run.layout.target(spec.target_table)
+        if not os.path.exists(path):
+            continue
+        table = spark.table(f"{run.database}.{spec.target_table}")
+        assert table.count() == spark.read.parquet(path).count()
+        for c in spec.partition_cols:
+            assert dict(table.dtypes)[c] == "string"

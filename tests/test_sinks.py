@@ -95,3 +95,19 @@ def test_partition_reads_skip_missing_and_keep_text(spark, tmp_path):
     some = read_partitions(spark, path, ["day=2024-01-0*", "day=2024-01-01", "day=2030-01-01"], schema)
     assert some.count() == 5
     assert dict(some.dtypes)["day"] == "string"
+
+
+def test_register_adds_only_written_partitions_to_an_existing_table(spark, tmp_path):
+    path = str(tmp_path / "t")
+    db = f"sinks_written_{os.getpid()}"
+    ensure_database(spark, db, str(tmp_path / "catalog"))
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    write_partitioned(df.where("day = '2024-01-01'"), path, ["day"], "overwrite", 1)
+    from pyspark.sql.types import StructType
+    schema = StructType.fromDDL("k bigint, v string, day string")
+    register_table(spark, f"{db}.t", path, schema, ["day"], written=["day=2024-01-01"])
+    write_partitioned(df.where("day IN ('2024-01-02', '2024-01-03')"), path, ["day"], "overwrite", 1)
+    register_table(spark, f"{db}.t", path, schema, ["day"], written=["day=2024-01-02", "day=2024-01-03"])
+    got = sorted((r.day, r.n) for r in spark.table(f"{db}.t").groupBy("day").agg(F.count("*").alias("n")).collect())
+    assert got == [("2024-01-01", 2), ("2024-01-02", 2), ("2024-01-03", 1)]
+    assert dict(spark.table(f"{db}.t").dtypes)["day"] == "string"
