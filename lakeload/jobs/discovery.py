@@ -128,3 +128,10 @@ def feed_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per active feed: pending valid objects after its mark and how many days its mark trails them."""
     ctx = JobContext(spark, base_dir)
     return disc.feed_lag(ctx.feeds, ctx.listing, ctx.marks())
+
+
+def discover_skipping_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Discovery where a stalled feed's day window starts at its first pending day instead of its
+    mark's day, so a gap in deliveries longer than the window does not stop the feed."""
+    ctx = JobContext(spark, base_dir)
+    return disc.select_new_files(ctx.feeds, ctx.listing, ctx.marks(), ctx.run.today, skip_gaps=True).drop("rank")

@@ -45,13 +45,16 @@ def feed_windows(feeds: DataFrame, marks: DataFrame, today: dt.date, clamp: bool
     Clamped: ``d = max_days`` (0 or NULL act as 1) days from the mark day, never past ``today``.
     Unclamped: the mark day plus ``d`` following days. ``win_end < win_start`` means empty.
     """
-    start = _strict_day(F.col("mark_ds"))
+    from_col = "window_from" if "window_from" in marks.columns else "mark_ds"
+    start = _strict_day(F.col(from_col))
     d = _window_days(F.col("max_days"))
     end = F.least(F.date_add(start, d - 1), F.lit(today)) if clamp else F.date_add(start, d)
+    extra = ["window_from"] if from_col == "window_from" else []
     return (active_feeds(feeds)
-            .join(marks.select("feed_id", "mark_ds", "mark_ts"), "feed_id")
+            .join(marks.select("feed_id", "mark_ds", "mark_ts", *extra), "feed_id")
             .withColumn("win_start", start)
-            .withColumn("win_end", end))
+            .withColumn("win_end", end)
+            .drop(*extra))
 
 
 def day_window(feeds: DataFrame, marks: DataFrame, today: dt.date, clamp: bool = True) -> DataFrame:
@@ -189,9 +192,28 @@ def sorted_distinct_keys(feeds: DataFrame, listing: DataFrame, marks: DataFrame,
         "feed_id", "object_key", "position")
 
 
+def gap_skipping_marks(feeds: DataFrame, listing: DataFrame, marks: DataFrame, today: dt.date) -> DataFrame:
+    """``marks`` plus ``window_from``: the first day holding valid new files for a stalled feed
+    (its window holds no candidate but files wait beyond it), else the mark's day.
+
+    The mark itself is unchanged, so the after-mark rule still applies; only the day window moves
+    to where the files are, and a stalled feed drains instead of waiting for a manual mark.
+    """
+    gaps = files_beyond_window(feeds, listing, marks, today).select("feed_id", "stalled", "first_ds")
+    return (marks.join(gaps, "feed_id", "left")
+            .withColumn("window_from", F.when(F.coalesce("stalled", F.lit(False)), F.col("first_ds"))
+                        .otherwise(F.col("mark_ds")))
+            .drop("stalled", "first_ds"))
+
+
 def select_new_files(feeds: DataFrame, listing: DataFrame, marks: DataFrame, today: dt.date,
-                     excluded: DataFrame | None = None) -> DataFrame:
-    """The capped selection: ``feed_id, object_key, size_bytes, arrival_ds, arrival_ts, position, rank``."""
+                     excluded: DataFrame | None = None, skip_gaps: bool = False) -> DataFrame:
+    """The capped selection: ``feed_id, object_key, size_bytes, arrival_ds, arrival_ts, position, rank``.
+
+    With ``skip_gaps``, a stalled feed's window starts at its first pending day (:func:`gap_skipping_marks`).
+    """
+    if skip_gaps:
+        marks = gap_skipping_marks(feeds, listing, marks, today)
     numbered = number_candidates(candidates(feeds, listing, marks, today, excluded))
     return numbered.where("kept").select("feed_id", "object_key", "size_bytes", "arrival_ds", "arrival_ts",
                                          "position", "rank")

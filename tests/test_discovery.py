@@ -58,3 +58,24 @@ def test_capped_catch_up_laws(spark, tables_dir):
         assert all(max(a) < min(b) for a, b in zip(ordered, ordered[1:]))
     first = disc.select_new_files(ctx.feeds, ctx.listing, ctx.marks(), ctx.run.today)
     assert sorted(r.object_key for r in first.collect()) == sorted(k for _, k, n in rows if n == 1)
+
+
+def test_skipping_gaps_changes_only_stalled_feeds(spark, tables_dir):
+    from lakeload.jobs.context import JobContext
+    from lakeload.operators import discovery as disc
+
+    ctx = JobContext(spark, tables_dir)
+    marks = ctx.marks()
+    plain = {(r.feed_id, r.object_key, r.position)
+             for r in disc.select_new_files(ctx.feeds, ctx.listing, marks, ctx.run.today).collect()}
+    skipping = {(r.feed_id, r.object_key, r.position)
+                for r in disc.select_new_files(ctx.feeds, ctx.listing, marks, ctx.run.today, skip_gaps=True).collect()}
+    gaps = {r.feed_id: r for r in disc.files_beyond_window(ctx.feeds, ctx.listing, marks, ctx.run.today).collect()}
+    stalled = {f for f, r in gaps.items() if r.stalled}
+    assert {t for t in plain if t[0] not in stalled} == {t for t in skipping if t[0] not in stalled}
+    assert not any(t[0] in stalled for t in plain)
+    for feed in stalled:
+        picked = [t for t in skipping if t[0] == feed]
+        if gaps[feed].first_ds <= ctx.run.today.strftime("%Y%m%d"):
+            assert picked
+        assert all(k.split("/")[2][len("datahub_ds="):] >= gaps[feed].first_ds for _, k, _ in picked)
