@@ -137,10 +137,11 @@ class IngestRun:
         parse reads one large member with many tasks without a shuffle.
         """
         sel = self.selection().select("feed_id", "object_key")
-        n = sel.count()
         archives = self.archives.select("path") if self.archive_root else self.archives.select("path", "content")
+        # One bounded collect decides between a path list the scan can use and a semi join.
+        paths = [r[0] for r in sel.select("object_key").limit(PATH_LIST_LIMIT + 1).collect()]
+        n = len(paths)
         if n <= PATH_LIST_LIMIT:
-            paths = [r[0] for r in sel.select("object_key").collect()]
             chosen = archives.where(F.col("path").isin(paths))
         else:
             chosen = archives.join(sel.select(F.col("object_key").alias("path")), "path", "left_semi")
