@@ -7,7 +7,6 @@ seeded from the deployment's stored commits, so the deployment's tables are neve
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeload.jobs.context import JobContext
 from lakeload.operators.watermarks import COMMIT_COLUMNS, WatermarkStore

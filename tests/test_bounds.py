@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeload.functions.bounds import bound_predicate, compile_bound, compile_bounds
 
