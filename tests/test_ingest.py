@@ -182,3 +182,16 @@ def test_registered_targets_read_like_their_files(spark, uninterrupted):
         assert table.count() == spark.read.parquet(path).count()
         for c in spec.partition_cols:
             assert dict(table.dtypes)[c] == "string"
+
+
+def test_manifests_read_back_exactly_what_the_run_selected_and_staged(spark, uninterrupted):
+    from lakeload.sinks.manifest import read_manifest
+
+    run, _ = uninterrupted
+    entries = [(r.stage, r.feed_id, r.entry_key) for r in read_manifest(spark, run.layout.manifests, "run-0001").collect()]
+    assert len(entries) == len(set((s, k) for s, _, k in entries))
+    discovered = sorted((f, k) for s, f, k in entries if s == "discovered")
+    expanded = sorted((f, k) for s, f, k in entries if s == "expanded")
+    assert discovered == sorted((r.feed_id, r.object_key) for r in run.selection().collect())
+    assert expanded == sorted((r.feed_id, r.staged_path) for r in run.staged().collect())
+    assert read_manifest(spark, run.layout.manifests, "run-0002").count() == 0
