@@ -38,6 +38,8 @@ def build_session(master: str = "local[*]", app_name: str = "lakeload", shuffle_
     )
     if master.startswith("local"):
         builder = builder.config("spark.driver.memory", local_memory)
+        if CHECKPOINT_CONF not in (extra or {}):
+            builder = builder.config(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="lakeload-"))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -53,19 +55,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, read from ``spark.checkpoint.dir``.
 
     On a cluster the setting is required. A local session without it gets a fresh folder of its
-    own, which is also registered as the checkpoint folder.
+    own, which is registered as the checkpoint folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
     root = tempfile.mkdtemp(prefix="lakeload-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
