@@ -7,11 +7,12 @@ A corpus repeats its words, and each one is encoded once per Python worker while
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable
 
 import numpy as np
 
-# Distinct chunks that a worker remembers, about 200 MB; then it starts afresh.
+# Once a worker remembers so many distinct chunks, about 200 MB, it starts afresh with the next texts.
 REMEMBERED = 1_000_000
 # Chunks per call of the library, which bounds the encodings alive at once.
 CALL = 20_000
@@ -23,21 +24,17 @@ class ChunkEncoder:
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], remembered: int = REMEMBERED):
         self._encode, self._remembered, self._ids = encode, remembered, {}
 
-    def ids(self, texts: list[list[str]]) -> list[np.ndarray]:
+    def ids(self, texts: list[list]) -> list[np.ndarray]:
         """Ids of each text, given as its chunks."""
-        return [self._one(chunks) for chunks in texts]
-
-    def _one(self, chunks: list) -> np.ndarray:
         known = self._ids
-        missing = [c for c in dict.fromkeys(chunks) if c not in known]
-        if len(known) + len(missing) > self._remembered:
+        if len(known) > self._remembered:
             known.clear()
-            missing = list(dict.fromkeys(chunks))
+        missing = list(set().union(*texts).difference(known))
         for at in range(0, len(missing), CALL):
             part = missing[at:at + CALL]
             for chunk, ids in zip(part, self._encode(part)):
-                known[chunk] = np.array(ids, np.uint32).tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.uint32)
+                known[chunk] = array("I", ids).tobytes()
+        return [np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.uint32) for chunks in texts]
 
 
 _encoders: dict[tuple, ChunkEncoder] = {}

@@ -96,10 +96,13 @@ class Pieces:
         self.whole = build_tokenizer(path)
         self._reference = SentencePieceProcessor(model_file=path)
         self._marked = build_tokenizer(path, marked=True)
-        self._prefix = read_model(path).normalizer_spec.add_dummy_prefix
-        inner = any(MARK in p.lstrip(MARK) for p in self.whole.get_vocab())
-        # Pieces that have marks only at their start cannot cross the start of a marked word.
-        self._cut = re.compile("(?s).+" if inner else f"{MARK}*[^{MARK}]+|{MARK}+").findall
+        spec = read_model(path).normalizer_spec
+        self._prefix = spec.add_dummy_prefix
+        self._plain = (self._prefix and spec.escape_whitespaces and not spec.remove_extra_whitespaces
+                       and not spec.precompiled_charsmap)
+        # A piece that has marks or line ends only at its start cannot cross the start of a word or line.
+        inner = any(c in p[len(p) - len(p.lstrip(c)):] for p in self.whole.get_vocab() for c in (MARK, "\n"))
+        self._cut = re.compile("(?s).+" if inner else f"{MARK}+[^{MARK}\n]*|\n+[^{MARK}\n]*|[^{MARK}\n]+").findall
         self._differing: set[str] = set()
         self._chunks = ChunkEncoder(self._encode_chunks)
         vocabulary = [self.whole.id_to_token(i) for i in range(self.whole.get_vocab_size())]
@@ -109,14 +112,22 @@ class Pieces:
     def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
         found = [e.ids for e in self._marked.encode_batch_fast(chunks)]
         plain = [(c[1:] if self._prefix else c).replace(MARK, " ") for c in chunks]
-        expected = self._reference.encode(plain, num_threads=os.cpu_count())
-        self._differing.update(c for c, x, y, text in zip(chunks, found, expected, plain) if text and x != y)
+        plain = [(c[1:] if self._prefix and c[0] == MARK else c).replace(MARK, " ") for c in chunks]
+        expected = self._reference.encode(plain, num_threads=1)
+        for chunk, ids, wanted, text in zip(chunks, found, expected, plain):
+            if text and ids != (wanted if chunk[0] == MARK or not self._prefix else wanted[1:]):
+                self._differing.add(chunk)
         return found
 
-    def encode(self, text: str) -> tuple[np.ndarray, bool]:
-        """The ids of ``text``, and whether SentencePiece gives the same for each of its chunks."""
-        chunks = self._cut(self.whole.normalizer.normalize_str(text)) if text else []
-        return self._chunks.ids([chunks])[0], self._differing.isdisjoint(chunks)
+    def _normal(self, text: str) -> str:
+        if self._plain:
+            return MARK + text.replace(" ", MARK) if text else ""
+        return self.whole.normalizer.normalize_str(text) if text else ""
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, bool]]:
+        """The ids of each text, and whether SentencePiece gives the same for each of its chunks."""
+        chunks = [self._cut(self._normal(text)) for text in texts]
+        return [(ids, self._differing.isdisjoint(own)) for ids, own in zip(self._chunks.ids(chunks), chunks)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that are not valid UTF-8 become replacement characters."""
@@ -132,8 +143,10 @@ def _encode(path: str | None):
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
                 ids, same, back = [], [], []
-                for text in part.column(1).to_pylist():
-                    found, agrees = pieces.encode(text) if text is not None else (None, None)
+                texts = part.column(1).to_pylist()
+                for text, (found, agrees) in zip(texts, pieces.encode([t or "" for t in texts])):
+                    if text is None:
+                        found = agrees = None
                     ids.append(found)
                     same.append(agrees)
                     back.append(None if text is None else pieces.decode(found) == text)
