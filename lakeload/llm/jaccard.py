@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm.graph import components
-from lakeload.llm.tables import stored
+from lakeload.llm.tables import keys, stored
 from lakeload.llm.words import word_hashes
 from lakeload.tables import read_table
 
@@ -38,8 +38,6 @@ COUNTER_BITS = 21
 _COUNTER_BLOCKS = 16
 # Sets compared with one set in one task.
 PER_TASK = 1000
-# Ids alone are sent to all tasks up to this many (8 MB); beyond that Spark joins by shuffling.
-BROADCAST_IDS = 1_000_000
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
@@ -187,10 +185,6 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                   .mapInArrow(_compare, "a long, b long, shared long, either long"), "compared")
 
 
-def _by_ids(ids: DataFrame) -> DataFrame:
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-
-
 def _open_pairs(lists: DataFrame, compared: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of a list that the comparisons with its first set leave open."""
     pivots = compared.select(F.explode(F.array(
@@ -228,12 +222,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = stored(sets.where("n > 0").join(firsts, ["n", "print_a", "print_b"]).select("doc_id", "first"), "same-sets")
     copies = same.where("doc_id <> first").select("doc_id")
     ranks = spark.sparkContext.broadcast(_ranks(summaries))
-    index = (texts.join(_by_ids(copies), "doc_id", "left_anti")
+    index = (texts.join(keys(copies), "doc_id", "left_anti")
              .mapInArrow(_index_rows(ranks), "token long, n int, place int, doc long"))
     lists = stored(index.repartition("token").sortWithinPartitions("token", "place", "n", "doc").mapInArrow(
         _with_pivots, "token long, n int, place int, doc long, pivot long, pivot_n int, pivot_place int"), "index")
     listed = lists.select(F.explode(F.array("doc", "pivot")).alias("doc_id")).distinct()
-    own = stored(texts.join(_by_ids(stored(listed, "listed")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "listed-texts")
+    own = stored(texts.join(keys(stored(listed, "listed")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "listed-texts")
     pairs = (lists.where(_possible("n", "place", "pivot_n", "pivot_place")).where("doc <> pivot")
              .select(F.col("pivot").alias("a"), F.col("doc").alias("b")).distinct())
     compared = _compared(stored(pairs, "pairs"), own)
