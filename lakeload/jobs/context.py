@@ -11,8 +11,6 @@ from lakeload.operators.watermarks import resolve_watermark
 from lakeload.params import DEFAULT_RUN, RunParams
 from lakeload.specs import TableSpec, load_table_specs
 
-DELIMITER_LIMIT = 1_000
-
 
 @dataclass
 class JobContext:
@@ -55,10 +53,8 @@ class JobContext:
 
     @property
     def delimiters(self) -> list[str]:
-        """Delimiters the feeds use (config; bounded)."""
+        """Delimiters the feeds use (configuration)."""
         if "delimiters" not in self._cache:
-            rows = self.feeds.select("delimiter").distinct().limit(DELIMITER_LIMIT + 1).collect()
-            if len(rows) > DELIMITER_LIMIT:
-                raise ValueError("too many distinct delimiters")
+            rows = self.feeds.select("delimiter").distinct().collect()
             self._cache["delimiters"] = sorted(r[0] for r in rows if r[0] is not None)
         return self._cache["delimiters"]

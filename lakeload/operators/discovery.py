@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.keys import (DAY_FOLDER, TIME_FOLDER, base_name, delivery_of, relative_key,
                                      segment, segments, text_after)
-from lakeload.operators.joins import small_side
 
 DAY_FORMAT = "yyyyMMdd"
 
@@ -78,7 +77,6 @@ def listing_parts(listing: DataFrame) -> DataFrame:
 
 def _under_feed(parts: DataFrame, ctx: DataFrame, min_segments: int) -> DataFrame:
     """Objects whose key starts with a feed prefix of ``ctx``, matched on whole segments."""
-    ctx = small_side(ctx)
     return (parts.where(F.col("_nseg") >= min_segments)
             .join(ctx, (parts["_db"] == ctx["database"]) & (parts["_prefix"] == ctx["table_prefix"])))
 

@@ -1,10 +1,8 @@
 """Reads driven by key sets held in another table.
 
 Keys match through typed semi joins, so NULL keys never match, an empty key set selects no rows,
-and repeated keys add nothing. The distinct key set is broadcast when a count proves it small, so
-the table is filtered where it is read and never shuffled; a hot key holding a third of the rows
-then costs nothing extra. Above the limit the planner's shuffle join applies, with adaptive
-skew-join splitting. Counting per request pre-aggregates the table by key first (a partial
+and repeated keys add nothing. The planner picks the join: a small key set is sent to the table's
+tasks, a large one is joined by shuffling, with hot keys split by adaptive execution. Counting per request pre-aggregates the table by key first (a partial
 aggregate, so a hot key costs one combined row per task) and joins the much smaller key counts
 to the requests.
 """
@@ -16,14 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeload.operators.joins import small_side
-
 
 def scan_by_keys(table: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows of ``table`` whose ``columns`` tuple equals a tuple of ``keys`` with no NULL value."""
     cols = list(columns)
     present = keys.select(*cols).where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols))).distinct()
-    return table.join(small_side(present), cols, "left_semi")
+    return table.join(present, cols, "left_semi")
 
 
 def rows_per_request(table: DataFrame, requests: DataFrame, columns: Sequence[str],

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from lakeload.functions.keys import segment, segments
 from lakeload.functions.names import business_date
 from lakeload.operators.discovery import active_feeds
-from lakeload.operators.joins import small_side
 from lakeload.sources.archives import member_list
 from lakeload.sources.delimited import header_of
 
@@ -22,9 +21,9 @@ FEED_ATTRS = ["feed_id", "database", "table_prefix", "delimiter", "source_system
 
 def with_active_feed(df: DataFrame, feeds: DataFrame, path_col: str = "path") -> DataFrame:
     """Rows whose ``path_col`` lies under an active feed's ``<database>/<table_prefix>/``, with the
-    feed's attributes attached. Feeds are broadcast after a row-count check."""
+    feed's attributes attached."""
     segs = segments(path_col)
-    ctx = small_side(active_feeds(feeds).select(*FEED_ATTRS))
+    ctx = active_feeds(feeds).select(*FEED_ATTRS)
     d = (df.withColumn("_db", segment(segs, 1)).withColumn("_prefix", segment(segs, 2))
          .where(F.size(segs) >= 3))
     return (d.join(ctx, (d["_db"] == ctx["database"]) & (d["_prefix"] == ctx["table_prefix"]))
@@ -32,8 +31,8 @@ def with_active_feed(df: DataFrame, feeds: DataFrame, path_col: str = "path") ->
 
 
 def _route_keys(specs: DataFrame) -> DataFrame:
-    return small_side(specs.select(F.concat("member_name", F.lit(".csv")).alias("_route_key"),
-                                   F.col("member_name").alias("spec_member"), "target_table"))
+    return specs.select(F.concat("member_name", F.lit(".csv")).alias("_route_key"),
+                        F.col("member_name").alias("spec_member"), "target_table")
 
 
 def classify_members(members: DataFrame, specs: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def isolate_bad_files(expanded: DataFrame, specs: DataFrame) -> DataFrame:
 def header_drift(routed: DataFrame, specs: DataFrame) -> DataFrame:
     """Routed members whose header differs from the spec's column names, with the first
     differing position (or the shorter list's length + 1 when one list is a prefix of the other)."""
-    names = small_side(specs.select("target_table", F.col("column_names").alias("_names")))
+    names = specs.select("target_table", F.col("column_names").alias("_names"))
     header = header_of(F.col("content"))
     quoted = F.concat(F.lit("\\Q"), F.col("delimiter"), F.lit("\\E"))
     h = routed.select("archive_path", "entry_no", "target_table", header.alias("header"),

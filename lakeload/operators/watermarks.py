@@ -61,19 +61,29 @@ class WatermarkStore:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
+    def has_run(self, run_id: str) -> bool:
+        """Whether a run has committed its marks."""
+        return not self.read().where(F.col("run_id") == run_id).isEmpty()
+
     def commit(self, next_marks: DataFrame, feeds: DataFrame, run: RunParams) -> DataFrame:
-        """Append one commit per row of ``next_marks`` (``feed_id, new_ds, new_ts``).
+        """Append one commit per row of ``next_marks`` (``feed_id, new_ds, new_ts``) that moves its
+        feed's mark forward, so a repeated commit appends nothing.
 
         Call only after every target write of the run succeeded. Returns the appended rows, read
         back from the store.
         """
         base = self.read().agg(F.max("commit_seq")).first()[0] or 0
-        new = (next_marks.join(feeds.select("feed_id", "hwm_id"), "feed_id")
+        mark = F.struct("mark_ds", F.coalesce("mark_ts", F.lit("")))
+        current = resolve_watermark(feeds, self.read()).select("feed_id", "hwm_id", mark.alias("mark"))
+        new = (next_marks.join(current, "feed_id")
+               .where(F.coalesce(F.struct("new_ds", F.coalesce("new_ts", F.lit(""))) > F.col("mark"), F.lit(True)))
                # One commit per feed with new files: bounded by the feed config, so one window is fine.
                .withColumn("commit_seq", F.lit(base) + F.row_number().over(Window.orderBy("feed_id")))
                .select(F.col("commit_seq").cast("bigint"), "hwm_id", "feed_id",
                        F.col("new_ds").alias("datahub_ds"), F.col("new_ts").alias("datahub_ts"),
                        F.lit(run.run_id).alias("run_id"), F.lit(run.now).alias("committed_at"),
                        F.lit(run.hwm_type).alias("hwm_type")))
-        new.write.mode("append").parquet(self.path)
+        rows = new.collect()
+        if rows:
+            self.spark.createDataFrame(rows, new.schema).coalesce(1).write.mode("append").parquet(self.path)
         return self.read().where((F.col("commit_seq") > base) & (F.col("run_id") == run.run_id))

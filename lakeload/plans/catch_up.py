@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.operators import discovery as disc
 
+SELECTED_SCHEMA = "feed_id bigint, object_key string, arrival_ds string, arrival_ts string, run_no int"
 
-def capped_catch_up(spark: SparkSession, feeds: DataFrame, listing: DataFrame, marks: DataFrame, today: dt.date,
-                    folder: str, max_runs: int = 100_000) -> DataFrame:
+
+def capped_catch_up(spark: SparkSession, feeds: DataFrame, listing: DataFrame, marks: DataFrame, today: dt.date, folder: str) -> DataFrame:
     """``feed_id, object_key, run_no`` for every object a sequence of capped runs selects.
 
     Run 1 starts from ``marks``; run k+1 starts from run k's next marks for the feeds that selected
@@ -22,12 +24,12 @@ def capped_catch_up(spark: SparkSession, feeds: DataFrame, listing: DataFrame, m
     selected_path = f"{folder}/selected"
     marks.select("feed_id", "mark_ds", "mark_ts").withColumn("run_no", F.lit(1)).write.mode("overwrite") \
         .partitionBy("run_no").parquet(marks_path)
-    for run_no in range(1, max_runs + 1):
+    for run_no in count(1):
         current = spark.read.parquet(marks_path).where(F.col("run_no") == run_no).drop("run_no")
         sel = disc.select_new_files(feeds, listing, current, today)
         (sel.select("feed_id", "object_key", "arrival_ds", "arrival_ts").withColumn("run_no", F.lit(run_no))
          .write.mode("append").partitionBy("run_no").parquet(selected_path))
-        done = spark.read.parquet(selected_path).where(F.col("run_no") == run_no)
+        done = spark.read.schema(SELECTED_SCHEMA).parquet(selected_path).where(F.col("run_no") == run_no)
         if done.isEmpty():
             break
         nxt = disc.next_watermark(done)
@@ -36,6 +38,4 @@ def capped_catch_up(spark: SparkSession, feeds: DataFrame, listing: DataFrame, m
                  F.when(F.col("new_ds").isNotNull(), F.col("new_ts")).otherwise(F.col("mark_ts")).alias("mark_ts"))
          .withColumn("run_no", F.lit(run_no + 1))
          .write.mode("append").partitionBy("run_no").parquet(marks_path))
-    else:
-        raise RuntimeError(f"backlog not drained after {max_runs} runs")
-    return spark.read.parquet(selected_path).select("feed_id", "object_key", F.col("run_no").cast("int"))
+    return spark.read.schema(SELECTED_SCHEMA).parquet(selected_path).select("feed_id", "object_key", F.col("run_no").cast("int"))

@@ -11,9 +11,8 @@ be started again with the same parameters:
   surviving member, never two copies;
 * the commit appends one row per feed with new files.
 
-Plan notes: the selection is small (capped per feed), so archives are filtered by an ``isin`` on
-their path when it is below ``PATH_LIST_LIMIT`` (letting the scan skip row groups) and by a semi
-join above it. Member rows are parsed once and stored partitioned by target, so each target's write
+Plan notes: the selection carries its feed's attributes into the expansion, so no uncompressed bytes
+are joined. Member rows are parsed once and stored partitioned by target, so each target's write
 reads only its own partition, and the surviving-member choice reads only key columns.
 """
 
@@ -40,7 +39,6 @@ from lakeload.specs import TableSpec
 
 log = logging.getLogger(__name__)
 
-PATH_LIST_LIMIT = 20_000
 # Row groups of the stored expansion: a few chunks each, so file splits give parse parallelism.
 EXPANSION_ROW_GROUP_BYTES = 2 * arc.CHUNK_BYTES
 WRITE_THREADS = 8
@@ -96,6 +94,7 @@ class IngestRun:
     excluded: DataFrame | None = None
     archive_root: str | None = None
     _schemas: dict = field(default_factory=dict)
+    _idle: bool = False
 
     def _written(self, df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False,
                  row_group_bytes: int | None = None) -> None:
@@ -117,18 +116,26 @@ class IngestRun:
 
     # ----- steps -----
     def discover(self) -> DataFrame:
-        """The run's selection, persisted as its discovery manifest (reused on restart)."""
-        if not manifest.manifest_exists(self.spark, self.layout.manifests, self.run.run_id, DISCOVERED):
+        """The run's selection, persisted as its discovery manifest.
+
+        A restart reuses the manifest until the run has committed its marks. After that a run with
+        the same id looks for new files again, and leaves everything as it is when it finds none.
+        """
+        committed = self.store.has_run(self.run.run_id)
+        if committed or not manifest.manifest_exists(self.spark, self.layout.manifests, self.run.run_id, DISCOVERED):
             marks = resolve_watermark(self.feeds, self.store.read())
             sel = disc.select_new_files(self.feeds, self.listing, marks, self.run.today, self.excluded)
-            manifest.write_manifest(sel.withColumnRenamed("object_key", "entry_key"), self.layout.manifests,
-                                    self.run.run_id, DISCOVERED)
+            self._idle = committed and sel.isEmpty()
+            if not self._idle:
+                manifest.write_manifest(sel.withColumnRenamed("object_key", "entry_key"), self.layout.manifests,
+                                        self.run.run_id, DISCOVERED)
         return self.selection()
 
     def selection(self) -> DataFrame:
         m = manifest.read_manifest(self.spark, self.layout.manifests, self.run.run_id, DISCOVERED)
-        return m.select("feed_id", F.col("entry_key").alias("object_key"), "size_bytes", "arrival_ds",
-                        "arrival_ts", "position")
+        chosen = m.select("feed_id", F.col("entry_key").alias("object_key"), "size_bytes", "arrival_ds",
+                          "arrival_ts", "position")
+        return chosen.where(F.lit(False)) if self._idle else chosen
 
     def expand(self) -> DataFrame:
         """Members and health of the selected archives, with their feed, persisted once.
@@ -136,20 +143,13 @@ class IngestRun:
         Members are stored as line-aligned chunks in small Parquet row groups, so the later
         parse reads one large member with many tasks without a shuffle.
         """
-        sel = self.selection().select("feed_id", "object_key")
-        archives = self.archives.select("path") if self.archive_root else self.archives.select("path", "content")
-        # One bounded collect decides between a path list the scan can use and a semi join.
-        paths = [r[0] for r in sel.select("object_key").limit(PATH_LIST_LIMIT + 1).collect()]
-        n = len(paths)
-        if n <= PATH_LIST_LIMIT:
-            chosen = archives.where(F.col("path").isin(paths))
-        else:
-            chosen = archives.join(sel.select(F.col("object_key").alias("path")), "path", "left_semi")
-        expanded = arc.expand_with_health(arc.spread(chosen, n), chunk_bytes=arc.CHUNK_BYTES, root=self.archive_root)
         feed = self.feeds.select("feed_id", "database", "table_prefix", "delimiter", "source_system")
-        with_feed = (expanded.join(sel.select(F.col("object_key").alias("archive_path"), "feed_id"), "archive_path")
-                     .join(F.broadcast(feed), "feed_id"))
-        self._written(with_feed, self.layout.expansion, row_group_bytes=EXPANSION_ROW_GROUP_BYTES)
+        chosen = self.selection().select(F.col("object_key").alias("path"), "feed_id").join(feed, "feed_id")
+        if not self.archive_root:
+            chosen = self.archives.select("path", "content").join(chosen, "path")
+        self._written(arc.expand_with_health(arc.spread(chosen), chunk_bytes=arc.CHUNK_BYTES, root=self.archive_root,
+                                             carry=routing.FEED_ATTRS),
+                      self.layout.expansion, row_group_bytes=EXPANSION_ROW_GROUP_BYTES)
         return self.expanded()
 
     def expanded(self) -> DataFrame:
@@ -185,8 +185,13 @@ class IngestRun:
 
     def isolate(self) -> DataFrame:
         """Rejected members and archives of the run, written to the quarantine table."""
-        rejected = (routing.isolate_bad_files(self.expanded().drop("content"), self.spec_table)
-                    .where(F.col("reject_reason").isNotNull())
+        expanded = self.expanded().drop("content")
+        found = expanded.where(F.col("entry_no") == 0).select(F.col("archive_path").alias("object_key"))
+        missing = self.selection().join(found, "object_key", "left_anti").select(
+            "feed_id", F.col("object_key").alias("archive_path"), F.lit(0).alias("entry_no"),
+            F.lit(None).cast("string").alias("member_name"), F.lit("missing_archive").alias("reject_reason"))
+        rejected = (routing.isolate_bad_files(expanded, self.spec_table)
+                    .where(F.col("reject_reason").isNotNull()).unionByName(missing)
                     .withColumn("run_id", F.lit(self.run.run_id)))
         self._written(rejected, self.layout.quarantine, ["run_id"], dynamic=True)
         return self.quarantined()
@@ -221,8 +226,8 @@ class IngestRun:
                         and (targets is None or s.target_table in targets)]
 
         def write_target(spec: TableSpec) -> None:
-            keys = F.broadcast(winners.where(F.col("target_table") == spec.target_table)
-                               .select("partition_value", "archive_path", "entry_no"))
+            keys = (winners.where(F.col("target_table") == spec.target_table)
+                    .select("partition_value", "archive_path", "entry_no"))
             chosen = (rows.where(F.col("target_table") == spec.target_table)
                       .join(keys, ["partition_value", "archive_path", "entry_no"], "left_semi"))
             # Every surviving member has rows, so the target is never written empty.
@@ -281,7 +286,7 @@ class IngestRun:
     def execute(self) -> "IngestResult":
         selection = self.discover()
         if selection.isEmpty():
-            return IngestResult(self, committed=self.store.read().limit(0))
+            return IngestResult(self, committed=self.store.read().limit(0), loaded=False)
         self.expand()
         self.stage()
         self.isolate()
@@ -296,6 +301,7 @@ class IngestRun:
 class IngestResult:
     run: IngestRun
     committed: DataFrame
+    loaded: bool = True
 
     def summary(self) -> DataFrame:
         """One row per active feed: what the run selected, loaded, rejected and wrote, and the mark after."""
@@ -304,8 +310,7 @@ class IngestResult:
         sel = r.selection().groupBy("feed_id").agg(F.count(F.lit(1)).alias("n_selected"))
         marks = resolve_watermark(r.feeds, r.store.read()).select("feed_id", "mark_ds", "mark_ts")
         parts = [sel]
-        has_data = manifest.manifest_exists(r.spark, r.layout.manifests, r.run.run_id, EXPANDED)
-        if has_data:
+        if self.loaded:
             ok = (r.expanded().where((F.col("entry_no") == 0) & (F.col("status") == "ok"))
                   .groupBy("feed_id").agg(F.count(F.lit(1)).alias("n_archives_ok")))
             loaded = (r.rows().select("feed_id", "archive_path", "entry_no").distinct()

@@ -22,14 +22,16 @@ decodes on its own.
 from __future__ import annotations
 
 import io
+import lzma
+import struct
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HEALTH_SCHEMA = "path string, status string, n_files int, n_dirs int"
 CHUNK_BYTES = 8 << 20
 
 _READ = 1 << 20
@@ -42,10 +44,20 @@ _CHUNK_FIELDS = [pa.field("chunk_no", pa.int32()), pa.field("first_line", pa.int
 _HEALTH_FIELDS = [pa.field("status", pa.string()), pa.field("n_files", pa.int32()), pa.field("n_dirs", pa.int32())]
 
 
+class StorageError(Exception):
+    """Reading an archive from storage failed; the archive itself may be fine."""
+
+
+# Damaged structure or data, unsupported compression, encryption, and seeks to before the start.
+_BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, NotImplementedError, RuntimeError,
+                ValueError, struct.error, OSError)
+
+
 def _open(source) -> tuple[zipfile.ZipFile | None, list[zipfile.ZipInfo]]:
     """The archive and its entries, or (None, []) when any file entry is unreadable.
 
-    ``source`` is the archive's bytes or a seekable binary file.
+    ``source`` is the archive's bytes or a seekable binary file. Only what the ZIP format can get
+    wrong counts as unreadable; a storage error passes, so that the task is tried again.
     """
     try:
         archive = zipfile.ZipFile(io.BytesIO(source) if isinstance(source, (bytes, bytearray)) else source)
@@ -57,20 +69,10 @@ def _open(source) -> tuple[zipfile.ZipFile | None, list[zipfile.ZipInfo]]:
                 while member.read(_READ):
                     pass
         return archive, infos
-    except Exception:
+    except _BAD_ARCHIVE:
         return None, []
 
 
-def inspect_archive(content: bytes) -> tuple[str, int | None, int | None]:
-    """``(status, n_files, n_dirs)`` with status 'ok', 'empty' or 'corrupt'."""
-    archive, infos = _open(content)
-    if archive is None:
-        return "corrupt", None, None
-    n_dirs = sum(1 for i in infos if i.is_dir())
-    n_files = len(infos) - n_dirs
-    return ("ok" if n_files else "empty"), n_files, n_dirs
-
-
 def line_chunks(stream, chunk_bytes: int) -> Iterator[tuple[int, int, bytes]]:
     """``(chunk_no, first_line, data)`` of a binary stream cut after line feeds.
 
@@ -106,25 +108,29 @@ def _ddl(schema: pa.Schema) -> str:
 
 
 class _SeekableFile:
-    """A ``pyarrow`` input file as ``zipfile`` expects it: a seek before the start raises OSError."""
+    """A ``pyarrow`` input file as ``zipfile`` expects it: a seek before the start raises OSError,
+    and trouble with the storage a :class:`StorageError`."""
 
     def __init__(self, handle):
-        self._handle = handle
+        self._handle, self._size = handle, handle.size()
 
     def seekable(self) -> bool:
         return True
 
     def seek(self, offset: int, whence: int = 0) -> int:
-        try:
-            return self._handle.seek(offset, whence)
-        except (ValueError, pa.ArrowException) as exc:
-            raise OSError(str(exc)) from exc
+        start = {0: 0, 1: self._handle.tell(), 2: self._size}[whence]
+        if start + offset < 0:
+            raise OSError("seek before the start")
+        return self._handle.seek(start + offset)
 
     def tell(self) -> int:
         return self._handle.tell()
 
     def read(self, n: int = -1) -> bytes:
-        return self._handle.read() if n is None or n < 0 else self._handle.read(n)
+        try:
+            return self._handle.read() if n is None or n < 0 else self._handle.read(n)
+        except (OSError, pa.ArrowException) as exc:
+            raise StorageError(str(exc)) from exc
 
     def close(self) -> None:
         self._handle.close()
@@ -136,17 +142,22 @@ def _storage(root: str):
     return filesystem, base.rstrip("/")
 
 
-def _expand(with_content: bool, with_health: bool, chunk_bytes: int | None, root: str | None):
-    """A ``mapInArrow`` function emitting member rows, and one health row per archive when asked."""
-    schema = _member_arrow(with_content, with_health, chunk_bytes is not None)
+def _expand(schema: pa.Schema, with_content: bool, with_health: bool, chunk_bytes: int | None, root: str | None,
+            carry: Sequence[str] = ()):
+    """A ``mapInArrow`` function emitting member rows, and one health row per archive when asked.
+
+    Each row repeats its archive's ``carry`` columns.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage = _storage(root) if root is not None else None
         cols: dict[str, list] = {name: [] for name in schema.names}
         size = 0
+        carried: dict = {}
 
         def add(**values):
             nonlocal size
+            values |= carried
             for name in schema.names:
                 cols[name].append(values.get(name))
             data = values.get("content")
@@ -162,14 +173,16 @@ def _expand(with_content: bool, with_health: bool, chunk_bytes: int | None, root
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content") if storage is None else None
+            attributes = batch.select(list(carry)).to_pylist() if carry else None
             for i, path in enumerate(paths):
+                carried = attributes[i] if carry else {}
                 handle = None
                 if storage is None:
                     source = contents[i].as_py()
                 else:
                     try:
                         handle = _SeekableFile(storage[0].open_input_file(f"{storage[1]}/{path}"))
-                    except (OSError, pa.ArrowException):
+                    except FileNotFoundError:
                         handle = None
                     source = handle
                 archive, infos = _open(source) if source is not None else (None, [])
@@ -207,21 +220,18 @@ def _expand(with_content: bool, with_health: bool, chunk_bytes: int | None, root
     return run
 
 
-def spread(archives: DataFrame, n_archives: int | None = None) -> DataFrame:
-    """Archives hashed by path over enough tasks to expand them in parallel.
+def spread(archives: DataFrame) -> DataFrame:
+    """Archives hashed by path over the session's shuffle partitions, to expand them in parallel.
 
     Expansion is CPU work on few, large rows, and a small table of archive bytes may read as one
-    or two partitions. An explicit task count (at most four per core, at most one per archive)
-    keeps adaptive execution from merging them back. Only compressed bytes, or only paths when
-    archives are opened from storage, cross the shuffle.
+    or two partitions. The explicit number keeps adaptive execution from merging them back. Only
+    compressed bytes, or only paths when archives are opened from storage, cross the shuffle.
     """
-    most = 4 * archives.sparkSession.sparkContext.defaultParallelism
-    n = most if n_archives is None else max(1, min(n_archives, most))
-    return archives.repartition(n, "path")
+    return archives.repartition(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
 
 
-def _archive_input(archives: DataFrame, root: str | None) -> DataFrame:
-    return archives.select("path") if root is not None else archives.select("path", "content")
+def _archive_input(archives: DataFrame, root: str | None, carry: Sequence[str] = ()) -> DataFrame:
+    return archives.select("path", *([] if root is not None else ["content"]), *carry)
 
 
 def zip_expand(archives: DataFrame, with_content: bool = True, root: str | None = None) -> DataFrame:
@@ -233,17 +243,22 @@ def zip_expand(archives: DataFrame, with_content: bool = True, root: str | None
     ``path`` is relative to that folder and archives are opened from storage.
     """
     schema = _member_arrow(with_content, False, False)
-    return _archive_input(archives, root).mapInArrow(_expand(with_content, False, None, root), _ddl(schema))
+    return _archive_input(archives, root).mapInArrow(_expand(schema, with_content, False, None, root), _ddl(schema))
 
 
 def expand_with_health(archives: DataFrame, with_content: bool = True, chunk_bytes: int | None = None,
-                       root: str | None = None) -> DataFrame:
+                       root: str | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Members and health in one pass: an ``entry_no = 0`` row per archive carries
     ``status, n_files, n_dirs``; rows with ``entry_no >= 1`` are members as in :func:`zip_expand`,
     or their line-aligned chunks (``chunk_no``, ``first_line``) when ``chunk_bytes`` is given.
-    Persist the result once per run; every later stage reads it instead of the archives."""
+    Every row repeats the archive's ``carry`` columns (text or bigint). Persist the result once per
+    run; every later stage reads it instead of the archives."""
     schema = _member_arrow(with_content, True, chunk_bytes is not None)
-    return _archive_input(archives, root).mapInArrow(_expand(with_content, True, chunk_bytes, root), _ddl(schema))
+    kinds = dict(archives.dtypes)
+    for name in carry:
+        schema = schema.append(pa.field(name, pa.int64() if kinds[name] == "bigint" else pa.string()))
+    return _archive_input(archives, root, carry).mapInArrow(
+        _expand(schema, with_content, True, chunk_bytes, root, carry), _ddl(schema))
 
 
 def health_of(expanded: DataFrame) -> DataFrame:

@@ -33,11 +33,10 @@ def catalog_scan(spark: SparkSession, table: str, columns: Sequence[str], predic
 
 
 def requests_with_matches(table: DataFrame, bounds: DataFrame, group_cols: Sequence[str],
-                          request_col: str = "request_id", request_limit: int = 10_000) -> DataFrame:
+                          request_col: str = "request_id") -> DataFrame:
     """Rows matching each read request (an AND of typed bounds), counted per ``group_cols``.
 
-    Requests are configuration, so the compiled bounds are collected (at most ``request_limit``
-    requests) and become one boolean column per request. The table is scanned once: each row carries
+    Requests are configuration, so the compiled bounds are collected and become one boolean column per request. The table is scanned once: each row carries
     the ids of the requests it matches, exploded and counted with a partial aggregate. A filter with
     the OR of all requests is pushed into the scan first, so partitions no request touches are
     pruned. A rejected request (an unknown bound type) gives one row with NULL groups and count.
@@ -46,8 +45,6 @@ def requests_with_matches(table: DataFrame, bounds: DataFrame, group_cols: Seque
     by_request: dict[int, list] = {}
     for r in compiled:
         by_request.setdefault(r[request_col], []).append(r)
-    if len(by_request) > request_limit:
-        raise ValueError(f"more than {request_limit} read requests")
     preds = {rid: bound_predicate(table.schema, rows) for rid, rows in sorted(by_request.items())}
     valid = {rid: p for rid, p in preds.items() if p is not None}
     rejected = [rid for rid, p in preds.items() if p is None]

@@ -33,7 +33,8 @@ def _csv_options(delimiter: str) -> dict[str, str]:
 
 
 def member_text(content: Column) -> Column:
-    return F.decode(content, "UTF-8")
+    """A member's bytes as text. Bytes that are not valid UTF-8 become replacement characters."""
+    return F.make_valid_utf8(content.cast("string"))
 
 
 def header_of(content: Column) -> Column:
@@ -69,19 +70,25 @@ def parse_fields(lines: DataFrame, delimiters: Sequence[str], max_cols: int, n_c
     """Adds ``fields``: ``line`` parsed with its row's delimiter, exactly ``n_cols`` values.
 
     ``delimiters`` lists every delimiter the rows may carry (feed config); ``max_cols`` is the widest
-    spec. The parse is one projection, so the parser runs once per line.
+    spec.
     """
     schema = ", ".join(f"_c{i} string" for i in range(max(max_cols, 1)))
+    width = max(max_cols, 1)
+    # Only quotes and stray line ends need the CSV parser, which is set up anew for each line.
+    plain = ~F.col(line).contains('"') & ~F.col(line).contains("\r")
     parsed = None
     for d in sorted(set(delimiters)):
-        expr = F.from_csv(F.col(line), schema, _csv_options(d))
+        row = F.from_csv(F.col(line), schema, _csv_options(d))
+        quoted = F.array(*[row.getField(f"_c{i}") for i in range(width)])
+        cut = F.split(F.col(line), d if d.isalnum() or d in ",;" else "\\" + d, -1)
+        expr = F.when(plain, F.transform(cut, lambda v: F.nullif(v, F.lit("")))).otherwise(quoted)
         parsed = (F.when(F.col(delimiter) == d, expr) if parsed is None
                   else parsed.when(F.col(delimiter) == d, expr))
     if parsed is None:
         raise ValueError("no delimiters given")
-    with_struct = lines.withColumn("_parsed", parsed)
-    values = F.array(*[F.col("_parsed").getField(f"_c{i}") for i in range(max(max_cols, 1))])
-    return with_struct.withColumn("fields", F.slice(values, 1, n_cols)).drop("_parsed")
+    # Short rows are padded with NULL to the widest spec, then every row is cut to its own.
+    padded = F.concat(parsed, F.array_repeat(F.lit(None).cast("string"), width))
+    return lines.withColumn("fields", F.slice(padded, 1, n_cols))
 
 
 def string_schema(columns: Sequence[str]) -> T.StructType:

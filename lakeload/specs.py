@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 
 AUDIT_COLUMNS = ["input_file_name", "job_id", "creation_datetime", "datahub_ds", "datahub_ts",
                  "business_date", "source"]
-SPEC_LIMIT = 100_000
 
 
 @dataclass(frozen=True)
@@ -47,9 +46,7 @@ class TableSpec:
 
 
 def load_table_specs(specs: DataFrame) -> list[TableSpec]:
-    """Collect a spec table (config, bounded by ``SPEC_LIMIT`` rows) into :class:`TableSpec` objects."""
-    rows = specs.limit(SPEC_LIMIT + 1).collect()
-    if len(rows) > SPEC_LIMIT:
-        raise ValueError(f"more than {SPEC_LIMIT} table specs")
+    """Collect a spec table (configuration) into :class:`TableSpec` objects."""
+    rows = specs.collect()
     return [TableSpec(r["member_name"], r["target_table"], tuple(r["column_names"]), tuple(r["column_types"]),
                       tuple(r["partition_cols"] or ()), int(r["files_per_partition"] or 0)) for r in rows]
