@@ -6,13 +6,18 @@ seeded from the deployment's stored commits, so the deployment's tables are neve
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeload.jobs.context import JobContext
+from lakeload.operators import routing
+from lakeload.operators import snapshots as snap
 from lakeload.operators.watermarks import COMMIT_COLUMNS, WatermarkStore
-from lakeload.params import DEFAULT_RUN, RunParams
+from lakeload.params import DEFAULT_RUN, UTC, RunParams
 from lakeload.plans.catch_up import capped_catch_up as drain_backlog
-from lakeload.plans.ingest import IngestRun, Layout
+from lakeload.plans.ingest import DISCOVERED, IngestRun, Layout
 from lakeload.session import new_run_folder
 from lakeload.sinks import manifest
 
@@ -49,6 +54,62 @@ def stage_members(spark: SparkSession, base_dir: str) -> DataFrame:
     return r.staged().select("staged_path", "feed_id", "archive_path", "entry_no", "member_size", "n_candidates")
 
 
+def isolate_bad_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every member and archive of the active feeds, loadable or rejected with a reason.
+
+    Rejected ones are written to the quarantine table, and all others are loaded.
+    """
+    r = new_ingest_run(spark, base_dir, "isolate")
+    under = routing.with_active_feed(r.archives.select("path", "length"), r.feeds)
+    manifest.write_manifest(under.select("feed_id", F.col("path").alias("entry_key"), F.col("length").alias("size_bytes")),
+                            r.layout.manifests, r.run.run_id, DISCOVERED)
+    r.expand()
+    r.isolate()
+    r.parse()
+    r.load()
+    return routing.isolate_bad_files(r.expanded().drop("content"), r.spec_table).select(
+        "archive_path", "entry_no", "member_name", "reject_reason")
+
+
+def load_untyped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A run's snapshots loaded without schema enforcement, read back from all targets."""
+    r = new_ingest_run(spark, base_dir, "untyped")
+    r.typed = False
+    r.execute()
+    written = {row[0] for row in r.load_report().select("target_table").distinct().collect()}
+    found = spark.createDataFrame([], "target_table string, partition_value string, input_file_name string, "
+                                      "business_date string, fields array<string>")
+    for spec in (s for s in r.specs if s.target_table in written):
+        schema = ", ".join(f"`{c}` {'timestamp' if c == 'creation_datetime' else 'string'}" for c in spec.output_columns)
+        rows = spark.read.schema(schema).parquet(r.layout.target(spec.target_table)).withColumn(
+            "fields", F.array(*[F.col(f"`{c}`") for c in spec.column_names]))
+        found = found.union(rows.select(F.lit(spec.target_table), snap.partition_text(spec), "input_file_name",
+                                        "business_date", "fields"))
+    return found
+
+
+def scheduled_runs(spark: SparkSession, base_dir: str, first: dt.datetime = dt.datetime(2024, 2, 22, 11, 30, tzinfo=UTC),
+                   days: int = 5) -> DataFrame:
+    """Daily runs from ``first`` on against one lasting mark store and one set of targets.
+
+    Each run has its own clock and id, and sees what had landed by then. One row per run and active
+    feed: what it selected, loaded and wrote, and the mark it left.
+    """
+    ctx = JobContext(spark, base_dir)
+    root = new_run_folder(spark, "schedule")
+    store = WatermarkStore(spark, f"{root}/state").seed(ctx.commits)
+    for now in (first + dt.timedelta(days=k) for k in range(days)):
+        run = RunParams(f"run-{now:%Y%m%d}", now, f"{now:%H%M%S}", now.date())
+        landed = ctx.listing.where(F.col("last_modified") <= F.lit(now))
+        layout = Layout(f"{root}/{run.run_id}", state=store.path, targets=f"{root}/targets")
+        result = IngestRun(spark, ctx.feeds, ctx.spec_table, ctx.specs, ctx.delimiters, landed, ctx.archives, store,
+                           layout, run).execute()
+        (result.summary().select(F.lit(now.date()).alias("run_date"), "feed_id", "n_selected", "n_members_loaded",
+                                 "n_rows_written", "mark_ds", "mark_ts")
+         .write.mode("append").parquet(f"{root}/summaries"))
+    return spark.read.parquet(f"{root}/summaries")
+
+
 def commit_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     """The commits a run appends once all of its target writes succeeded."""
     return new_ingest_run(spark, base_dir).execute().committed.select(*COMMIT_COLUMNS)

@@ -79,15 +79,6 @@ def route_files(spark: SparkSession, base_dir: str) -> DataFrame:
         "archive_path", "entry_no", "feed_id", "member_name", "target_table", "business_date")
 
 
-def isolate_bad_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every member and archive of the active feeds, loadable or rejected with a reason."""
-    ctx = JobContext(spark, base_dir)
-    under = arc.spread(routing.with_active_feed(ctx.archives, ctx.feeds, "path").select("path", "content"))
-    expanded = arc.expand_with_health(under, with_content=False)
-    return routing.isolate_bad_files(expanded, ctx.spec_table).select(
-        "archive_path", "entry_no", "member_name", "reject_reason")
-
-
 def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each routed member read on its own: one row per data line with its fields by position."""
     rows = routed_rows(JobContext(spark, base_dir))

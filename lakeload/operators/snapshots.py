@@ -48,7 +48,8 @@ def _by_target(specs: Sequence[TableSpec], value) -> Column:
     return expr
 
 
-def _partition_text(spec: TableSpec, typed: bool) -> Column:
+def partition_text(spec: TableSpec, typed: bool = True) -> Column:
+    """'col=value' per partition column, joined by '/'."""
     parts = []
     for c in spec.partition_cols:
         if c in AUDIT_COLUMNS:
@@ -77,7 +78,7 @@ def member_rows(routed: DataFrame, specs: Sequence[TableSpec], delimiters: Seque
     rows = parse_fields(lines, delimiters or [","], max_cols, n_cols).drop("line")
     audit = audit_values(F.col("member_name"), F.col("source_system"), run)
     rows = rows.withColumns(audit)
-    return rows.withColumn("partition_value", _by_target(specs, lambda s: _partition_text(s, typed_partitions)))
+    return rows.withColumn("partition_value", _by_target(specs, lambda s: partition_text(s, typed_partitions)))
 
 
 def member_partition_counts(rows: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ class Layout:
 
 @dataclass
 class IngestRun:
-    """A run over the given tables. ``redirected`` marks a trial run whose marks must not move."""
+    """A run over the given tables. ``redirected`` marks a trial run whose marks must not move; without
+    ``typed``, targets keep their source columns as the text that landed."""
 
     spark: SparkSession
     feeds: DataFrame
@@ -93,6 +94,7 @@ class IngestRun:
     redirected: bool = False
     excluded: DataFrame | None = None
     archive_root: str | None = None
+    typed: bool = True
     _schemas: dict = field(default_factory=dict)
     _idle: bool = False
 
@@ -232,7 +234,8 @@ class IngestRun:
                       .join(keys, ["partition_value", "archive_path", "entry_no"], "left_semi"))
             # Every surviving member has rows, so the target is never written empty.
             audited = chosen.withColumns(snap.audit_values(F.col("member_name"), F.col("source"), self.run))
-            write_partitioned(audited.select(*snap.typed_projection(spec)), self.layout.target(spec.target_table),
+            columns = snap.typed_projection(spec) if self.typed else [*snap.raw_projection(spec), *snap.AUDIT_COLUMNS]
+            write_partitioned(audited.select(*columns), self.layout.target(spec.target_table),
                               list(spec.partition_cols), "overwrite", spec.files_per_partition, skip_empty=False)
 
         # Targets are independent; their writes run as concurrent Spark jobs.

@@ -2,6 +2,7 @@
 
 import pytest
 
+from lakeload.jobs import ingest
 from lakeload.jobs import members as jm
 from tests.model import Model, real_date
 
@@ -35,7 +36,7 @@ def test_route_files(spark, tables_dir, model):
 
 def test_isolate_bad_files(spark, tables_dir, model):
     got = sorted((r.archive_path, r.entry_no, r.member_name, r.reject_reason)
-                 for r in jm.isolate_bad_files(spark, tables_dir).collect())
+                 for r in ingest.isolate_bad_files(spark, tables_dir).collect())
     want = []
     for path, _, status, entries in model.feed_archives:
         if status != "ok":
