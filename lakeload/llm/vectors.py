@@ -36,7 +36,7 @@ def _pivots(vectors: DataFrame) -> np.ndarray:
     rows = vectors.orderBy(F.xxhash64("id", F.lit(3)), "id").limit(PIVOTS).select("embedding").collect()
     sizes = [len(r["embedding"]) for r in rows]
     size = max(set(sizes), key=sizes.count, default=0)
-    return _unit(np.array([r["embedding"] for r in rows if len(r["embedding"]) == size]).reshape(-1, size))
+    return _unit(np.array([r["embedding"] for r in rows if len(r["embedding"]) == size]).reshape(sum(n == size for n in sizes), size))
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
