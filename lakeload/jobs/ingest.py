@@ -50,8 +50,9 @@ def load_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """The staged member files of a run: one row per staged path with its winning entry."""
     r = new_ingest_run(spark, base_dir)
-    r.execute()
-    return r.staged().select("staged_path", "feed_id", "archive_path", "entry_no", "member_size", "n_candidates")
+    r.discover()
+    r.expand()
+    return r.stage().select("staged_path", "feed_id", "archive_path", "entry_no", "member_size", "n_candidates")
 
 
 def isolate_bad_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,7 +119,9 @@ def commit_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
 def manifest_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """A run's discovery and expansion manifests, read back filtered to the run."""
     r = new_ingest_run(spark, base_dir)
-    r.execute()
+    r.discover()
+    r.expand()
+    r.stage()
     return manifest.read_manifest(spark, r.layout.manifests, r.run.run_id).select(
         "run_id", "stage", "feed_id", "entry_key")
 

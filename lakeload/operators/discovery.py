@@ -65,6 +65,15 @@ def day_window(feeds: DataFrame, marks: DataFrame, today: dt.date, clamp: bool =
                     (F.col("pos") + 1).alias("day_no")))
 
 
+def day_folders(feeds: DataFrame, marks: DataFrame, today: dt.date) -> list[str]:
+    """The landing folders the next run may look at, for listing only those.
+
+    One folder per active feed and day of its window, which the feeds' configuration bounds.
+    """
+    folder = F.concat_ws("/", "database", "table_prefix", F.concat(F.lit(DAY_FOLDER), "day_ds"))
+    return [r[0] for r in day_window(feeds, marks, today).join(feeds, "feed_id").select(folder).distinct().collect()]
+
+
 def listing_parts(listing: DataFrame) -> DataFrame:
     """The listing with the key segments discovery needs."""
     segs = segments("object_key")

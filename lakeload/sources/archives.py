@@ -298,23 +298,35 @@ def relative_path(spark, root: str, path: F.Column) -> F.Column:
     return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
 
 
-def read_landing_zone(spark, root: str, glob: str | None = None) -> DataFrame:
+def _existing(spark, root: str, folders: Sequence[str]) -> list[str]:
+    """The ``folders`` under ``root`` that exist, as full paths."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [full for f in folders if fs.exists(path(full := f"{root.rstrip('/')}/{f}"))]
+
+
+def read_landing_zone(spark, root: str, glob: str | None = None, folders: Sequence[str] | None = None) -> DataFrame:
     """A landing folder read as archives: ``path`` relative to ``root``, ``length``, ``content``.
 
     Uses Spark's ``binaryFile`` source, which reads bytes only when a plan keeps ``content``, so a
     listing that selects ``path`` and ``length`` never opens a file. The source skips zero-byte
-    files and names starting with '_' or '.'.
+    files and names starting with '_' or '.'. With ``folders`` (relative to ``root``), only those are
+    listed, so a run's listing does not grow with the landing zone's age.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(root)
+    found = [root] if folders is None else _existing(spark, root, folders)
+    if not found:
+        return spark.createDataFrame([], "path string, modification_time timestamp, length long, content binary")
+    df = reader.load(found)
     return df.select(relative_path(spark, root, F.col("path")).alias("path"),
                      F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
-def landing_listing(spark, root: str) -> DataFrame:
+def landing_listing(spark, root: str, folders: Sequence[str] | None = None) -> DataFrame:
     """The listing of a landing folder: ``object_key, size_bytes, last_modified``; no content read."""
-    return read_landing_zone(spark, root).select(F.col("path").alias("object_key"),
+    return read_landing_zone(spark, root, folders=folders).select(F.col("path").alias("object_key"),
                                                  F.col("length").alias("size_bytes"),
                                                  F.col("modification_time").alias("last_modified"))

@@ -5,23 +5,17 @@ value; a final empty line is not a row; a quoted field may hold the delimiter, a
 inside quotes is one quote; short rows are padded with NULL and extra values dropped; empty fields
 are NULL; all other text is kept unchanged.
 
-Two readers share these rules:
-
-* :func:`data_lines` + :func:`parse_fields` work on member bytes already in a DataFrame (straight
-  from an archive) and number the data lines, so every row keeps ``(archive, entry, row_no)``.
-  The split and the CSV parser (``from_csv``) run in the JVM.
-* :func:`read_delimited` reads staged files with Spark's splittable CSV source; it is the reader for
-  members that already sit in storage. Unlike the line rules above, Spark's source skips blank
-  lines.
+:func:`data_lines` and :func:`parse_fields` work on member bytes in a DataFrame and number the data
+lines, so every row keeps ``(archive, entry, row_no)``. The split and the CSV parser (``from_csv``)
+run in the JVM.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 BYTE_ORDER_MARK = "﻿"
 
@@ -89,43 +83,3 @@ def parse_fields(lines: DataFrame, delimiters: Sequence[str], max_cols: int, n_c
     # Short rows are padded with NULL to the widest spec, then every row is cut to its own.
     padded = F.concat(parsed, F.array_repeat(F.lit(None).cast("string"), width))
     return lines.withColumn("fields", F.slice(padded, 1, n_cols))
-
-
-def string_schema(columns: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-
-
-def read_delimited(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], delimiter: str = "|",
-                   header: bool = True, tolerant: bool = False, **options) -> DataFrame:
-    """Staged delimited files as one all-string table plus ``input_file_name`` (the base name).
-
-    ``options`` pass through to Spark's CSV reader. With ``tolerant``, paths that do not exist
-    are skipped and an empty frame with the declared schema is returned when none is left;
-    other errors still raise.
-    """
-    schema = string_schema(columns)
-    if tolerant:
-        paths = existing_paths(spark, paths)
-        if not paths:
-            return spark.createDataFrame([], schema.add("input_file_name", T.StringType()))
-    reader = (spark.read.schema(schema)
-              .option("sep", delimiter).option("header", str(header).lower())
-              .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE"))
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    df = reader.csv(list(paths))
-    return df.select(*columns, F.col("_metadata.file_name").alias("input_file_name"))
-
-
-def existing_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """The paths or globs that match at least one file or folder."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    kept = []
-    for p in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hpath.getFileSystem(conf)
-        matches = fs.globStatus(hpath)
-        if matches is not None and len(matches) > 0:
-            kept.append(p)
-    return kept

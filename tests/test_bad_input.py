@@ -12,6 +12,7 @@ from lakeload.plans.ingest import IngestRun, Layout
 from lakeload.session import new_run_folder
 from lakeload.sources import archives as arc
 from lakeload.specs import load_table_specs
+from lakeload.streaming.ingest_stream import StreamIngest
 from tests.zips import make_zip
 
 FEEDS = ("feed_id long, hwm_id string, database string, table_prefix string, pattern string, delimiter string, active boolean, "
@@ -99,3 +100,28 @@ def test_a_storage_error_is_not_a_corrupt_archive():
     with pytest.raises(arc.StorageError):
         arc._open(arc._SeekableFile(Broken()))
     assert arc._open(b"not a zip") == (None, [])
+
+
+def test_a_restarted_stream_takes_archives_that_landed_before_the_moved_mark(spark, tmp_path):
+    base = _run(spark, {_key("20240102"): b""})
+    landing = tmp_path / "landing"
+
+    def land(day: str) -> None:
+        path = landing / _key(day)
+        path.parent.mkdir(parents=True)
+        path.write_bytes(_member(day, b"1,a"))
+
+    def stream() -> StreamIngest:
+        ingest = StreamIngest(spark, str(landing), base.feeds, base.spec_table, base.specs, [","], base.store,
+                              str(tmp_path / "out"), base.run)
+        ingest.start(str(tmp_path / "checkpoint")).awaitTermination()
+        return ingest
+
+    land("20240109")
+    stream()
+    assert base.store.read().collect()[0]["datahub_ds"] == "20240109"
+    land("20240103")
+    again = stream()
+    assert {r["partition_value"][-10:] for r in again.positions().collect()} == {"2024-01-03", "2024-01-09"}
+    assert spark.read.parquet(again.target("items_hq")).count() == 2
+    assert base.store.read().count() == 1
