@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm import jaccard, language, mixing, pieces, templates
-from lakeload.llm.tables import stored
+from lakeload.llm.tables import keys, stored
 from lakeload.tables import read_table
 
 # A text is kept if at least this share of its words is in one language.
@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     unknown = (language.identify(docs)
                .where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SHARE))
                .select("doc_id").distinct())
-    return docs.join(stored(unknown, "unknown-language"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(keys(stored(unknown, "unknown-language")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_recurring_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

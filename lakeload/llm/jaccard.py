@@ -15,7 +15,8 @@ Two documents link when the Jaccard similarity of their sets of four-word shingl
    pairs that this leaves open are compared too.
 
 Defined results: a null or wordless text has an empty set, which links with nothing; a text of up to
-three words has its whole word sequence as its only shingle; repeated rows link.
+three words has its whole word sequence as its only shingle; repeated rows link. A row without a doc_id
+is in the group of an equal set, and else in none.
 """
 
 from __future__ import annotations
@@ -174,6 +175,8 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     Each ``b`` travels to its ``a``; a set with many partners is copied to several tasks.
     """
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+    texts = stored(texts.join(keys(ids), "doc_id", "left_semi"), "paired-texts")
     tasks = pairs.groupBy("a").agg(F.ceil(F.count("*") / PER_TASK).cast("int").alias("tasks"))
     members = (pairs.join(tasks, "a").withColumn("task", F.pmod(F.xxhash64("b"), "tasks").cast("int"))
                .join(texts.withColumnRenamed("doc_id", "b"), "b").select("a", "task", "b", "text"))
@@ -219,32 +222,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         _summaries, "doc_id long, n long, print_a long, print_b long, block int, counts binary"), "shingle-sets")
     sets = summaries.where("block is null").select("doc_id", "n", "print_a", "print_b")
     firsts = stored(sets.where("n > 0").groupBy("n", "print_a", "print_b").agg(F.min("doc_id").alias("first")), "distinct-sets")
-    same = stored(sets.where("n > 0").join(firsts, ["n", "print_a", "print_b"]).select("doc_id", "first"), "same-sets")
-    copies = same.where("doc_id <> first").select("doc_id")
+    sets = stored(sets.join(firsts, ["n", "print_a", "print_b"], "left").select("doc_id", "n", "first"), "same-sets")
+    copies = sets.where("doc_id <> first").select("doc_id")
     ranks = spark.sparkContext.broadcast(_ranks(summaries))
-    index = (texts.join(keys(copies), "doc_id", "left_anti")
+    index = (texts.where("doc_id is not null").join(keys(copies), "doc_id", "left_anti")
              .mapInArrow(_index_rows(ranks), "token long, n int, place int, doc long"))
     lists = stored(index.repartition("token").sortWithinPartitions("token", "place", "n", "doc").mapInArrow(
         _with_pivots, "token long, n int, place int, doc long, pivot long, pivot_n int, pivot_place int"), "index")
-    listed = lists.select(F.explode(F.array("doc", "pivot")).alias("doc_id")).distinct()
-    own = stored(texts.join(keys(stored(listed, "listed")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "listed-texts")
     pairs = (lists.where(_possible("n", "place", "pivot_n", "pivot_place")).where("doc <> pivot")
              .select(F.col("pivot").alias("a"), F.col("doc").alias("b")).distinct())
-    compared = _compared(stored(pairs, "pairs"), own)
+    compared = _compared(stored(pairs, "pairs"), texts)
     linked = F.expr(f"100 * shared >= {PERCENT} * either")
     links = compared.where(linked).select("a", "b")
     left = stored(_open_pairs(lists, compared, components(links)), "pairs")
-    links = links.union(_compared(left, own).where(linked).select("a", "b"))
+    links = links.union(_compared(left, texts).where(linked).select("a", "b"))
     groups = components(links)
-    return (sets.join(same, "doc_id", "left")
-            .join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
+    return (sets.join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id")))
 
 
 def first_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents without those that are near duplicates of one with a smaller doc_id in their group."""
     others = near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(keys(stored(others, "near-copies")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

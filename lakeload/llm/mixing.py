@@ -96,6 +96,6 @@ def mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, beside its source's size and target."""
     return (mix(read_table(spark, tables_dir, "documents"))
             .groupBy("doc_id")
-            .agg(F.first("size").alias("size"), F.first("source_size").alias("source_size"),
+            .agg(F.sum(F.when(F.col("copy") == 0, F.col("size")).otherwise(0)).alias("size"), F.first("source_size").alias("source_size"),
                  F.first("target").alias("target"),
                  F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).alias("taken")))

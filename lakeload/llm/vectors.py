@@ -157,6 +157,7 @@ def near_duplicates(vectors: DataFrame, likeness: float = LIKENESS) -> DataFrame
     """
     bad = F.exists("embedding", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     usable = F.coalesce(~bad & F.exists("embedding", lambda v: v != 0), F.lit(False))
+    usable &= F.col("vec_id").isNotNull()
     whole = stored(vectors.where(usable).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")), "vectors")
     distinct = stored(whole.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
     pivots = _pivots(distinct)
@@ -177,10 +178,8 @@ def near_duplicates(vectors: DataFrame, likeness: float = LIKENESS) -> DataFrame
           .join(links, "id", "left").join(groups, "id", "left")
           .select("vec_id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                   F.coalesce("component", "id").alias("component_id")))
-    return (vectors.select("vec_id").join(of, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+    alone = vectors.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return of.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
