@@ -10,14 +10,12 @@ Defined results: a null text has null ids and null decoded text; an empty text h
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeload.llm.chunks import ChunkEncoder, encoder, tokenizer_file
 from lakeload.tables import read_table
