@@ -13,8 +13,13 @@ one document repeats does not recur on that account; repeated rows with one doc_
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from lakeload.llm.tables import keys, stored
 from lakeload.tables import read_table
@@ -29,7 +34,11 @@ MIN_FIXED_SHARE = 0.6
 # Positions are looked at in blocks of words, which keeps the rows few where whole passages recur.
 BLOCK_WORDS = 4
 
+# Documents whose lines make an output batch.
+ROWS = 500
+
 _VARIABLE = "<*>"
+_DIGIT = re.compile(rb"[0-9]").search
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -41,34 +50,55 @@ def _general(word: Column) -> Column:
     return F.when(word.rlike("[0-9]"), _VARIABLE).otherwise(word)
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """doc_id, text, checksum and leaf of each document's distinct lines, and the document's family.
+def _signed(data: bytes) -> int:
+    """The checksum that Spark's ``xxhash64`` gives a text."""
+    value = xxh64_intdigest(data, 42)
+    return value - (1 << 64) if value >> 63 else value
+
+
+def _line_rows(with_text: bool):
+    """Rows of each document's distinct lines: checksum, leaf and the document's family."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(at, ROWS) for at in range(0, batch.num_rows, ROWS)):
+                out = []
+                for doc_id, text in zip(*(c.to_pylist() for c in part.columns)):
+                    lines = []
+                    for line in dict.fromkeys((text or b"").split(b"\n")):
+                        words = line.split()
+                        leading = [_VARIABLE.encode() if _DIGIT(w) else w for w in words[:LEADING_WORDS]]
+                        lines.append((line, len(words), _signed(b"%d " % len(words) + b" ".join(leading))))
+                    least = sorted({leaf for _, _, leaf in lines})[:3]
+                    for line, size, leaf in lines:
+                        if size >= MIN_FIXED:
+                            others = [x for x in least if x != leaf][:2]
+                            out.append((doc_id, _signed(line), leaf, hash(tuple(others)), line if with_text else None))
+                if out:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 4 + [pa.binary()])],
+                        ["doc_id", "line", "leaf", "family", "text"])
+    return run
+
+
+def _lines(docs: DataFrame, with_text: bool = False) -> DataFrame:
+    """doc_id, checksum, leaf, family and, if asked for, text of each document's distinct lines.
 
     The family is taken from the two other leaves of least hash. Copies of a document share it even
-    where some of their words differ.
+    where some of their words differ. Lines of few words have no row.
     """
-    def parts(line: Column) -> Column:
-        words = _words(line)
-        leading = F.transform(F.slice(words, 1, LEADING_WORDS), _general)
-        return F.struct(line.alias("text"), F.size(words).alias("size"), F.xxhash64(F.size(words), leading).alias("leaf"))
-
-    lines = docs.select("doc_id", F.transform(F.array_distinct(F.split("text", "\n")), parts).alias("lines"))
-    return (lines.withColumn("least", F.slice(F.array_sort(F.array_distinct(F.col("lines.leaf"))), 1, 3))
-            .select("doc_id", "least", F.explode("lines").alias("l"))
-            .where(F.col("l.size") >= MIN_FIXED)
-            .select("doc_id", "l.text", F.xxhash64("l.text").alias("line"), "l.leaf",
-                    F.xxhash64(F.slice(F.array_remove("least", F.col("l.leaf")), 1, 2)).alias("family")))
+    return (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+            .mapInArrow(_line_rows(with_text), "doc_id long, line long, leaf long, family long, text binary")
+            .withColumn("text", F.col("text").cast("string")))
 
 
-def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def recurring_lines(docs: DataFrame, lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Checksums of the lines whose template recurs in ``min_documents`` documents or more.
 
     Where one family has half of the documents or more, they are copies of each other rather than
     documents that share a line, and the line stays.
     """
-    lines = _lines(docs)
     leaves = stored(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf"), "leaves")
-    busy = stored(lines.join(keys(leaves), "leaf").groupBy("leaf", "line", "family")
+    busy = stored(_lines(docs, with_text=True).join(keys(leaves), "leaf").groupBy("leaf", "line", "family")
                   .agg(F.count("*").alias("documents"), F.first("text").alias("text")), "busy-lines")
     kinds = (busy.groupBy("leaf", "line").agg(F.sum("documents").alias("documents"), F.first("text").alias("text"))
              .withColumn("words", F.transform(_words(F.col("text")), _general)))
@@ -94,15 +124,21 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """row (the document as it was), text without its recurring lines, n_lines and n_dropped."""
-    found = stored(recurring_lines(docs, min_documents), "recurring-lines")
-    hits = (_lines(docs).select("doc_id", "line").join(keys(found), "line")
-            .groupBy("doc_id").agg(F.collect_set("line").alias("drop")))
-    lines = F.split("row.text", "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("drop", F.xxhash64(line)))
-    return (docs.select(F.struct("*").alias("row")).join(hits, F.col("row.doc_id") == hits["doc_id"], "left")
-            .withColumn("kept", F.when(F.col("drop").isNull(), lines).otherwise(kept))
-            .select("row", F.array_join("kept", "\n").alias("text"), F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-                    F.coalesce(F.size(lines) - F.size("kept"), F.lit(0)).alias("n_dropped")))
+    lines = stored(_lines(docs).drop("text"), "lines")
+    found = stored(recurring_lines(docs, lines, min_documents), "recurring-lines")
+    hits = stored(lines.join(keys(found), "line").groupBy("doc_id").agg(F.collect_set("line").alias("drop")), "line-hits")
+    ids = keys(hits.select("doc_id"))
+    cut = F.split("row.text", "\n")
+    kept = F.filter(cut, lambda line: ~F.array_contains("drop", F.xxhash64(line)))
+    # Only the documents that lose a line travel to the lines they lose.
+    changed = (docs.join(ids, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"))
+               .join(hits, F.col("row.doc_id") == hits["doc_id"])
+               .select("row", F.array_join(kept, "\n").alias("text"), F.size(cut).alias("n_lines"),
+                       (F.size(cut) - F.size(kept)).alias("n_dropped")))
+    same = (docs.join(ids, "doc_id", "left_anti").select(F.struct(*docs.columns).alias("row"))
+            .select("row", F.col("row.text").alias("text"), F.coalesce(F.size(cut), F.lit(0)).alias("n_lines"),
+                    F.lit(0).alias("n_dropped")))
+    return changed.unionByName(same)
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
