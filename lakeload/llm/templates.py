@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from lakeload.llm.tables import keys, stored
+from lakeload.llm.tables import BROADCAST_KEYS, keys, stored
 from lakeload.tables import read_table
 
 LEADING_WORDS = 3
@@ -126,19 +126,16 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     """row (the document as it was), text without its recurring lines, n_lines and n_dropped."""
     lines = stored(_lines(docs).drop("text"), "lines")
     found = stored(recurring_lines(docs, lines, min_documents), "recurring-lines")
-    hits = stored(lines.join(keys(found), "line").groupBy("doc_id").agg(F.collect_set("line").alias("drop")), "line-hits")
-    ids = keys(hits.select("doc_id"))
+    pairs = stored(lines.join(keys(found), "line").select("doc_id", "line"), "line-hits")
+    hits = pairs.groupBy("doc_id").agg(F.collect_set("line").alias("drop"))
+    if pairs.count() <= BROADCAST_KEYS:
+        hits = F.broadcast(hits)
     cut = F.split("row.text", "\n")
     kept = F.filter(cut, lambda line: ~F.array_contains("drop", F.xxhash64(line)))
-    # Only the documents that lose a line travel to the lines they lose.
-    changed = (docs.join(ids, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"))
-               .join(hits, F.col("row.doc_id") == hits["doc_id"])
-               .select("row", F.array_join(kept, "\n").alias("text"), F.size(cut).alias("n_lines"),
-                       (F.size(cut) - F.size(kept)).alias("n_dropped")))
-    same = (docs.join(ids, "doc_id", "left_anti").select(F.struct(*docs.columns).alias("row"))
-            .select("row", F.col("row.text").alias("text"), F.coalesce(F.size(cut), F.lit(0)).alias("n_lines"),
-                    F.lit(0).alias("n_dropped")))
-    return changed.unionByName(same)
+    return (docs.select(F.struct(*docs.columns).alias("row")).join(hits, F.col("row.doc_id") == hits["doc_id"], "left")
+            .withColumn("kept", F.when(F.col("drop").isNull(), cut).otherwise(kept))
+            .select("row", F.array_join("kept", "\n").alias("text"), F.coalesce(F.size(cut), F.lit(0)).alias("n_lines"),
+                    F.coalesce(F.size(cut) - F.size("kept"), F.lit(0)).alias("n_dropped")))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
