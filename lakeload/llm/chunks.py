@@ -12,7 +12,8 @@ from collections.abc import Callable
 
 import numpy as np
 
-# Once a worker remembers so many distinct chunks, about 200 MB, it starts afresh with the next texts.
+# Distinct chunks that a worker remembers, about 200 MB. The half that went unused the longest is
+# forgotten when they become more.
 REMEMBERED = 1_000_000
 # Chunks per call of the library, which bounds the encodings alive at once.
 CALL = 20_000
@@ -22,14 +23,21 @@ class ChunkEncoder:
     """Maps lists of chunks to uint32 ids, given a function that encodes distinct chunks."""
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], remembered: int = REMEMBERED):
-        self._encode, self._remembered, self._ids = encode, remembered, {}
+        self._encode, self._remembered = encode, remembered
+        self._ids: dict = {}
+        self._older: dict = {}
 
     def ids(self, texts: list[list]) -> list[np.ndarray]:
         """Ids of each text, given as its chunks."""
-        known = self._ids
-        if len(known) > self._remembered:
-            known.clear()
-        missing = list(set().union(*texts).difference(known))
+        if len(self._ids) > self._remembered // 2:
+            self._ids, self._older = {}, self._ids
+        known, older = self._ids, self._older
+        missing = []
+        for chunk in set().union(*texts).difference(known):
+            if chunk in older:
+                known[chunk] = older[chunk]
+            else:
+                missing.append(chunk)
         for at in range(0, len(missing), CALL):
             part = missing[at:at + CALL]
             for chunk, ids in zip(part, self._encode(part)):

@@ -27,23 +27,35 @@ from lakeload.tables import read_table
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SHARD_IDS = 2_000_000
+# Documents encoded at once.
+ROWS = 500
 
 SHARD_SCHEMA = ("task int, shard int, n_ids long, doc_ids array<long>, first_rule int, rules binary, "
                 "lengths binary, symbols binary, ends binary")
 _DOC_SCHEMA = "doc_id long, task int, shard int, ids_before long, n_tokens long, ids_crc32 long"
 
 
-def word_encoder(path: str) -> tuple[ChunkEncoder, int]:
-    """Encoder of white-space separated words, and the vocabulary size."""
-    from tokenizers import Tokenizer
+class WordEncoder:
+    """Encodes texts with a tokenizer whose tokens never cross white space."""
 
-    tokenizer = Tokenizer.from_file(path)
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
 
-    def encode(words: list[bytes]) -> list[list[int]]:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        tokenizer = Tokenizer.from_file(path)
+        upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        self.size = tokenizer.get_vocab_size()
+        self._lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str(upper) == upper.lower()
+        self._special = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        self._words = ChunkEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(
+            [w.decode("utf-8", "replace") for w in words], add_special_tokens=False)])
 
-    return ChunkEncoder(encode), tokenizer.get_vocab_size()
+    def ids(self, texts: list[bytes | None]) -> list[np.ndarray]:
+        return self._words.ids([self._split(text or b"") for text in texts])
+
+    def _split(self, text: bytes) -> list[bytes]:
+        """The words, without differences in case that the tokenizer ignores."""
+        low = text.lower()
+        return (low if self._lowers and not any(s in low for s in self._special) else text).split()
 
 
 def _shard_row(task: int, shard: int, doc_ids: list[int | None], ids: list[np.ndarray], first_rule: int) -> dict:
@@ -66,19 +78,20 @@ def _encode(path: str | None, end_id: int, shard_ids: int, schema: pa.Schema):
         from pyspark import TaskContext
 
         file = path or tokenizer_file(TOKENIZER)
-        words, first_rule = encoder(("words", file), lambda: word_encoder(file))
-        first_rule = max(first_rule, end_id + 1)
+        words = encoder(("words", file), lambda: WordEncoder(file))
+        first_rule = max(words.size, end_id + 1)
         task, shard, docs, held, n = TaskContext.get().partitionId(), 0, [], [], 0
         end = np.array([end_id], np.uint32)
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = words.ids([(text.as_py() or b"").split()])[0]
-                docs.append(doc_id)
-                held.append(np.append(ids, end))
-                n += len(held[-1])
-                if n >= shard_ids:
-                    yield pa.RecordBatch.from_pylist([_shard_row(task, shard, docs, held, first_rule)], schema)
-                    shard, docs, held, n = shard + 1, [], [], 0
+            for part in (batch.slice(at, ROWS) for at in range(0, batch.num_rows, ROWS)):
+                found = words.ids(part.column(1).to_pylist())
+                for doc_id, ids in zip(part.column(0).to_pylist(), found):
+                    docs.append(doc_id)
+                    held.append(np.append(ids, end))
+                    n += len(held[-1])
+                    if n >= shard_ids:
+                        yield pa.RecordBatch.from_pylist([_shard_row(task, shard, docs, held, first_rule)], schema)
+                        shard, docs, held, n = shard + 1, [], [], 0
         if docs:
             yield pa.RecordBatch.from_pylist([_shard_row(task, shard, docs, held, first_rule)], schema)
     return run
