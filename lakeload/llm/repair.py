@@ -33,8 +33,15 @@ class Grammar:
 
     def sequences(self) -> list[np.ndarray]:
         """The ids of every sequence."""
-        after = np.append(0, np.cumsum(self.size(self.symbols)))
-        return np.split(self.expand(self.symbols), after[self.ends[:-1]]) if len(self.ends) else []
+        # All rules written out once, after the plain ids; each symbol then copies its part.
+        rules = self.expand(np.arange(len(self.rules), dtype=np.uint32) + np.uint32(self.first_rule))
+        table = np.append(np.arange(self.first_rule, dtype=np.uint32), rules)
+        start = np.append(np.arange(self.first_rule), self.first_rule + np.cumsum(self.lengths) - self.lengths).astype(np.int32)
+        size = np.append(np.ones(self.first_rule, np.int32), self.lengths.astype(np.int32))[self.symbols]
+        after = np.cumsum(size, dtype=np.int32)
+        place = np.repeat(start[self.symbols] - after + size, size)
+        place += np.arange(len(place), dtype=np.int32)
+        return np.split(table[place], np.append(0, after)[self.ends[:-1]]) if len(self.ends) else []
 
     def size(self, symbols: np.ndarray) -> np.ndarray:
         """How many ids each symbol stands for."""
