@@ -22,6 +22,9 @@ from lakeload.tables import read_table
 
 # A text is kept if at least this share of its words is in one language.
 MIN_LANGUAGE_SHARE = 0.3
+# Documents are near duplicates if they share this percentage of their sequences of so many words.
+DUPLICATE_WORDS = 5
+DUPLICATE_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,7 +44,7 @@ def cut_recurring_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without near duplicates of an earlier one."""
-    return jaccard.first_of_each_group(docs)
+    return jaccard.first_of_each_group(docs, DUPLICATE_WORDS, DUPLICATE_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

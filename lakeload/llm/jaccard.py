@@ -1,6 +1,7 @@
 """Exact Jaccard self-join of documents' word shingles, and the groups that its links form.
 
-Two documents link when the Jaccard similarity of their sets of four-word shingles is 0.85 or more.
+Two documents link when the Jaccard similarity of their sets of shingles reaches a percentage. The caller
+gives the percentage and the number of words in a shingle.
 
 1. Equal sets are one set from here on.
 2. All shingles get one order, rare ones first. Linked sets share a shingle near the start of that
@@ -14,9 +15,9 @@ Two documents link when the Jaccard similarity of their sets of four-word shingl
    comparison, and sets whose distances to it differ by more than a link allows cannot link. Only the
    pairs that this leaves open are compared too.
 
-Defined results: a null or wordless text has an empty set, which links with nothing; a text of up to
-three words has its whole word sequence as its only shingle; repeated rows link. A row without a doc_id
-is in the group of an equal set, and else in none.
+Defined results: a null or wordless text has an empty set, which links with nothing; a text of fewer
+words than a shingle has its whole word sequence as its only shingle; repeated rows link. A row without
+a doc_id is in the group of an equal set, and else in none.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from lakeload.llm.tables import keys, stored
 from lakeload.llm.words import word_hashes
 from lakeload.tables import read_table
 
+# Words a shingle and least percentage of the groups that ``shingle_groups`` gives.
 SHINGLE = 4
 PERCENT = 85
 COUNTER_BITS = 21
@@ -43,15 +45,15 @@ PER_TASK = 1000
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
-def shingles(text: bytes | None) -> np.ndarray:
-    """The sorted distinct hashes of a text's shingles, letters A-Z in lower case."""
+def shingles(text: bytes | None, shingle: int) -> np.ndarray:
+    """The sorted distinct hashes of a text's shingles of so many words, letters A-Z in lower case."""
     hashes = word_hashes(text.lower().split()) if text else np.empty(0, np.uint64)
     if not len(hashes):
         return hashes
-    width = min(SHINGLE, len(hashes))
+    width = min(shingle, len(hashes))
     mixed = np.full(len(hashes) - width + 1, width, np.uint64)
     for k in range(width):
-        mixed = (mixed ^ hashes[k:len(hashes) - width + 1 + k]) * _MIX[k]
+        mixed = (mixed ^ hashes[k:len(hashes) - width + 1 + k]) * _MIX[k % len(_MIX)]
         mixed ^= mixed >> np.uint64(29)
     return np.unique(mixed)
 
@@ -60,30 +62,27 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def needed(n, m):
-    """The least overlap with which sets of n and m elements link."""
-    return -((-PERCENT * (n + m)) // (100 + PERCENT))
-
-
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summaries(shingle: int):
     """Per document its set's size and fingerprint; then, once a task, its counters in blocks."""
-    names = ["doc_id", "n", "print_a", "print_b", "block", "counts"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-    counts = np.zeros(1 << COUNTER_BITS, np.uint32)
-    for batch in batches:
-        rows = []
-        for text in batch.column(1).to_pylist():
-            own = shingles(text)
-            np.add.at(counts, _counter(own), 1)
-            rows.append((len(own), int((own * _MIX[0]).sum().view(np.int64)) if len(own) else 0,
-                         int(((own ^ (own >> np.uint64(31))) * _MIX[1]).sum().view(np.int64)) if len(own) else 0))
-        n, a, b = zip(*rows) if rows else ((), (), ())
-        none = [None] * len(rows)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip((batch.column(0), n, a, b, none, none), types)], names)
-    blocks = [part.tobytes() for part in np.split(counts, _COUNTER_BLOCKS)]
-    none = [None] * _COUNTER_BLOCKS
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(c, t) for c, t in zip((none, none, none, none, range(_COUNTER_BLOCKS), blocks), types)], names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "n", "print_a", "print_b", "block", "counts"]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+        counts = np.zeros(1 << COUNTER_BITS, np.uint32)
+        for batch in batches:
+            rows = []
+            for text in batch.column(1).to_pylist():
+                own = shingles(text, shingle)
+                np.add.at(counts, _counter(own), 1)
+                rows.append((len(own), int((own * _MIX[0]).sum().view(np.int64)) if len(own) else 0,
+                             int(((own ^ (own >> np.uint64(31))) * _MIX[1]).sum().view(np.int64)) if len(own) else 0))
+            n, a, b = zip(*rows) if rows else ((), (), ())
+            none = [None] * len(rows)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip((batch.column(0), n, a, b, none, none), types)], names)
+        blocks = [part.tobytes() for part in np.split(counts, _COUNTER_BLOCKS)]
+        none = [None] * _COUNTER_BLOCKS
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip((none, none, none, none, range(_COUNTER_BLOCKS), blocks), types)], names)
+    return run
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,15 +104,15 @@ def _ranks(summaries: DataFrame) -> np.ndarray:
     return np.minimum(8 * np.log2(counts.astype(np.float64) + 1), 255).astype(np.uint8)
 
 
-def _index_rows(ranks):
+def _index_rows(ranks, shingle: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ranks.value
         for batch in batches:
             tokens, sizes, places, docs = [], [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own = shingles(text)
+                own = shingles(text, shingle)
                 n = len(own)
-                first = n - -(-PERCENT * n // 100) + 1
+                first = n - -(-percent * n // 100) + 1
                 if not n:
                     continue
                 # The hashes are sorted, so a stable sort by rank orders by rank and hash.
@@ -147,30 +146,32 @@ def _with_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["token", "n", "place", "doc", "pivot", "pivot_n", "pivot_place"])
 
 
-def _possible(n: str, place: str, other_n: str, other_place: str):
+def _possible(n: str, place: str, other_n: str, other_place: str, percent: int):
     """Whether two sets that share a shingle at these places can overlap enough to link."""
-    return F.expr(f"""100 * least({n}, {other_n}) >= {PERCENT} * greatest({n}, {other_n})
-        and {100 + PERCENT} * (1 + least({n} - {place} - 1, {other_n} - {other_place} - 1))
-            >= {PERCENT} * ({n} + {other_n})""")
+    return F.expr(f"""100 * least({n}, {other_n}) >= {percent} * greatest({n}, {other_n})
+        and {100 + percent} * (1 + least({n} - {place} - 1, {other_n} - {other_place} - 1))
+            >= {percent} * ({n} + {other_n})""")
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(shingle: int):
     """Overlaps of each set with the one before it that has no ``b``."""
-    centre = None
-    for batch in batches:
-        out = []
-        for a, b, text in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "text"))):
-            if b is None:
-                centre = shingles(text)
-                continue
-            own = shingles(text)
-            shared = int(np.isin(own, centre, assume_unique=True).sum())
-            out.append((a, b, shared, len(own) + len(centre) - shared))
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["a", "b", "shared", "either"])
-
-
-def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centre = None
+        for batch in batches:
+            out = []
+            for a, b, text in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "text"))):
+                if b is None:
+                    centre = shingles(text, shingle)
+                    continue
+                own = shingles(text, shingle)
+                shared = int(np.isin(own, centre, assume_unique=True).sum())
+                out.append((a, b, shared, len(own) + len(centre) - shared))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["a", "b", "shared", "either"])
+    return run
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
     """a, b, shared and either (sizes of intersection and union) of each pair of documents.
 
     Each ``b`` travels to its ``a``; a set with many partners is copied to several tasks.
@@ -185,10 +186,10 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                        F.lit(None).cast("long").alias("b"), "text"))
     return stored(members.unionByName(centres).repartition("a", "task")
                   .sortWithinPartitions("a", "task", F.col("b").asc_nulls_first())
-                  .mapInArrow(_compare, "a long, b long, shared long, either long"), "compared")
+                  .mapInArrow(_compare(shingle), "a long, b long, shared long, either long"), "compared")
 
 
-def _open_pairs(lists: DataFrame, compared: DataFrame, groups: DataFrame) -> DataFrame:
+def _open_pairs(lists: DataFrame, compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of a list that the comparisons with its first set leave open."""
     pivots = compared.select(F.explode(F.array(
         F.struct(F.col("b").alias("doc"), F.col("a").alias("pivot"), F.col("shared"), F.col("either")),
@@ -206,47 +207,50 @@ def _open_pairs(lists: DataFrame, compared: DataFrame, groups: DataFrame) -> Dat
             .where("kinds > 1").select("token", F.col("main.component").alias("main")))
     few = (rows.join(main, "token").where("component <> main")
            .select("token", "main", *[F.col(c).alias(f"x_{c}") for c in ("n", "place", "doc", "component", "pivot", "likeness")]))
-    slack = 1 - PERCENT / 100 + 1e-9
+    slack = 1 - percent / 100 + 1e-9
     return (few.join(rows, "token")
             .where("component <> x_component and (component = main or x_doc < doc)")
-            .where(_possible("n", "place", "x_n", "x_place"))
+            .where(_possible("n", "place", "x_n", "x_place", percent))
             .where(F.coalesce((F.col("pivot") != F.col("x_pivot")) | (F.abs(F.col("likeness") - F.col("x_likeness")) <= slack), F.lit(True)))
             .select(F.col("x_doc").alias("a"), F.col("doc").alias("b")).distinct())
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id (least doc_id reachable by links) of each document."""
+def near_duplicates(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """doc_id, n_shingles and component_id (least doc_id reachable by links) of each document.
+
+    Documents link from a similarity of ``percent`` of their sets of ``shingle``-word sequences.
+    """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     summaries = stored(texts.mapInArrow(
-        _summaries, "doc_id long, n long, print_a long, print_b long, block int, counts binary"), "shingle-sets")
+        _summaries(shingle), "doc_id long, n long, print_a long, print_b long, block int, counts binary"), "shingle-sets")
     sets = summaries.where("block is null").select("doc_id", "n", "print_a", "print_b")
     firsts = stored(sets.where("n > 0").groupBy("n", "print_a", "print_b").agg(F.min("doc_id").alias("first")), "distinct-sets")
     sets = stored(sets.join(firsts, ["n", "print_a", "print_b"], "left").select("doc_id", "n", "first"), "same-sets")
     copies = sets.where("doc_id <> first").select("doc_id")
     ranks = spark.sparkContext.broadcast(_ranks(summaries))
     index = (texts.where("doc_id is not null").join(keys(copies), "doc_id", "left_anti")
-             .mapInArrow(_index_rows(ranks), "token long, n int, place int, doc long"))
+             .mapInArrow(_index_rows(ranks, shingle, percent), "token long, n int, place int, doc long"))
     lists = stored(index.repartition("token").sortWithinPartitions("token", "place", "n", "doc").mapInArrow(
         _with_pivots, "token long, n int, place int, doc long, pivot long, pivot_n int, pivot_place int"), "index")
-    pairs = (lists.where(_possible("n", "place", "pivot_n", "pivot_place")).where("doc <> pivot")
+    pairs = (lists.where(_possible("n", "place", "pivot_n", "pivot_place", percent)).where("doc <> pivot")
              .select(F.col("pivot").alias("a"), F.col("doc").alias("b")).distinct())
-    compared = _compared(stored(pairs, "pairs"), texts)
-    linked = F.expr(f"100 * shared >= {PERCENT} * either")
+    compared = _compared(stored(pairs, "pairs"), texts, shingle)
+    linked = F.expr(f"100 * shared >= {percent} * either")
     links = compared.where(linked).select("a", "b")
-    left = stored(_open_pairs(lists, compared, components(links)), "pairs")
-    links = links.union(_compared(left, texts).where(linked).select("a", "b"))
+    left = stored(_open_pairs(lists, compared, components(links), percent), "pairs")
+    links = links.union(_compared(left, texts, shingle).where(linked).select("a", "b"))
     groups = components(links)
     return (sets.join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id")))
 
 
-def first_of_each_group(docs: DataFrame) -> DataFrame:
+def first_of_each_group(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The documents without those that are near duplicates of one with a smaller doc_id in their group."""
-    others = near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    others = near_duplicates(docs, shingle, percent).where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(keys(stored(others, "near-copies")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
-    return near_duplicates(read_table(spark, tables_dir, "documents"))
+    return near_duplicates(read_table(spark, tables_dir, "documents"), SHINGLE, PERCENT)

@@ -43,12 +43,12 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     passage = " ".join(random.choices(words, k=40))
     rows += [(len(rows) + k, passage + " " + " ".join(random.choices(words, k=60))) for k in range(15)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n", F.lit("clashes")).repartition(5)
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard.near_duplicates(docs).collect()}
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard.near_duplicates(docs, 4, 85).collect()}
     assert found == _groups(rows)
-    kept = jaccard.first_of_each_group(docs)
+    kept = jaccard.first_of_each_group(docs, 4, 85)
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {d for d, (_, group) in found.items() if d == group}
 
 
 def test_an_empty_table_has_no_groups(spark):
-    assert jaccard.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    assert jaccard.near_duplicates(spark.createDataFrame([], "doc_id long, text string"), 4, 85).count() == 0

@@ -65,6 +65,14 @@ def test_stages_keep_clean_documents_and_their_columns(spark):
     assert result.count() == docs.count() and result.where("not agrees or not round_trip").count() == 0
 
 
+def test_a_copy_with_a_longer_end_is_a_near_duplicate(spark):
+    r = random.Random(8)
+    text = _prose(r, 1000)
+    rows = [(1, text), (2, f"{text} {_prose(r, 220)}"), (3, f"{text} {_prose(r, 300)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {row["doc_id"] for row in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {1, 3}
+
+
 def test_stages_take_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
