@@ -4,8 +4,9 @@ The tree has a fixed depth: a line goes to the leaf for its number of words and
 where words with digits count as variable. At a leaf, a position keeps its word if most of the leaf's
 lines have it there, and becomes a variable field otherwise. A line's template is its leaf and its
 fixed words, so a notice with another name, date or number in it has the same template. Templates
-found in several documents are dropped wherever they occur. Lines that recur because whole documents
-are copies of each other stay: dropping them would empty all copies.
+found in several documents are dropped wherever they occur. Near copies of a document count as one
+document, however many there are: lines that recur only because whole documents are copies of each
+other stay, as dropping them would empty all copies.
 
 Defined results: a null text stays null; an empty text and empty lines stay as they are; a line that
 one document repeats does not recur on that account; repeated rows with one doc_id are one document.
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from lakeload.llm import jaccard
 from lakeload.llm.tables import BROADCAST_KEYS, keys, stored
 from lakeload.tables import read_table
 
@@ -33,6 +35,9 @@ MIN_FIXED = 4
 MIN_FIXED_SHARE = 0.6
 # Positions are looked at in blocks of words, which keeps the rows few where whole passages recur.
 BLOCK_WORDS = 4
+# Documents are copies if they share this percentage of their sequences of so many words.
+COPY_WORDS = 5
+COPY_PERCENT = 80
 
 # Documents whose lines make an output batch.
 ROWS = 500
@@ -57,51 +62,57 @@ def _signed(data: bytes) -> int:
 
 
 def _line_rows(with_text: bool):
-    """Rows of each document's distinct lines: checksum, leaf and the document's family."""
+    """Rows of each document's distinct lines: checksum and leaf."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(at, ROWS) for at in range(0, batch.num_rows, ROWS)):
                 out = []
                 for doc_id, text in zip(*(c.to_pylist() for c in part.columns)):
-                    lines = []
                     for line in dict.fromkeys((text or b"").split(b"\n")):
                         words = line.split()
                         leading = [_VARIABLE.encode() if _DIGIT(w) else w for w in words[:LEADING_WORDS]]
-                        lines.append((line, len(words), _signed(b"%d " % len(words) + b" ".join(leading))))
-                    least = sorted({leaf for _, _, leaf in lines})[:3]
-                    for line, size, leaf in lines:
-                        if size >= MIN_FIXED:
-                            others = [x for x in least if x != leaf][:2]
-                            out.append((doc_id, _signed(line), leaf, hash(tuple(others)), line if with_text else None))
+                        if len(words) >= MIN_FIXED:
+                            leaf = _signed(b"%d " % len(words) + b" ".join(leading))
+                            out.append((doc_id, _signed(line), leaf, line if with_text else None))
                 if out:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 4 + [pa.binary()])],
-                        ["doc_id", "line", "leaf", "family", "text"])
+                        [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 3 + [pa.binary()])],
+                        ["doc_id", "line", "leaf", "text"])
     return run
 
 
 def _lines(docs: DataFrame, with_text: bool = False) -> DataFrame:
-    """doc_id, checksum, leaf, family and, if asked for, text of each document's distinct lines.
+    """doc_id, checksum, leaf and, if asked for, text of each document's distinct lines.
 
-    The family is taken from the two other leaves of least hash. Copies of a document share it even
-    where some of their words differ. Lines of few words have no row.
+    Lines of few words have no row.
     """
-    return (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-            .mapInArrow(_line_rows(with_text), "doc_id long, line long, leaf long, family long, text binary")
+    return (docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
+            .mapInArrow(_line_rows(with_text), "doc_id long, line long, leaf long, text binary")
             .withColumn("text", F.col("text").cast("string")))
 
 
-def recurring_lines(docs: DataFrame, lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Checksums of the lines whose template recurs in ``min_documents`` documents or more.
+def _recurring(docs: DataFrame, lines: DataFrame, named: DataFrame, min_documents: int) -> DataFrame:
+    """The templates in ``named`` (line, template) that ``min_documents`` documents have, copies counted once.
 
-    Where one family has half of the documents or more, they are copies of each other rather than
-    documents that share a line, and the line stays.
+    Only documents with a template that recurs at all are compared with each other.
     """
+    having = stored(lines.join(keys(named), "line").select("template", "doc_id").distinct(), "template-documents")
+    often = stored(having.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+                   .select("template"), "frequent-templates")
+    having = stored(having.join(keys(often), "template"), "template-documents")
+    holders = stored(having.select("doc_id").distinct(), "template-holders")
+    copies = (jaccard.near_duplicates(docs.join(keys(holders), "doc_id", "left_semi"), COPY_WORDS, COPY_PERCENT)
+              .groupBy("doc_id").agg(F.min("component_id").alias("original")))
+    return (having.join(copies, "doc_id").select("template", "original").distinct()
+            .groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("template"))
+
+
+def recurring_lines(docs: DataFrame, lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """Checksums of the lines whose template recurs in ``min_documents`` documents or more."""
     leaves = stored(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf"), "leaves")
-    busy = stored(_lines(docs, with_text=True).join(keys(leaves), "leaf").groupBy("leaf", "line", "family")
-                  .agg(F.count("*").alias("documents"), F.first("text").alias("text")), "busy-lines")
-    kinds = (busy.groupBy("leaf", "line").agg(F.sum("documents").alias("documents"), F.first("text").alias("text"))
-             .withColumn("words", F.transform(_words(F.col("text")), _general)))
+    busy = (_lines(docs, with_text=True).join(keys(leaves), "leaf").groupBy("leaf", "line")
+            .agg(F.count("*").alias("documents"), F.first("text").alias("text")))
+    kinds = stored(busy.withColumn("words", F.transform(_words(F.col("text")), _general)), "busy-lines")
     kinds = kinds.join(kinds.groupBy("leaf").agg(F.sum("documents").alias("all")), "leaf")
     starts = F.sequence(F.lit(0), F.floor((F.size("words") - 1) / BLOCK_WORDS).cast("int"))
     blocks = kinds.select("leaf", "line", "documents", "all", F.size("words").alias("size"), F.posexplode(F.transform(
@@ -116,10 +127,7 @@ def recurring_lines(docs: DataFrame, lines: DataFrame, min_documents: int = MIN_
     template = F.when((F.col("n_fixed") >= MIN_FIXED) & (F.col("n_fixed") >= MIN_FIXED_SHARE * F.col("size")),
                       F.xxhash64("leaf", "template")).otherwise(F.col("line"))
     named = stored(fixed.select("line", template.alias("template")), "line-templates")
-    families = busy.join(named, "line").groupBy("template", "family").agg(F.sum("documents").alias("n"))
-    often = (families.groupBy("template").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
-             .where((F.col("n") - F.col("most") + 1 >= min_documents) & (2 * F.col("most") < F.col("n"))))
-    return named.join(often, "template").select("line").distinct()
+    return named.join(_recurring(docs, lines, named, min_documents), "template").select("line").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:

@@ -41,6 +41,19 @@ def test_recurring_templates_go_and_other_lines_stay(spark):
     assert templates.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_a_large_group_of_copies_counts_as_one_document(spark):
+    r = random.Random(3)
+    notice = _prose(r, 9)
+    licence = [_prose(r, 12) for _ in range(10)]
+    page = [_prose(r, 12) for _ in range(8)]
+    copied = [[notice, *page, f"{_prose(r, 3)} seen {k} times"] for k in range(30)]
+    others = [[notice, *licence, _prose(r, 90), _prose(r, 90)] for _ in range(12)]
+    docs = spark.createDataFrame([(k, "\n".join(t)) for k, t in enumerate(copied + others)], "doc_id long, text string")
+    found = {row["row"]["doc_id"]: row["text"].split("\n") for row in templates.drop_recurring_lines(docs).collect()}
+    assert all(found[k] == text[1:] for k, text in enumerate(copied))
+    assert all(found[30 + k] == text[-2:] for k, text in enumerate(others))
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (201, 200), (200, 201)]
     found = {r["id"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
