@@ -54,6 +54,16 @@ def test_a_large_group_of_copies_counts_as_one_document(spark):
     assert all(found[30 + k] == text[-2:] for k, text in enumerate(others))
 
 
+def test_notices_that_differ_in_a_name_go(spark):
+    r = random.Random(9)
+    names = ["Anna", "Bela", "Carl", "Dora", "Emil", "Fred"]
+    # The much-copied line has the same length and leading words as the notices.
+    copied = "Please contact our shop before noon on Sundays"
+    lines = [f"Please contact our office manager {name} for details" for name in names] + [copied] * 20
+    docs = spark.createDataFrame([(k, f"{line}\n{_prose(r, 30)}") for k, line in enumerate(lines)], "doc_id long, text string")
+    assert {row["n_dropped"] for row in templates.drop_recurring_lines(docs).collect()} == {1}
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (201, 200), (200, 201)]
     found = {r["id"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
