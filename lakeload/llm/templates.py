@@ -5,9 +5,11 @@ where words with digits count as variable. A leaf's lines are split into groups
 position keeps its word if the whole group has it there, and becomes a variable field otherwise. These
 fixed words are the group's template, so a notice with another name, date or number in it has the same
 template. A line has every template whose fixed words it has, and its own wording as another one.
-Templates found in several documents are dropped wherever they occur. Near copies of a document count as one
-document, however many there are: lines that recur only because whole documents are copies of each
-other stay, as dropping them would empty all copies.
+Templates found in several documents are dropped wherever they occur. Near copies of a document count
+as one document, however many there are: lines that recur only because whole documents are copies of
+each other stay, as dropping them would empty all copies.
+
+Lines too short for a template are dropped where they recur word for word.
 
 Defined results: a null text stays null; an empty text and empty lines stay as they are; a line that
 one document repeats does not recur on that account; repeated rows with one doc_id are one document.
@@ -65,7 +67,7 @@ def _line_rows(with_words: bool):
                 for doc_id, text in zip(*(c.to_pylist() for c in part.columns)):
                     for line in dict.fromkeys((text or b"").split(b"\n")):
                         words = line.split()
-                        if len(words) < MIN_FIXED:
+                        if not words:
                             continue
                         general = [_VARIABLE if _DIGIT(w) else w for w in words] if _DIGIT(line) else words
                         leaf = None
@@ -87,7 +89,8 @@ def _lines(docs: DataFrame, with_words: bool = False) -> DataFrame:
     """doc_id, checksum, wording, leaf and, if asked for, words of each document's distinct lines.
 
     The wording is a checksum of the words, without those that have digits. Where these are too many
-    for a template, it covers all words and the line has no leaf. Lines of few words have no row.
+    for a template, or the line is short, it covers all words and the line has no leaf. Lines without
+    words have no row.
     """
     return (docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
             .mapInArrow(_line_rows(with_words), "doc_id long, line long, wording long, leaf long, words binary"))

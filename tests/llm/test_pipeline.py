@@ -64,6 +64,14 @@ def test_notices_that_differ_in_a_name_go(spark):
     assert {row["n_dropped"] for row in templates.drop_recurring_lines(docs).collect()} == {1}
 
 
+def test_short_lines_go_where_they_recur_word_for_word(spark):
+    r = random.Random(12)
+    texts = [f"Read more\n{_prose(r, 30)}\n\nPage {k}\nShare" for k in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in templates.drop_recurring_lines(docs).collect():
+        assert row["text"].split("\n") == texts[row["row"]["doc_id"]].split("\n")[1:4]
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (201, 200), (200, 201)]
     found = {r["id"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
