@@ -6,8 +6,8 @@ with the next shorter one (Witten-Bell). A URL's score is the difference of the
 per character, and the threshold lies between the mean scores of accepted and rejected URLs, closer
 to the mean of the group that scatters less.
 
-The table of log-ratios is hashed into a fixed number of slots, so what each task needs has the
-same size for any number of URLs, and scoring moves no data.
+The table of log-ratios keeps every gram of the URLs. Scoring looks up each distinct gram once and
+sums the ratios of each URL.
 
 Defined results: a null URL, or one without ``://``, has an empty host and path, no rule and score 0;
 if rules accept or reject nothing, both models agree on everything and every other URL is allowed.
@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm.tables import stored
+from lakeload.llm.tables import keys, stored
 from lakeload.tables import read_table
 
 # Verdict and rule; a rule is a host suffix followed by a path prefix.
@@ -32,9 +32,7 @@ RULES = (
     ("block", "net/fr/"),
 )
 ORDER = 4
-SLOTS = 1 << 18
 ALPHABET = 256
-BLOCK = 1000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -58,10 +56,6 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
-def _slot(gram: Column) -> Column:
-    return F.pmod(F.xxhash64(gram), F.lit(SLOTS)).cast("int")
-
-
 def _gram(text: Column, end: Column, length: int) -> Column:
     return text.substr(end - (length - 1), F.lit(length))
 
@@ -80,7 +74,7 @@ def _gram_counts(urls: DataFrame) -> DataFrame:
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
-    """gram, seen and ratio: log of accepted over rejected probability of a gram's last character."""
+    """gram and ratio: log of accepted over rejected probability of a gram's last character."""
     kinds = ("accepted", "rejected")
     counts = counts.withColumn("context", F.expr("left(gram, length(gram) - 1)"))
     contexts = counts.groupBy("context").agg(
@@ -101,52 +95,28 @@ def log_ratios(counts: DataFrame) -> DataFrame:
                 (F.col(f"n_{k}") + F.col(f"kinds_{k}") * F.col(f"shorter_{k}"))
                 / (F.col(f"all_{k}") + F.col(f"kinds_{k}")))
             for k in kinds}
-        shorter = level.withColumns(blended).select("gram", "n_accepted", "n_rejected", *blended)
+        shorter = level.withColumns(blended).select("gram", *blended)
         levels.append(shorter)
     return reduce(DataFrame.union, levels).select(
-        "gram", (F.col("n_accepted") + F.col("n_rejected")).alias("seen"),
-        (F.log("p_accepted") - F.log("p_rejected")).alias("ratio"))
+        "gram", (F.log("p_accepted") - F.log("p_rejected")).alias("ratio"))
 
 
-def _model(ratios: DataFrame) -> DataFrame:
-    """The ratios as one row of two arrays of SLOTS entries.
+def scored(urls: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``urls`` (with a unique id and an address) with their mean log-ratio per character.
 
-    A slot keeps its most frequent gram, and a tag to tell it from others that fall into the slot.
+    Each character's ratio is that of the longest gram ending there that ``ratios`` has, or else 0.
     """
-    slots = (ratios.groupBy(_slot(F.col("gram")).alias("slot"))
-             .agg(F.max(F.struct("seen", F.hash("gram").alias("tag"), "ratio")).alias("top")))
-    dense = (ratios.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot"))
-             .join(slots, "slot", "left")
-             .select("slot", F.coalesce("top.tag", F.lit(0)).alias("tag"), F.col("top.ratio").cast("float").alias("ratio")))
-    row = dense.agg(F.array_sort(F.collect_list(F.struct("slot", "tag", "ratio"))).alias("all"))
-    return row.select(F.lit(0).alias("model"), F.col("all.tag").alias("tags"), F.col("all.ratio").alias("ratios"))
-
-
-def _score(address: Column) -> Column:
-    """Mean log-ratio per character, each taken from the longest gram that the model has."""
-    def at(end: Column) -> Column:
-        options = []
-        for length in range(ORDER, 0, -1):
-            gram = _gram(address, end, length)
-            known = (end >= length) & (F.get("tags", _slot(gram)) == F.hash(gram))
-            options.append(F.when(known, F.get("ratios", _slot(gram))))
-        return F.coalesce(*options, F.lit(0.0)).cast("double")
-
-    total = F.aggregate(F.sequence(F.lit(1), F.length(address)), F.lit(0.0), lambda acc, end: acc + at(end))
-    return F.when(F.length(address) > 0, total / F.length(address)).otherwise(0.0)
-
-
-def _scored(urls: DataFrame, model: DataFrame) -> DataFrame:
-    """``urls`` with their score. URLs meet the one model row in blocks, so it is copied once a block."""
-    blocks = urls.count() // BLOCK + 1
-    return (urls.groupBy(F.pmod(F.xxhash64("address"), F.lit(blocks)).alias("block"))
-            .agg(F.collect_list(F.struct("address", "accepted", "n")).alias("urls"))
-            .withColumn("model", F.lit(0))
-            .join(F.broadcast(model), "model")
-            .select(F.explode(F.transform("urls", lambda u: F.struct(
-                u["address"].alias("address"), u["accepted"].alias("accepted"), u["n"].alias("n"),
-                _score(u["address"]).alias("score")))).alias("url"))
-            .select("url.*"))
+    ends = F.sequence(F.lit(1), F.length("address"))
+    grams = urls.where(F.length("address") > 0).select("id", F.explode(F.transform(ends, lambda end: F.col("address").substr(
+        F.greatest(end - (ORDER - 1), F.lit(1)), F.least(end, F.lit(ORDER))))).alias("gram"))
+    known = stored(
+        grams.select("gram").distinct()
+        .select("gram", F.explode(F.expr("transform(sequence(1, length(gram)), k -> substring(gram, -k, k))")).alias("suffix"))
+        .join(ratios.withColumnRenamed("gram", "suffix"), "suffix")
+        .groupBy("gram").agg(F.max_by("ratio", F.length("suffix")).alias("ratio")), "known-grams")
+    sums = grams.join(keys(known), "gram").groupBy("id").agg(F.sum("ratio").alias("total"))
+    return (urls.join(sums, "id", "left")
+            .withColumn("score", F.coalesce(F.col("total") / F.length("address"), F.lit(0.0))).drop("id", "total"))
 
 
 def judge(pages: DataFrame, rules=RULES) -> DataFrame:
@@ -157,10 +127,9 @@ def judge(pages: DataFrame, rules=RULES) -> DataFrame:
              .withColumn("ruled", verdicts[F.col("rule")]))
     urls = stored(
         parts.groupBy(F.concat("host", "path").alias("address"), (F.col("ruled") == "allow").alias("accepted"))
-        .agg(F.count("*").alias("n")), "urls")
-    model = _model(stored(log_ratios(_gram_counts(urls)), "url-ratios"))
-    scored = stored(_scored(urls, model), "url-scores")
-    means = scored.where("accepted is not null").agg(*[
+        .agg(F.count("*").alias("n")).withColumn("id", F.monotonically_increasing_id()), "urls")
+    scores = stored(scored(urls, stored(log_ratios(_gram_counts(urls)), "url-ratios")), "url-scores")
+    means = scores.where("accepted is not null").agg(*[
         f.alias(f"{name}_{kind}") for kind, is_kind in (("a", F.col("accepted")), ("r", ~F.col("accepted")))
         for name, f in (
             ("n", F.sum(F.when(is_kind, F.col("n")))),
@@ -171,7 +140,7 @@ def judge(pages: DataFrame, rules=RULES) -> DataFrame:
     threshold = means.select(F.coalesce(
         (F.col("s_a") / F.col("n_a") * spread["r"] + F.col("s_r") / F.col("n_r") * spread["a"])
         / (spread["a"] + spread["r"]), F.lit(float("-inf")))).scalar()
-    judged = (scored.where("accepted is null")
+    judged = (scores.where("accepted is null")
               .select("address", "score", F.when(F.col("score") >= threshold, "allow").otherwise("block").alias("modelled")))
     ruled = parts.where("ruled is not null").select(
         "page_id", "host", "path", "rule", F.lit(None).cast("double").alias("score"), F.col("ruled").alias("verdict"))

@@ -94,3 +94,14 @@ def test_url_parts_rules_and_model(spark):
     assert {found[400 + k]["verdict"] for k in range(9)} == {"block"}
     assert urls.judge(pages.limit(0)).count() == 0
     assert {r["verdict"] for r in urls.judge(pages.where("page_id >= 300")).collect()} == {"allow"}
+
+
+def test_every_gram_of_the_model_counts(spark):
+    r = random.Random(7)
+    addresses = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz0123456789/-", k=40)) for _ in range(500)]
+    ratios = {a[max(0, k - 4):k]: r.uniform(-1, 1) for a in addresses for k in range(1, 41)}
+    table = spark.createDataFrame(list(ratios.items()), "gram string, ratio double")
+    found = urls.scored(spark.createDataFrame(list(enumerate([*addresses, ""])), "id long, address string"), table)
+    for row in found.collect():
+        a = row["address"]
+        assert np.isclose(row["score"], np.mean([ratios[a[max(0, k - 4):k]] for k in range(1, 41)]) if a else 0)
