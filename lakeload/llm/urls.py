@@ -9,7 +9,8 @@ to the mean of the group that scatters less.
 The table of log-ratios keeps every gram of the URLs. Scoring looks up each distinct gram once and
 sums the ratios of each URL.
 
-Defined results: a null URL, or one without ``://``, has an empty host and path, no rule and score 0;
+Defined results: a null URL, or one without ``://``, has an empty host and path and no rule; a null
+or empty URL has score 0;
 if rules accept or reject nothing, both models agree on everything and every other URL is allowed.
 """
 
@@ -39,9 +40,9 @@ _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
 def with_parts(pages: DataFrame) -> DataFrame:
-    """page_id with the URL's lower-case host and its path, both empty where there is no ``://``."""
+    """page_id, the whole URL as address, its lower-case host and its path; these are empty where there is no ``://``."""
     url = F.coalesce("url", F.lit(""))
-    return pages.select("page_id",
+    return pages.select("page_id", url.alias("address"),
                         F.translate(F.regexp_extract(url, _PARTS, 1), _UPPER, _LOWER).alias("host"),
                         F.regexp_extract(url, _PARTS, 2).alias("path"))
 
@@ -126,7 +127,7 @@ def judge(pages: DataFrame, rules=RULES) -> DataFrame:
              .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
              .withColumn("ruled", verdicts[F.col("rule")]))
     urls = stored(
-        parts.groupBy(F.concat("host", "path").alias("address"), (F.col("ruled") == "allow").alias("accepted"))
+        parts.groupBy("address", (F.col("ruled") == "allow").alias("accepted"))
         .agg(F.count("*").alias("n")).withColumn("id", F.monotonically_increasing_id()), "urls")
     scores = stored(scored(urls, stored(log_ratios(_gram_counts(urls)), "url-ratios")), "url-scores")
     means = scores.where("accepted is not null").agg(*[
@@ -144,8 +145,7 @@ def judge(pages: DataFrame, rules=RULES) -> DataFrame:
               .select("address", "score", F.when(F.col("score") >= threshold, "allow").otherwise("block").alias("modelled")))
     ruled = parts.where("ruled is not null").select(
         "page_id", "host", "path", "rule", F.lit(None).cast("double").alias("score"), F.col("ruled").alias("verdict"))
-    unruled = (parts.where("ruled is null").withColumn("address", F.concat("host", "path"))
-               .join(judged, "address")
+    unruled = (parts.where("ruled is null").join(judged, "address")
                .select("page_id", "host", "path", "rule", "score", F.col("modelled").alias("verdict")))
     return ruled.unionByName(unruled)
 

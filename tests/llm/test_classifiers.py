@@ -105,3 +105,10 @@ def test_every_gram_of_the_model_counts(spark):
     for row in found.collect():
         a = row["address"]
         assert np.isclose(row["score"], np.mean([ratios[a[max(0, k - 4):k]] for k in range(1, 41)]) if a else 0)
+
+
+def test_the_whole_url_is_scored(spark):
+    texts = [f"http://a{k}.com/?item={k}" for k in range(40)] + [f"http://a{k}.net/es/?casino={k}" for k in range(40)]
+    texts += ["http://a.org/?item=5", "http://a.org/?casino=5", "?item=7", "?casino=7"]
+    found = {x["page_id"]: x["verdict"] for x in urls.judge(spark.createDataFrame(list(enumerate(texts)), "page_id long, url string")).collect()}
+    assert [found[k] for k in range(80, 84)] == ["allow", "block", "allow", "block"]
