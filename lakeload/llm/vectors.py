@@ -4,7 +4,7 @@ A vector is described by its nearest reference vectors (pivots), nearest first.
 the vectors that have a pair of pivots among their nearest, so vectors that meet in a list share at
 least two pivots. The exact cosine in double precision then decides.
 
-Pivots are a bounded sample of the vectors; every vector is indexed. Equal vectors are one vector in
+Pivots are vectors of a bounded sample that lie far apart, so a large group of near copies has few of them; every vector is indexed. Equal vectors are one vector in
 the index, and a list longer than a block is worked through in pairs of blocks, so no task holds more
 than two. Defined results: a vector that is null or zero, or has a null or non-finite component,
 links with nothing; so do vectors of different length.
@@ -27,16 +27,24 @@ from lakeload.tables import read_table
 LIKENESS = 0.95
 PIVOTS = 128
 NEAREST = 7
+# Vectors from which pivots are chosen, and the cosine from which one is too close to a pivot to be another.
+SAMPLE = 2048
+CLOSE = 0.8
 # Vectors of a list that one task compares with each other or with another such block.
 BLOCK = 2048
 
 
 def _pivots(vectors: DataFrame) -> np.ndarray:
-    """Sampled directions of the most frequent vector length."""
-    rows = vectors.orderBy(F.xxhash64("id", F.lit(3)), "id").limit(PIVOTS).select("embedding").collect()
+    """Sampled directions of the most frequent vector length, without those close to an earlier one."""
+    rows = vectors.orderBy(F.xxhash64("id", F.lit(3)), "id").limit(SAMPLE).select("embedding").collect()
     sizes = [len(r["embedding"]) for r in rows]
     size = max(set(sizes), key=sizes.count, default=0)
-    return _unit(np.array([r["embedding"] for r in rows if len(r["embedding"]) == size]).reshape(sum(n == size for n in sizes), size))
+    x = _unit(np.array([r["embedding"] for r in rows if len(r["embedding"]) == size]).reshape(sizes.count(size), size))
+    chosen: list[int] = []
+    for k in range(len(x)):
+        if len(chosen) < PIVOTS and (x[chosen] @ x[k] < CLOSE).all():
+            chosen.append(k)
+    return x[chosen]
 
 
 def _unit(x: np.ndarray) -> np.ndarray:

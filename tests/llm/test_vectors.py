@@ -34,5 +34,16 @@ def test_links_and_groups_equal_brute_force(spark, monkeypatch):
         assert (found[k]["n_links"], found[k]["component_id"], found[k]["kept"]) == (0, k, True)
 
 
+def test_a_large_group_of_near_copies_keeps_its_links(spark):
+    random = np.random.default_rng(5)
+    x = random.normal(size=(1500, 64))
+    x[:500] = x[0] + 0.2 * random.normal(size=(500, 64))
+    x = np.float32(x).astype(float)
+    table = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(x)], SCHEMA)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    linked = (x @ x.T >= 0.95).sum() - len(x)
+    assert 0.9 * linked <= sum(r["n_links"] for r in vectors.near_duplicates(table).collect()) <= linked
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert vectors.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
