@@ -64,14 +64,25 @@ def isolate_bad_files(spark: SparkSession, base_dir: str) -> DataFrame:
     under = routing.with_active_feed(r.archives.select("path", "length"), r.feeds)
     manifest.write_manifest(under.select("feed_id", F.col("path").alias("entry_key"), F.col("length").alias("size_bytes")),
                             r.layout.manifests, r.run.run_id, DISCOVERED)
-    r.expand()
+    r.expand(staging=False)
     r.isolate()
     r.parse()
     r.load()
-    return routing.isolate_bad_files(r.expanded().drop("content"), r.spec_table).select(
+    return routing.isolate_bad_files(r.listed(), r.spec_table).select(
         "archive_path", "entry_no", "member_name", "reject_reason")
 
 
+def load_staged_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The load as a job of its own, from the CSV files that an expansion job staged; per partition the file it holds."""
+    r = new_ingest_run(spark, base_dir, "staged-load")
+    r.discover()
+    r.expand()
+    r.stage()
+    files = r.staged().select("archive_path", "entry_no", "staged_path")
+    return (r.load_staged().join(files, ["archive_path", "entry_no"])
+            .select("target_table", "partition_value", "staged_path", "n_rows"))
+
+
 def load_untyped(spark: SparkSession, base_dir: str) -> DataFrame:
     """A run's snapshots loaded without schema enforcement, read back from all targets."""
     r = new_ingest_run(spark, base_dir, "untyped")

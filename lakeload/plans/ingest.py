@@ -11,14 +11,19 @@ be started again with the same parameters:
   surviving member, never two copies;
 * the commit appends one row per feed with new files.
 
-Plan notes: the selection carries its feed's attributes into the expansion, so no uncompressed bytes
-are joined. Member rows are parsed once and stored partitioned by target, so each target's write
+Plan notes: the members to stage are chosen from the archives' central directories, before any content
+is read. The task that decompresses a member also writes its staged file, so uncompressed bytes are never
+joined or shuffled. Member rows are parsed once and stored partitioned by target, so each target's write
 reads only its own partition, and the surviving-member choice reads only key columns.
+
+The load can also be a job of its own (:meth:`IngestRun.load_staged`) that reads the staged files instead
+of the archives.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -33,8 +38,9 @@ from lakeload.operators.watermarks import WatermarkStore, resolve_watermark
 from lakeload.params import RunParams
 from lakeload.sinks import catalog, manifest
 from lakeload.sinks.parquet import write_partitioned
-from lakeload.sinks.staging import stage_files
+from lakeload.sinks.staging import unstage_files
 from lakeload.sources import archives as arc
+from lakeload.sources import files
 from lakeload.specs import TableSpec
 
 log = logging.getLogger(__name__)
@@ -66,26 +72,43 @@ class Layout:
         return f"{self.target_root}/{table}"
 
     manifests = property(lambda self: f"{self.root}/manifests")
+    entries = property(lambda self: f"{self.root}/work/entries")
     expansion = property(lambda self: f"{self.root}/work/expansion")
+    damaged = property(lambda self: f"{self.root}/work/damaged")
     staging = property(lambda self: f"{self.root}/staging")
     stage_report = property(lambda self: f"{self.root}/work/staged")
+    staged_files = property(lambda self: f"{self.root}/work/staged-files")
     quarantine = property(lambda self: f"{self.root}/quarantine")
     rows = property(lambda self: f"{self.root}/work/rows")
     load_report = property(lambda self: f"{self.root}/reports/load")
     catalog_location = property(lambda self: f"{self.root}/catalog")
 
 
+def _staged_entries(members: DataFrame) -> DataFrame:
+    """The member staged at each path: that of the last archive, in it the last of that name."""
+    path = F.concat_ws("/", "database", "table_prefix",
+                       F.concat(F.lit("business_date="), F.substring(base_name(F.col("archive_path")), 1, 8)), "member_name")
+    last = F.max(F.struct("archive_path", "entry_no", "feed_id", "member_size"))
+    return (members.groupBy(path.alias("staged_path")).agg(last.alias("last"), F.count(F.lit(1)).cast("int").alias("n_candidates"))
+            .select("staged_path", "last.feed_id", "last.archive_path", "last.entry_no", "last.member_size", "n_candidates"))
+
+
 @dataclass
 class IngestRun:
-    """A run over the given tables. ``redirected`` marks a trial run whose marks must not move; without
-    ``typed``, targets keep their source columns as the text that landed."""
+    """A run over the given tables.
+
+    ``listing`` holds the landed objects, or is a function that lists given day folders
+    (``<database>/<table>/datahub_ds=<day>``), so that a run's listing does not grow with the landing
+    zone's age. ``redirected`` marks a trial run whose marks must not move; without ``typed``, targets
+    keep their source columns as the text that landed.
+    """
 
     spark: SparkSession
     feeds: DataFrame
     spec_table: DataFrame
     specs: list[TableSpec]
     delimiters: list[str]
-    listing: DataFrame
+    listing: DataFrame | Callable[[list[str]], DataFrame]
     archives: DataFrame
     store: WatermarkStore
     layout: Layout
@@ -126,7 +149,10 @@ class IngestRun:
         committed = self.store.has_run(self.run.run_id)
         if committed or not manifest.manifest_exists(self.spark, self.layout.manifests, self.run.run_id, DISCOVERED):
             marks = resolve_watermark(self.feeds, self.store.read())
-            sel = disc.select_new_files(self.feeds, self.listing, marks, self.run.today, self.excluded)
+            listing = self.listing
+            if callable(listing):
+                listing = listing(disc.day_folders(self.feeds, marks, self.run.today))
+            sel = disc.select_new_files(self.feeds, listing, marks, self.run.today, self.excluded)
             self._idle = committed and sel.isEmpty()
             if not self._idle:
                 manifest.write_manifest(sel.withColumnRenamed("object_key", "entry_key"), self.layout.manifests,
@@ -139,60 +165,76 @@ class IngestRun:
                           "arrival_ts", "position")
         return chosen.where(F.lit(False)) if self._idle else chosen
 
-    def expand(self) -> DataFrame:
-        """Members and health of the selected archives, with their feed, persisted once.
+    def expand(self, staging: bool = True) -> DataFrame:
+        """Read the selected archives once: members are stored in chunks, and with ``staging`` also staged.
 
-        Members are stored as line-aligned chunks in small Parquet row groups, so the later
-        parse reads one large member with many tasks without a shuffle.
+        Chunks are stored in small Parquet row groups, so the later parse reads one large member with
+        many tasks without a shuffle.
         """
         feed = self.feeds.select("feed_id", "database", "table_prefix", "delimiter", "source_system")
         chosen = self.selection().select(F.col("object_key").alias("path"), "feed_id").join(feed, "feed_id")
-        if not self.archive_root:
-            chosen = self.archives.select("path", "content").join(chosen, "path")
-        self._written(arc.expand_with_health(arc.spread(chosen), chunk_bytes=arc.CHUNK_BYTES, root=self.archive_root,
-                                             carry=routing.FEED_ATTRS),
-                      self.layout.expansion, row_group_bytes=EXPANSION_ROW_GROUP_BYTES)
+        archives = chosen if self.archive_root else self.archives.select("path", "content").join(chosen, "path")
+        self._written(arc.list_entries(archives, self.archive_root, routing.FEED_ATTRS), self.layout.entries)
+        members = arc.member_list(self._read(self.layout.entries))
+        staged = F.lit(None).cast("string").alias("staged_path")
+        if staging:
+            members = members.join(_staged_entries(members).select("archive_path", "entry_no", "staged_path"),
+                                   ["archive_path", "entry_no"], "left")
+            staged = F.col("staged_path")
+        self._written(self._read_entries(members.withColumn("staged_path", staged)), self.layout.expansion,
+                      row_group_bytes=EXPANSION_ROW_GROUP_BYTES)
+        self._written(arc.damaged_archives(self._read(self.layout.expansion)), self.layout.damaged)
         return self.expanded()
 
+    def _read_entries(self, members: DataFrame, with_content: bool = True) -> DataFrame:
+        """The chunks of ``members``, each also written to its ``staged_path`` unless that is NULL."""
+        # Bytes held in a table stay together; archives in storage are opened by many tasks.
+        unit = ["unit"] if self.archive_root else []
+        wanted = (members.groupBy(F.col("archive_path").alias("path"), *unit, *routing.FEED_ATTRS)
+                  .agg(F.sort_array(F.collect_list(F.struct("entry_no", "staged_path"))).alias("entries")))
+        if not self.archive_root:
+            wanted = self.archives.select("path", "content").join(wanted, "path")
+        return arc.read_entries(arc.spread(wanted, *unit), root=self.archive_root, staging=self.layout.staging,
+                                carry=routing.FEED_ATTRS, with_content=with_content)
+
+    def listed(self) -> DataFrame:
+        """The archives' health (``entry_no`` 0) and members, without content."""
+        return arc.undamaged(self._read(self.layout.entries), self._read(self.layout.damaged))
+
     def expanded(self) -> DataFrame:
-        return self._read(self.layout.expansion)
+        """The members' chunks."""
+        return arc.undamaged(self._read(self.layout.expansion), self._read(self.layout.damaged)).drop("damaged")
 
     def stage(self) -> DataFrame:
-        """Write every winning member to ``<db>/<prefix>/business_date=<archive date>/<member>``.
+        """The staged files, one per ``<db>/<prefix>/business_date=<archive date>/<member>``, and their manifest.
 
-        Winners are chosen on member metadata; only their chunks are read and streamed to storage.
+        Expansion wrote them. Where an archive turned out to be damaged only then, the next member in line
+        takes its place.
         """
-        members = arc.member_list(self.expanded())
-        staged_path = F.concat_ws("/", "database", "table_prefix",
-                                  F.concat(F.lit("business_date="), F.substring(base_name(F.col("archive_path")), 1, 8)),
-                                  "member_name")
-        keyed = members.withColumn("staged_path", staged_path)
-        best = F.max_by(F.struct("archive_path", "entry_no"), F.struct("archive_path", "entry_no"))
-        winners = (keyed.groupBy("staged_path")
-                   .agg(best.alias("w"), F.count(F.lit(1)).cast("int").alias("n_candidates"))
-                   .select("staged_path", F.col("w.archive_path").alias("archive_path"),
-                           F.col("w.entry_no").alias("entry_no"), "n_candidates"))
-        chosen = keyed.join(winners, ["staged_path", "archive_path", "entry_no"]).select(
-            "staged_path", "feed_id", "archive_path", "entry_no", "member_size", "n_candidates")
-        chunks = arc.members_of(self.expanded()).select("archive_path", "entry_no", "chunk_no", "content")
-        self._written(stage_files(chosen.join(chunks, ["archive_path", "entry_no"]), self.layout.staging),
-                      self.layout.stage_report)
+        chosen = _staged_entries(arc.member_list(self.listed()))
+        if not self._read(self.layout.damaged).isEmpty():
+            first = _staged_entries(arc.member_list(self._read(self.layout.entries))).select("staged_path", "archive_path", "entry_no")
+            unstage_files(first.join(self._read(self.layout.damaged), "archive_path", "left_semi"), self.layout.staging)
+            late = chosen.join(first, first.columns, "left_anti").select("archive_path", "entry_no", "staged_path")
+            members = arc.member_list(self._read(self.layout.entries)).join(late, ["archive_path", "entry_no"])
+            self._read_entries(members, with_content=False).count()
+        self._written(chosen, self.layout.stage_report)
         report = self.staged()
         manifest.write_manifest(report.select("feed_id", F.col("staged_path").alias("entry_key")),
                                 self.layout.manifests, self.run.run_id, EXPANDED)
         return report
 
     def staged(self) -> DataFrame:
-        return self._read(self.layout.stage_report).drop("bytes_written")
+        return self._read(self.layout.stage_report)
 
     def isolate(self) -> DataFrame:
         """Rejected members and archives of the run, written to the quarantine table."""
-        expanded = self.expanded().drop("content")
-        found = expanded.where(F.col("entry_no") == 0).select(F.col("archive_path").alias("object_key"))
+        listed = self.listed()
+        found = listed.where(F.col("entry_no") == 0).select(F.col("archive_path").alias("object_key"))
         missing = self.selection().join(found, "object_key", "left_anti").select(
             "feed_id", F.col("object_key").alias("archive_path"), F.lit(0).alias("entry_no"),
             F.lit(None).cast("string").alias("member_name"), F.lit("missing_archive").alias("reject_reason"))
-        rejected = (routing.isolate_bad_files(expanded, self.spec_table)
+        rejected = (routing.isolate_bad_files(listed, self.spec_table)
                     .where(F.col("reject_reason").isNotNull()).unionByName(missing)
                     .withColumn("run_id", F.lit(self.run.run_id)))
         self._written(rejected, self.layout.quarantine, ["run_id"], dynamic=True)
@@ -207,7 +249,9 @@ class IngestRun:
         Audit columns are constant per member and follow from its name, its feed's source and
         the run parameters, so only ``source`` is stored and the others are derived at load.
         """
-        routed = routing.route_members(arc.members_of(self.expanded()), self.spec_table)
+        return self._parse(routing.route_members(self.expanded(), self.spec_table))
+
+    def _parse(self, routed: DataFrame) -> DataFrame:
         rows = snap.member_rows(routed, self.specs, self.delimiters, self.run)
         self._written(rows.select("feed_id", "target_table", "archive_path", "entry_no", "member_name", "row_no",
                                   "fields", "partition_value", "source"),
@@ -252,6 +296,25 @@ class IngestRun:
     def load_report(self) -> DataFrame:
         return self._read(self.layout.load_report).where(F.col("run_id") == self.run.run_id)
 
+    def load_staged(self) -> DataFrame:
+        """Load from the staged files that the run's expansion manifest lists; no archive is opened.
+
+        Only files that route to a target are read. Listed files that are missing are recorded
+        (:meth:`missing_files`) and the others load. Returns the load report.
+        """
+        listed = manifest.read_manifest(self.spark, self.layout.manifests, self.run.run_id, EXPANDED)
+        feed = self.feeds.select("feed_id", "database", "table_prefix", "delimiter", "source_system")
+        staged = (listed.select("feed_id", F.col("entry_key").alias("path")).join(feed, "feed_id")
+                  .join(self.staged().select(F.col("staged_path").alias("path"), "archive_path", "entry_no"), "path")
+                  .withColumn("member_name", base_name(F.col("path"))))
+        self._written(files.file_sizes(routing.route_members(staged, self.spec_table), self.layout.staging), self.layout.staged_files)
+        self._parse(files.read_lines(self._read(self.layout.staged_files), self.layout.staging))
+        return self.load()
+
+    def missing_files(self) -> DataFrame:
+        """Routable staged files that the manifest lists but storage no longer has."""
+        return self._read(self.layout.staged_files).where("file_bytes is null").select("feed_id", F.col("path").alias("staged_path"))
+
     def register(self) -> dict[str, list[str]]:
         """Register every target written so far, with its partitions."""
         if not self.database:
@@ -314,7 +377,7 @@ class IngestResult:
         marks = resolve_watermark(r.feeds, r.store.read()).select("feed_id", "mark_ds", "mark_ts")
         parts = [sel]
         if self.loaded:
-            ok = (r.expanded().where((F.col("entry_no") == 0) & (F.col("status") == "ok"))
+            ok = (r.listed().where((F.col("entry_no") == 0) & (F.col("status") == "ok"))
                   .groupBy("feed_id").agg(F.count(F.lit(1)).alias("n_archives_ok")))
             loaded = (r.rows().select("feed_id", "archive_path", "entry_no").distinct()
                       .groupBy("feed_id").agg(F.count(F.lit(1)).alias("n_members_loaded")))

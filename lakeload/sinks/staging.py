@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyarrow import fs as pafs
@@ -25,68 +26,66 @@ def _filesystem(root: str):
     return pafs.LocalFileSystem(), root
 
 
-def _writer(root: str, passthrough: list[str], chunked: bool):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _filesystem(root)
-        base = base.rstrip("/")
-        report: dict[str, list] = {c: [] for c in passthrough + ["bytes_written"]}
-        current: dict = {}
-        schema: list[pa.Schema] = []
-
-        def open_file(rel: str, values: dict) -> None:
-            final = f"{base}/{rel}"
-            folder = final.rsplit("/", 1)[0]
-            filesystem.create_dir(folder, recursive=True)
-            temp = f"{folder}/.{uuid.uuid4().hex}.tmp"
-            current.update(path=rel, final=final, temp=temp, out=filesystem.open_output_stream(temp),
-                           written=0, values=values)
-
-        def close_file() -> None:
-            if not current:
-                return
-            current["out"].close()
-            filesystem.move(current["temp"], current["final"])
-            for c in passthrough:
-                report[c].append(current["values"][c])
-            report["bytes_written"].append(current["written"])
-            current.clear()
+class StagedFiles:
+    """Files written under ``root``, each moved into place when it is complete."""
+
+    def __init__(self, root: str):
+        self._filesystem, base = _filesystem(root)
+        self._base = base.rstrip("/")
+
+    @contextmanager
+    def open(self, path: str) -> Iterator[pa.NativeFile]:
+        """A file to write; when an error ends the writing, no file is left."""
+        final = f"{self._base}/{path}"
+        folder = final.rsplit("/", 1)[0]
+        self._filesystem.create_dir(folder, recursive=True)
+        temporary = f"{folder}/.{uuid.uuid4().hex}.tmp"
+        try:
+            with self._filesystem.open_output_stream(temporary) as out:
+                yield out
+        except BaseException:
+            self._filesystem.delete_file(temporary)
+            raise
+        self._filesystem.move(temporary, final)
 
+    def remove(self, path: str) -> None:
+        """Take back a file written earlier in the run; one that was never written is no error."""
+        with suppress(FileNotFoundError):
+            self._filesystem.delete_file(f"{self._base}/{path}")
+
+
+def _writer(root: str, passthrough: list[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        staged = StagedFiles(root)
         for batch in batches:
-            if not schema:
-                schema.append(pa.schema([batch.schema.field(c) for c in passthrough]
-                                        + [pa.field("bytes_written", pa.int64())]))
-            rows = batch.select(passthrough).to_pylist()
-            contents = batch.column("content")
-            for i, values in enumerate(rows):
-                rel = values["staged_path"]
-                if not chunked or current.get("path") != rel:
-                    close_file()
-                    open_file(rel, values)
-                data = contents[i].as_py() or b""
-                current["out"].write(data)
-                current["written"] += len(data)
-            if not chunked:
-                close_file()
-            if report["bytes_written"]:
-                yield pa.RecordBatch.from_pydict(report, schema=schema[0])
-                report = {c: [] for c in report}
-        close_file()
-        if report["bytes_written"]:
-            yield pa.RecordBatch.from_pydict(report, schema=schema[0])
+            sizes = []
+            for path, content in zip(batch.column("staged_path").to_pylist(), batch.column("content")):
+                data = content.as_py() or b""
+                with staged.open(path) as out:
+                    out.write(data)
+                sizes.append(len(data))
+            kept = batch.select(passthrough)
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(sizes, pa.int64())], [*passthrough, "bytes_written"])
     return run
 
 
 def stage_files(members: DataFrame, root: str) -> DataFrame:
-    """Write ``content`` to ``<root>/<staged_path>``; returns one row per file written, with the
-    other columns (of its first row) plus ``bytes_written``. Lazy: files are written when the
-    result is computed.
+    """Write ``content`` to ``<root>/<staged_path>``; returns the other columns plus ``bytes_written``.
 
-    Rows are whole files, or with a ``chunk_no`` column, consecutive pieces of one file: rows of a
-    path are brought to one task and appended in ``chunk_no`` order, so no task holds a whole file.
+    Lazy: files are written when the result is computed.
     """
-    chunked = "chunk_no" in members.columns
-    passthrough = [c for c in members.columns if c not in ("content", "chunk_no")]
-    if chunked:
-        members = members.repartition("staged_path").sortWithinPartitions("staged_path", "chunk_no")
+    passthrough = [c for c in members.columns if c != "content"]
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in members.select(*passthrough).schema)
-    return members.mapInArrow(_writer(root, passthrough, chunked), ddl + ", bytes_written bigint")
+    return members.mapInArrow(_writer(root, passthrough), ddl + ", bytes_written bigint")
+
+
+def unstage_files(paths: DataFrame, root: str) -> int:
+    """Take back the staged files ``staged_path`` that this run wrote; returns how many were named."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        staged = StagedFiles(root)
+        for batch in batches:
+            for path in batch.column("staged_path").to_pylist():
+                staged.remove(path)
+            yield batch.select(["staged_path"])
+
+    return paths.select("staged_path").mapInArrow(run, "staged_path string").count()

@@ -1,11 +1,15 @@
 """ZIP archives expanded on executors.
 
 Spark has no ZIP codec, so archives are opened with the standard ``zipfile`` module inside
-``mapInArrow``: each task receives Arrow batches of archive rows (bounded by
-``spark.sql.execution.arrow.maxBytesPerBatch``) and yields member rows, flushing output batches by
-size. An archive counts as readable only when its central directory parses and every file entry
-decompresses with a correct CRC; the check streams entries in chunks before any member is
-emitted, so a bad archive yields nothing and never stops the task.
+``mapInArrow``. There are two ways to read them:
+
+* :func:`zip_expand` and :func:`expand_with_health` read whole archives, one task each. An archive
+  counts as readable only when its central directory parses and every file entry decompresses with a
+  correct CRC. Its rows are held back until then, so a bad archive yields nothing; rows beyond the size
+  of an output batch are let go once the rest of the archive has been checked.
+* :func:`list_entries` reads central directories alone. :func:`read_entries` then reads chosen entries,
+  each once, so one large archive occupies many tasks. A damaged entry shows only while it is read:
+  it gives a row that says so, and readers leave out the archive (:func:`undamaged`).
 
 Archive bytes come either from a ``content`` column (Spark's ``binaryFile`` source, limited to
 2 GB per file) or, with ``root``, are opened on the executor from storage by path through
@@ -27,12 +31,15 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 8 << 20
+# Uncompressed bytes of an archive that one task reads; a larger entry has a task of its own.
+UNIT_BYTES = 128 << 20
 
 _READ = 1 << 20
 _FLUSH_BYTES = 32 << 20
@@ -54,25 +61,26 @@ _BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, NotImp
 
 
 def _open(source) -> tuple[zipfile.ZipFile | None, list[zipfile.ZipInfo]]:
-    """The archive and its entries, or (None, []) when any file entry is unreadable.
+    """The archive and its entries, or (None, []) when its central directory is unreadable.
 
     ``source`` is the archive's bytes or a seekable binary file. Only what the ZIP format can get
     wrong counts as unreadable; a storage error passes, so that the task is tried again.
     """
     try:
         archive = zipfile.ZipFile(io.BytesIO(source) if isinstance(source, (bytes, bytearray)) else source)
-        infos = archive.infolist()
-        for info in infos:
-            if info.is_dir():
-                continue
-            with archive.open(info) as member:
-                while member.read(_READ):
-                    pass
-        return archive, infos
+        return archive, archive.infolist()
     except _BAD_ARCHIVE:
         return None, []
 
 
+def _check(archive: zipfile.ZipFile, infos: Sequence[zipfile.ZipInfo]) -> None:
+    """Decompress entries without keeping them; a damaged one raises."""
+    for info in infos:
+        with archive.open(info) as member:
+            while member.read(_READ):
+                pass
+
+
 def line_chunks(stream, chunk_bytes: int) -> Iterator[tuple[int, int, bytes]]:
     """``(chunk_no, first_line, data)`` of a binary stream cut after line feeds.
 
@@ -103,7 +111,7 @@ def _member_arrow(with_content: bool, with_health: bool, chunked: bool) -> pa.Sc
 
 
 def _ddl(schema: pa.Schema) -> str:
-    names = {pa.string(): "string", pa.int32(): "int", pa.int64(): "bigint", pa.binary(): "binary"}
+    names = {pa.string(): "string", pa.int32(): "int", pa.int64(): "bigint", pa.binary(): "binary", pa.bool_(): "boolean"}
     return ", ".join(f"{f.name} {names[f.type]}" for f in schema)
 
 
@@ -142,6 +150,58 @@ def _storage(root: str):
     return filesystem, base.rstrip("/")
 
 
+class _Output:
+    """Rows collected into record batches of bounded size."""
+
+    def __init__(self, schema: pa.Schema):
+        self.schema, self.size = schema, 0
+        self._columns: dict[str, list] = {name: [] for name in schema.names}
+
+    def add(self, row: dict) -> None:
+        for name, column in self._columns.items():
+            column.append(row.get(name))
+        self.size += len(row.get("content") or b"") + 64
+
+    def take(self) -> pa.RecordBatch:
+        out = pa.RecordBatch.from_pydict(self._columns, schema=self.schema)
+        self.__init__(self.schema)
+        return out
+
+
+def _sources(batches: Iterator[pa.RecordBatch], root: str | None) -> Iterator[tuple[dict, object]]:
+    """Each archive row without its content, and its bytes or open file (None when it is missing)."""
+    storage = _storage(root) if root is not None else None
+    for batch in batches:
+        rows = batch.select([c for c in batch.schema.names if c != "content"]).to_pylist()
+        for i, row in enumerate(rows):
+            if storage is None:
+                yield row, batch.column("content")[i].as_py()
+                continue
+            try:
+                handle = _SeekableFile(storage[0].open_input_file(f"{storage[1]}/{row['path']}"))
+            except FileNotFoundError:
+                yield row, None
+                continue
+            yield row, handle
+            handle.close()
+
+
+def _files(path: str, infos: Sequence[zipfile.ZipInfo]) -> list[tuple[zipfile.ZipInfo, dict]]:
+    """The file entries of an archive, numbered from 1, with the columns that describe them."""
+    files = [info for info in infos if not info.is_dir()]
+    return [(info, dict(archive_path=path, entry_no=k, entry_name=info.filename,
+                        member_name=info.filename.rsplit("/", 1)[-1], member_size=info.file_size))
+            for k, info in enumerate(files, 1)]
+
+
+def _health(path: str, archive: zipfile.ZipFile | None, infos: Sequence[zipfile.ZipInfo]) -> dict:
+    if archive is None:
+        return dict(archive_path=path, entry_no=0, status="corrupt")
+    n_dirs = sum(1 for info in infos if info.is_dir())
+    return dict(archive_path=path, entry_no=0, status="ok" if len(infos) > n_dirs else "empty",
+                n_files=len(infos) - n_dirs, n_dirs=n_dirs)
+
+
 def _expand(schema: pa.Schema, with_content: bool, with_health: bool, chunk_bytes: int | None, root: str | None,
             carry: Sequence[str] = ()):
     """A ``mapInArrow`` function emitting member rows, and one health row per archive when asked.
@@ -149,85 +209,60 @@ def _expand(schema: pa.Schema, with_content: bool, with_health: bool, chunk_byte
     Each row repeats its archive's ``carry`` columns.
     """
 
+    def members(archive, files) -> Iterator[dict]:
+        for info, meta in files:
+            if not with_content and chunk_bytes is None:
+                _check(archive, [info])
+                yield meta
+            elif chunk_bytes is None:
+                yield meta | dict(content=archive.read(info))
+            else:
+                with archive.open(info) as member:
+                    for chunk_no, first_line, data in line_chunks(member, chunk_bytes):
+                        yield meta | dict(chunk_no=chunk_no, first_line=first_line, content=data if with_content else None)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage = _storage(root) if root is not None else None
-        cols: dict[str, list] = {name: [] for name in schema.names}
-        size = 0
-        carried: dict = {}
-
-        def add(**values):
-            nonlocal size
-            values |= carried
-            for name in schema.names:
-                cols[name].append(values.get(name))
-            data = values.get("content")
-            size += len(data) if data is not None else 64
-
-        def flush():
-            nonlocal cols, size
-            out = pa.RecordBatch.from_pydict(cols, schema=schema)
-            cols = {name: [] for name in schema.names}
-            size = 0
-            return out
-
-        for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content") if storage is None else None
-            attributes = batch.select(list(carry)).to_pylist() if carry else None
-            for i, path in enumerate(paths):
-                carried = attributes[i] if carry else {}
-                handle = None
-                if storage is None:
-                    source = contents[i].as_py()
-                else:
-                    try:
-                        handle = _SeekableFile(storage[0].open_input_file(f"{storage[1]}/{path}"))
-                    except FileNotFoundError:
-                        handle = None
-                    source = handle
-                archive, infos = _open(source) if source is not None else (None, [])
-                if with_health:
-                    if archive is None:
-                        add(archive_path=path, entry_no=0, status="corrupt")
-                    else:
-                        n_dirs = sum(1 for info in infos if info.is_dir())
-                        add(archive_path=path, entry_no=0, status="ok" if len(infos) > n_dirs else "empty",
-                            n_files=len(infos) - n_dirs, n_dirs=n_dirs)
-                if archive is not None:
-                    entry_no = 0
-                    for info in infos:
-                        if info.is_dir():
-                            continue
-                        entry_no += 1
-                        meta = dict(archive_path=path, entry_no=entry_no, entry_name=info.filename,
-                                    member_name=info.filename.rsplit("/", 1)[-1], member_size=info.file_size)
-                        if chunk_bytes is None:
-                            add(**meta, content=archive.read(info) if with_content else None)
-                        else:
-                            with archive.open(info) as member:
-                                for chunk_no, first_line, data in line_chunks(member, chunk_bytes):
-                                    add(**meta, chunk_no=chunk_no, first_line=first_line,
-                                        content=data if with_content else None)
-                                    if size >= _FLUSH_BYTES:
-                                        yield flush()
-                        if size >= _FLUSH_BYTES:
-                            yield flush()
-                if handle is not None:
-                    handle.close()
-        if cols["archive_path"]:
-            yield flush()
+        out = _Output(schema)
+        for row, source in _sources(batches, root):
+            carried = {c: row[c] for c in carry}
+            archive, infos = _open(source) if source is not None else (None, [])
+            files = _files(row["path"], infos)
+            held, size, checked = [], 0, False
+            try:
+                for member in members(archive, files):
+                    held.append(member | carried)
+                    size += len(member.get("content") or b"")
+                    if size >= _FLUSH_BYTES and not checked:
+                        _check(archive, [info for info, _ in files[member["entry_no"] - 1:]])
+                        checked = True
+                    if checked:
+                        for member in held:
+                            out.add(member)
+                        held = []
+                        if out.size >= _FLUSH_BYTES:
+                            yield out.take()
+            except _BAD_ARCHIVE:
+                archive, held = None, []
+            if with_health:
+                out.add(_health(row["path"], archive, infos) | carried)
+            for member in held:
+                out.add(member)
+            if out.size >= _FLUSH_BYTES:
+                yield out.take()
+        if out.size:
+            yield out.take()
 
     return run
 
 
-def spread(archives: DataFrame) -> DataFrame:
-    """Archives hashed by path over the session's shuffle partitions, to expand them in parallel.
+def spread(archives: DataFrame, *parts: str) -> DataFrame:
+    """Archives, or ``parts`` of them, hashed by path over the session's shuffle partitions, to expand them in parallel.
 
     Expansion is CPU work on few, large rows, and a small table of archive bytes may read as one
     or two partitions. The explicit number keeps adaptive execution from merging them back. Only
     compressed bytes, or only paths when archives are opened from storage, cross the shuffle.
     """
-    return archives.repartition(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
+    return archives.repartition(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path", *parts)
 
 
 def _archive_input(archives: DataFrame, root: str | None, carry: Sequence[str] = ()) -> DataFrame:
@@ -254,13 +289,117 @@ def expand_with_health(archives: DataFrame, with_content: bool = True, chunk_byt
     Every row repeats the archive's ``carry`` columns (text or bigint). Persist the result once per
     run; every later stage reads it instead of the archives."""
     schema = _member_arrow(with_content, True, chunk_bytes is not None)
-    kinds = dict(archives.dtypes)
-    for name in carry:
-        schema = schema.append(pa.field(name, pa.int64() if kinds[name] == "bigint" else pa.string()))
+    schema = pa.schema([*schema, *_carried(archives, carry)])
     return _archive_input(archives, root, carry).mapInArrow(
         _expand(schema, with_content, True, chunk_bytes, root, carry), _ddl(schema))
 
 
+def _carried(archives: DataFrame, carry: Sequence[str]) -> list[pa.Field]:
+    kinds = dict(archives.dtypes)
+    return [pa.field(c, pa.int64() if kinds[c] == "bigint" else pa.string()) for c in carry]
+
+
+def list_entries(archives: DataFrame, root: str | None = None, carry: Sequence[str] = ()) -> DataFrame:
+    """The central directories: health and member rows as in :func:`expand_with_health`, without content.
+
+    ``unit`` numbers an archive's groups of consecutive entries; a group is as much as one task should
+    read. ``status`` covers the directory alone, since no entry is decompressed.
+    """
+    schema = pa.schema([*_BASE_FIELDS, pa.field("unit", pa.int32()), *_HEALTH_FIELDS, *_carried(archives, carry)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = _Output(schema)
+        for row, source in _sources(batches, root):
+            carried = {c: row[c] for c in carry}
+            archive, infos = _open(source) if source is not None else (None, [])
+            out.add(_health(row["path"], archive, infos) | carried)
+            unit, size = 0, 0
+            for _, meta in _files(row["path"], infos):
+                if size and size + meta["member_size"] > UNIT_BYTES:
+                    unit, size = unit + 1, 0
+                size += meta["member_size"] + _READ
+                out.add(meta | carried | dict(unit=unit))
+                if out.size >= _FLUSH_BYTES:
+                    yield out.take()
+        if out.size:
+            yield out.take()
+
+    return _archive_input(archives, root, carry).mapInArrow(run, _ddl(schema))
+
+
+class _Copied:
+    """A member whose bytes are written to a staged file while they are read."""
+
+    def __init__(self, member, target):
+        self._member, self._target = member, target
+
+    def read(self, n: int) -> bytes:
+        data = self._member.read(n)
+        self._target.write(data)
+        return data
+
+
+def read_entries(wanted: DataFrame, chunk_bytes: int = CHUNK_BYTES, root: str | None = None, staging: str | None = None,
+                 carry: Sequence[str] = (), with_content: bool = True) -> DataFrame:
+    """Line-aligned chunks of chosen entries, each decompressed once.
+
+    ``wanted`` has ``path``, ``content`` unless archives are opened under ``root``, the ``carry`` columns and
+    ``entries``, an array of ``(entry_no, staged_path)``. An entry with a staged path is also written there,
+    under the folder ``staging``. A damaged entry gives a row with ``damaged`` true and no content, and its
+    staged file is not written. The output must be stored before :func:`undamaged` reads it.
+    """
+    schema = pa.schema([*_BASE_FIELDS, *_CHUNK_FIELDS, pa.field("content", pa.binary()), pa.field("damaged", pa.bool_()),
+                        *_carried(wanted, carry)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from lakeload.sinks.staging import StagedFiles
+
+        out = _Output(schema)
+        staged = StagedFiles(staging) if staging is not None else None
+        for row, source in _sources(batches, root):
+            carried = {c: row[c] for c in carry}
+            archive, infos = _open(source) if source is not None else (None, [])
+            files = _files(row["path"], infos)
+            for entry in row["entries"]:
+                meta = dict(archive_path=row["path"], entry_no=entry["entry_no"])
+                try:
+                    if archive is None:
+                        raise EOFError("the archive has changed")
+                    info, meta = files[entry["entry_no"] - 1]
+                    with archive.open(info) as member, (
+                            staged.open(entry["staged_path"]) if staged and entry["staged_path"] else nullcontext()) as target:
+                        source = member if target is None else _Copied(member, target)
+                        for chunk_no, first_line, data in line_chunks(source, chunk_bytes):
+                            if with_content:
+                                out.add(meta | carried | dict(chunk_no=chunk_no, first_line=first_line, content=data, damaged=False))
+                            if out.size >= _FLUSH_BYTES:
+                                yield out.take()
+                except _BAD_ARCHIVE:
+                    out.add(meta | carried | dict(damaged=True))
+                    break
+        if out.size:
+            yield out.take()
+
+    columns = ["path", *([] if root is not None else ["content"]), "entries", *carry]
+    return wanted.select(*columns).mapInArrow(run, _ddl(schema))
+
+
+def damaged_archives(chunks: DataFrame) -> DataFrame:
+    """``archive_path`` of the archives with a damaged entry, from stored :func:`read_entries` output."""
+    return chunks.where("damaged").select("archive_path").distinct()
+
+
+def undamaged(rows: DataFrame, damaged: DataFrame) -> DataFrame:
+    """``rows`` without those of damaged archives; archives listed with a status become 'corrupt'."""
+    if "status" not in rows.columns:
+        return rows.join(damaged, "archive_path", "left_anti")
+    bad = F.col("_bad").isNotNull()
+    cleared = {c: F.when(~bad, F.col(c)).alias(c) for c in ("n_files", "n_dirs")} | {
+        "status": F.when(bad & (F.col("entry_no") == 0), F.lit("corrupt")).otherwise(F.col("status")).alias("status")}
+    return (rows.join(damaged.withColumn("_bad", F.lit(True)), "archive_path", "left").where(~bad | (F.col("entry_no") == 0))
+            .select(*[cleared.get(c, F.col(c)) for c in rows.columns]))
+
+
 def health_of(expanded: DataFrame) -> DataFrame:
     """``path, status, n_files, n_dirs`` from :func:`expand_with_health` output."""
     return expanded.where(F.col("entry_no") == 0).select(

@@ -73,7 +73,8 @@ def parse_fields(lines: DataFrame, delimiters: Sequence[str], max_cols: int, n_c
     parsed = None
     for d in sorted(set(delimiters)):
         row = F.from_csv(F.col(line), schema, _csv_options(d))
-        quoted = F.array(*[row.getField(f"_c{i}") for i in range(width)])
+        # Inside ``transform`` the parsed row has a name, so it is parsed once and not once per field.
+        quoted = F.transform(F.array(row), lambda r: F.array(*[r.getField(f"_c{i}") for i in range(width)]))[0]
         cut = F.split(F.col(line), d if d.isalnum() or d in ",;" else "\\" + d, -1)
         expr = F.when(plain, F.transform(cut, lambda v: F.nullif(v, F.lit("")))).otherwise(quoted)
         parsed = (F.when(F.col(delimiter) == d, expr) if parsed is None
