@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeload import tables as tb
 from lakeload.operators.watermarks import resolve_watermark
@@ -30,6 +31,10 @@ class JobContext:
     def listing(self) -> DataFrame:
         return self.table(tb.LANDING_OBJECTS)
 
+    def listed_days(self, folders: list[str]) -> DataFrame:
+        """Objects in the given day folders (``<database>/<table>/datahub_ds=<day>``)."""
+        return self.listing.where(F.substring_index("object_key", "/", 3).isin(folders))
+
     @property
     def commits(self) -> DataFrame:
         return self.table(tb.WATERMARK_COMMITS)

@@ -20,6 +20,7 @@ from lakeload.plans.catch_up import capped_catch_up as drain_backlog
 from lakeload.plans.ingest import DISCOVERED, IngestRun, Layout
 from lakeload.session import new_run_folder
 from lakeload.sinks import manifest
+from lakeload.sources.archives import landing_listing
 
 
 def new_ingest_run(spark: SparkSession, base_dir: str, label: str = "ingest", run: RunParams = DEFAULT_RUN,
@@ -31,7 +32,7 @@ def new_ingest_run(spark: SparkSession, base_dir: str, label: str = "ingest", ru
     if seed_state:
         store.seed(ctx.commits)
     database = "lakeload_" + layout.root.rstrip("/").rsplit("-", 1)[-1]
-    return IngestRun(spark, ctx.feeds, ctx.spec_table, ctx.specs, ctx.delimiters, ctx.listing, ctx.archives,
+    return IngestRun(spark, ctx.feeds, ctx.spec_table, ctx.specs, ctx.delimiters, ctx.listed_days, ctx.archives,
                      store, layout, run, database=database)
 
 
@@ -100,6 +101,28 @@ def load_untyped(spark: SparkSession, base_dir: str) -> DataFrame:
     return found
 
 
+def scheduled_run(spark: SparkSession, base_dir: str, root: str, now: dt.datetime, landing: str | None = None) -> IngestRun:
+    """The run that a scheduler starts at ``now``; ``execute()`` it.
+
+    Marks and targets last under ``root``, so each run starts where the one before it ended; the first
+    starts from the deployment's stored commits. Only the day folders inside the feeds' windows are listed:
+    those of the folder ``landing``, where the archives lie, or else of the deployment's tables.
+    """
+    run = RunParams(f"run-{now:%Y%m%d}", now, f"{now:%H%M%S}", now.date())
+    ctx = JobContext(spark, base_dir, run)
+    store = WatermarkStore(spark, f"{root}/state")
+    if not store.exists():
+        store.seed(ctx.commits)
+
+    def listing(folders: list[str]) -> DataFrame:
+        listed = landing_listing(spark, landing, folders) if landing else ctx.listed_days(folders)
+        return listed.where(F.col("last_modified") <= F.lit(now))
+
+    layout = Layout(f"{root}/{run.run_id}", state=store.path, targets=f"{root}/targets")
+    return IngestRun(spark, ctx.feeds, ctx.spec_table, ctx.specs, ctx.delimiters, listing, None if landing else ctx.archives,
+                     store, layout, run, archive_root=landing)
+
+
 def scheduled_runs(spark: SparkSession, base_dir: str, first: dt.datetime = dt.datetime(2024, 2, 22, 11, 30, tzinfo=UTC),
                    days: int = 5) -> DataFrame:
     """Daily runs from ``first`` on against one lasting mark store and one set of targets.
@@ -107,15 +130,9 @@ def scheduled_runs(spark: SparkSession, base_dir: str, first: dt.datetime = dt.d
     Each run has its own clock and id, and sees what had landed by then. One row per run and active
     feed: what it selected, loaded and wrote, and the mark it left.
     """
-    ctx = JobContext(spark, base_dir)
     root = new_run_folder(spark, "schedule")
-    store = WatermarkStore(spark, f"{root}/state").seed(ctx.commits)
     for now in (first + dt.timedelta(days=k) for k in range(days)):
-        run = RunParams(f"run-{now:%Y%m%d}", now, f"{now:%H%M%S}", now.date())
-        landed = ctx.listing.where(F.col("last_modified") <= F.lit(now))
-        layout = Layout(f"{root}/{run.run_id}", state=store.path, targets=f"{root}/targets")
-        result = IngestRun(spark, ctx.feeds, ctx.spec_table, ctx.specs, ctx.delimiters, landed, ctx.archives, store,
-                           layout, run).execute()
+        result = scheduled_run(spark, base_dir, root, now).execute()
         (result.summary().select(F.lit(now.date()).alias("run_date"), "feed_id", "n_selected", "n_members_loaded",
                                  "n_rows_written", "mark_ds", "mark_ts")
          .write.mode("append").parquet(f"{root}/summaries"))

@@ -3,14 +3,20 @@
 A mark is the landing folder pair ``(datahub_ds, datahub_ts)`` of the last loaded archive. Commits
 are never rewritten; the current mark of a feed is its commit with the largest ``commit_seq``, or
 the feed's configured start when it has none.
+
+Runs may commit at the same time. Each commit number is claimed first, by creating a file that must not
+exist yet, so no two commits share one. A claimed number that is never used leaves a gap.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.params import RunParams
+from lakeload.session import local_path
 
 COMMIT_COLUMNS = ["commit_seq", "hwm_id", "feed_id", "datahub_ds", "datahub_ts", "run_id",
                   "committed_at", "hwm_type"]
@@ -53,18 +59,44 @@ class WatermarkStore:
         self.spark = spark
         self.path = path
 
+    def exists(self) -> bool:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_SUCCESS")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def seed(self, commits: DataFrame) -> "WatermarkStore":
         """Start the store from existing commits (an import from another store)."""
         commits.select(*COMMIT_COLUMNS).write.mode("errorifexists").parquet(self.path)
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(self.path)
 
     def has_run(self, run_id: str) -> bool:
         """Whether a run has committed its marks."""
         return not self.read().where(F.col("run_id") == run_id).isEmpty()
 
+    def _claim(self, number: int) -> bool:
+        """Take a commit number; false when another run has it."""
+        claim = f"{self.path.rstrip('/')}/_claims/{number:012d}"
+        local = local_path(claim)
+        if local is not None:
+            os.makedirs(os.path.dirname(local), exist_ok=True)
+            try:
+                os.close(os.open(local, os.O_CREAT | os.O_EXCL))
+            except FileExistsError:
+                return False
+            return True
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(claim)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(path)
+
+    def _next_numbers(self, count: int) -> list[int]:
+        number, found = self.read().agg(F.max("commit_seq")).first()[0] or 0, []
+        while len(found) < count:
+            number += 1
+            if self._claim(number):
+                found.append(number)
+        return found
+
     def commit(self, next_marks: DataFrame, feeds: DataFrame, run: RunParams) -> DataFrame:
         """Append one commit per row of ``next_marks`` (``feed_id, new_ds, new_ts``) that moves its
         feed's mark forward, so a repeated commit appends nothing.
@@ -72,18 +104,20 @@ class WatermarkStore:
         Call only after every target write of the run succeeded. Returns the appended rows, read
         back from the store.
         """
-        base = self.read().agg(F.max("commit_seq")).first()[0] or 0
         mark = F.struct("mark_ds", F.coalesce("mark_ts", F.lit("")))
         current = resolve_watermark(feeds, self.read()).select("feed_id", "hwm_id", mark.alias("mark"))
         new = (next_marks.join(current, "feed_id")
                .where(F.coalesce(F.struct("new_ds", F.coalesce("new_ts", F.lit(""))) > F.col("mark"), F.lit(True)))
-               # One commit per feed with new files: bounded by the feed config, so one window is fine.
-               .withColumn("commit_seq", F.lit(base) + F.row_number().over(Window.orderBy("feed_id")))
-               .select(F.col("commit_seq").cast("bigint"), "hwm_id", "feed_id",
+               .select(F.lit(0).cast("bigint").alias("commit_seq"), "hwm_id", "feed_id",
                        F.col("new_ds").alias("datahub_ds"), F.col("new_ts").alias("datahub_ts"),
                        F.lit(run.run_id).alias("run_id"), F.lit(run.now).alias("committed_at"),
                        F.lit(run.hwm_type).alias("hwm_type")))
-        rows = new.collect()
+        # One commit per feed with new files: bounded by the feed configuration.
+        rows = sorted(new.collect(), key=lambda r: r["feed_id"])
+        numbers = self._next_numbers(len(rows))
         if rows:
-            self.spark.createDataFrame(rows, new.schema).coalesce(1).write.mode("append").parquet(self.path)
-        return self.read().where((F.col("commit_seq") > base) & (F.col("run_id") == run.run_id))
+            numbered = [(number, *row[1:]) for number, row in zip(numbers, rows)]
+            # A folder of its own, as writers that share one remove each other's unfinished files.
+            (self.spark.createDataFrame(numbered, new.schema).coalesce(1)
+             .write.parquet(f"{self.path.rstrip('/')}/commit-{numbers[0]:012d}"))
+        return self.read().where(F.col("commit_seq").isin(numbers))

@@ -99,7 +99,7 @@ class IngestRun:
 
     ``listing`` holds the landed objects, or is a function that lists given day folders
     (``<database>/<table>/datahub_ds=<day>``), so that a run's listing does not grow with the landing
-    zone's age. ``redirected`` marks a trial run whose marks must not move; without ``typed``, targets
+    zone's age. ``archives`` holds their bytes, unless they are read from ``archive_root``. ``redirected`` marks a trial run whose marks must not move; without ``typed``, targets
     keep their source columns as the text that landed.
     """
 
@@ -109,7 +109,7 @@ class IngestRun:
     specs: list[TableSpec]
     delimiters: list[str]
     listing: DataFrame | Callable[[list[str]], DataFrame]
-    archives: DataFrame
+    archives: DataFrame | None
     store: WatermarkStore
     layout: Layout
     run: RunParams
