@@ -1,20 +1,27 @@
 """Encode texts with the tokenizers library through the distinct chunks they are made of.
 
 Tokens never cross the white space between words, so a text's ids are those of its words in order.
-A corpus repeats its words, and each one is encoded once per Python worker while it is remembered.
+A corpus repeats its words, and each one is encoded once per Python worker while it is remembered. A
+worker that encodes nothing for a while forgets its encoders, so that later stages have the memory.
 """
 
 from __future__ import annotations
 
+import ctypes
 import os
+import threading
 from array import array
 from collections.abc import Callable
 
 import numpy as np
 
-# Distinct chunks that a worker remembers, about 200 MB. The half that went unused the longest is
-# forgotten when they become more.
-REMEMBERED = 1_000_000
+# Bytes of distinct chunks, with their ids, that a worker remembers. The half that went unused the longest
+# is forgotten when they become more.
+REMEMBERED = 160 << 20
+# What a chunk takes beside its text and ids.
+_ENTRY = 150
+# Seconds without work after which a worker forgets its encoders.
+IDLE = 5.0
 # Chunks per call of the library, which bounds the encodings alive at once.
 CALL = 20_000
 
@@ -26,33 +33,57 @@ class ChunkEncoder:
         self._encode, self._remembered = encode, remembered
         self._ids: dict = {}
         self._older: dict = {}
+        self._size = 0
 
     def ids(self, texts: list[list]) -> list[np.ndarray]:
         """Ids of each text, given as its chunks."""
-        if len(self._ids) > self._remembered // 2:
-            self._ids, self._older = {}, self._ids
+        _stay_awake()
+        if self._size > self._remembered // 2:
+            self._ids, self._older, self._size = {}, self._ids, 0
         known, older = self._ids, self._older
         missing = []
         for chunk in set().union(*texts).difference(known):
             if chunk in older:
                 known[chunk] = older[chunk]
+                self._size += len(chunk) + len(older[chunk]) + _ENTRY
             else:
                 missing.append(chunk)
         for at in range(0, len(missing), CALL):
             part = missing[at:at + CALL]
             for chunk, ids in zip(part, self._encode(part)):
                 known[chunk] = array("I", ids).tobytes()
+                self._size += len(chunk) + 4 * len(ids) + _ENTRY
         return [np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.uint32) for chunks in texts]
 
 
-_encoders: dict[tuple, ChunkEncoder] = {}
+_encoders: dict[tuple, object] = {}
+_alarm: list[threading.Timer] = []
 
 
-def encoder(key: tuple, make: Callable[[], ChunkEncoder]) -> ChunkEncoder:
-    """The worker's encoder for ``key``, made on first use and kept between tasks."""
-    if key not in _encoders:
-        _encoders[key] = make()
-    return _encoders[key]
+def _forget() -> None:
+    _encoders.clear()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
+def _stay_awake() -> None:
+    """Put off the moment at which the encoders are forgotten."""
+    while _alarm:
+        _alarm.pop().cancel()
+    if _encoders:
+        _alarm.append(threading.Timer(IDLE, _forget))
+        _alarm[0].daemon = True
+        _alarm[0].start()
+
+
+def encoder(key: tuple, make: Callable[[], object]) -> object:
+    """The worker's encoder for ``key``, made on first use and kept while tasks follow each other."""
+    found = _encoders.get(key)
+    if found is None:
+        found = _encoders[key] = make()
+    _stay_awake()
+    return found
 
 
 def tokenizer_file(name: str) -> str:

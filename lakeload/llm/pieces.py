@@ -10,6 +10,7 @@ Defined results: a null text has null ids and null decoded text; an empty text h
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -108,8 +109,8 @@ class Pieces:
                        for p in vocabulary]
 
     def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "true"
         found = [e.ids for e in self._marked.encode_batch_fast(chunks)]
-        plain = [(c[1:] if self._prefix else c).replace(MARK, " ") for c in chunks]
         plain = [(c[1:] if self._prefix and c[0] == MARK else c).replace(MARK, " ") for c in chunks]
         expected = self._reference.encode(plain, num_threads=1)
         for chunk, ids, wanted, text in zip(chunks, found, expected, plain):

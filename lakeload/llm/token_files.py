@@ -11,6 +11,8 @@ documents of their own; an empty table gives no shard.
 from __future__ import annotations
 
 import binascii
+import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,15 +41,31 @@ class WordEncoder:
     """Encodes texts with a tokenizer whose tokens never cross white space."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         tokenizer = Tokenizer.from_file(path)
+        # Normalising does not change printable ASCII without capitals if it does no more than these steps.
+        normalizer = json.loads(tokenizer.to_str())["normalizer"] or {"type": "Sequence", "normalizers": []}
+        steps = normalizer.get("normalizers", [normalizer])
+        self._plain = None
+        if all(s["type"] in ("NFC", "NFKC", "Lowercase") or s.get("pattern") == {"Regex": r"\s+"} for s in steps):
+            self._plain = Tokenizer.from_file(path)
+            self._plain.normalizer = normalizers.Sequence([])
+        self._whole = tokenizer
         upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
         self.size = tokenizer.get_vocab_size()
         self._lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str(upper) == upper.lower()
         self._special = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
-        self._words = ChunkEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(
-            [w.decode("utf-8", "replace") for w in words], add_special_tokens=False)])
+        self._words = ChunkEncoder(self._encode)
+
+    def _encode(self, words: list[bytes]) -> list[list[int]]:
+        # Tasks already use all cores, and threads of their own would only cost time.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        texts = [w.decode("utf-8", "replace") for w in words]
+        plain = [self._plain is not None and t.isascii() and t.isprintable() and t == t.lower() for t in texts]
+        found = {is_plain: iter((self._plain if is_plain else self._whole).encode_batch_fast(
+            [t for t, p in zip(texts, plain) if p == is_plain], add_special_tokens=False)) for is_plain in set(plain)}
+        return [next(found[p]).ids for p in plain]
 
     def ids(self, texts: list[bytes | None]) -> list[np.ndarray]:
         return self._words.ids([self._split(text or b"") for text in texts])
