@@ -60,13 +60,18 @@ _encoders: dict[tuple, object] = {}
 _alarm: list[threading.Timer] = []
 
 
-def _forget() -> None:
-    _encoders.clear()
+def _return_memory() -> None:
+    """Give freed memory back to the system, where the C library can."""
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim is not None:
         trim(0)
 
 
+def _forget() -> None:
+    _encoders.clear()
+    _return_memory()
+
+
 def _stay_awake() -> None:
     """Put off the moment at which the encoders are forgotten."""
     while _alarm:
@@ -81,6 +86,7 @@ def encoder(key: tuple, make: Callable[[], object]) -> object:
     """The worker's encoder for ``key``, made on first use and kept while tasks follow each other."""
     found = _encoders.get(key)
     if found is None:
+        _return_memory()
         found = _encoders[key] = make()
     _stay_awake()
     return found

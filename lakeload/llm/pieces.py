@@ -25,6 +25,8 @@ MODEL = "piece_bpe_32k.model"
 MARK = "▁"
 # Documents per output batch.
 ROWS = 500
+# Bytes of distinct chunks that a worker remembers, beside two tokenizers and their threads.
+REMEMBERED = 64 << 20
 _NORMAL, _UNKNOWN, _BYTE, _UNIGRAM, _BPE = 1, 2, 6, 1, 2
 
 
@@ -103,7 +105,7 @@ class Pieces:
         inner = any(c in p[len(p) - len(p.lstrip(c)):] for p in self.whole.get_vocab() for c in (MARK, "\n"))
         self._cut = re.compile("(?s).+" if inner else f"{MARK}+[^{MARK}\n]*|\n+[^{MARK}\n]*|[^{MARK}\n]+").findall
         self._differing: set[str] = set()
-        self._chunks = ChunkEncoder(self._encode_chunks)
+        self._chunks = ChunkEncoder(self._encode_chunks, REMEMBERED)
         vocabulary = [self.whole.id_to_token(i) for i in range(self.whole.get_vocab_size())]
         self._bytes = [bytes([int(p[3:5], 16)]) if re.fullmatch(r"<0x[0-9A-F]{2}>", p) else p.replace(MARK, " ").encode()
                        for p in vocabulary]
