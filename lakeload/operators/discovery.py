@@ -6,7 +6,7 @@ strictly after the mark, that are non-empty and match the feed's pattern, number
 (which is arrival order) and caps them at ``max_objects`` without splitting a delivery.
 
 Plan shape: the listing is joined once against a small per-feed context (feeds, marks and window
-bounds; broadcast after a row-count check), so the listing is never shuffled for the filters.
+bounds), which Spark broadcasts when it is small, so the listing is not shuffled for the filters.
 Numbering works on delivery units: each unit is numbered on its own and offset by a running sum over
 unit counts, so no window ever runs over all files of a feed, and a feed with a third of all
 deliveries costs one window over its unit summaries.
