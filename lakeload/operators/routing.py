@@ -41,7 +41,8 @@ def classify_members(members: DataFrame, specs: DataFrame) -> DataFrame:
     m = (members.withColumn("business_date", business_date(F.col("member_name")))
          .withColumn("_route_key", F.when(F.col("business_date").isNotNull(),
                                           F.substr(F.col("member_name"), F.lit(9)))))
-    return m.join(_route_keys(specs), "_route_key", "left").drop("_route_key", "spec_member")
+    # Specs are configuration of bounded size; a shuffled join would bring a member's chunks to one task.
+    return m.join(F.broadcast(_route_keys(specs)), "_route_key", "left").drop("_route_key", "spec_member")
 
 
 def route_members(members: DataFrame, specs: DataFrame) -> DataFrame:

@@ -45,8 +45,8 @@ from lakeload.specs import TableSpec
 
 log = logging.getLogger(__name__)
 
-# Row groups of the stored expansion: a few chunks each, so file splits give parse parallelism.
-EXPANSION_ROW_GROUP_BYTES = 2 * arc.CHUNK_BYTES
+# Row groups of the stored expansion: about a chunk each, so file splits give parse parallelism.
+EXPANSION_ROW_GROUP_BYTES = arc.CHUNK_BYTES // 2
 WRITE_THREADS = 8
 DISCOVERED = "discovered"
 EXPANDED = "expanded"
@@ -130,7 +130,8 @@ class IngestRun:
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         if row_group_bytes:
-            writer = writer.option("parquet.block.size", str(row_group_bytes))
+            # Without the second setting, sizes are looked at only after a hundred rows of several MB each.
+            writer = writer.option("parquet.block.size", str(row_group_bytes)).option("parquet.page.size.row.check.min", "1")
         writer.parquet(path)
         self._schemas[path] = df.schema
 
