@@ -18,6 +18,7 @@ class JobContext:
     spark: SparkSession
     base_dir: str
     run: RunParams = DEFAULT_RUN
+    archive_table: str = tb.ARCHIVE_FILES
     _cache: dict = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
@@ -41,7 +42,7 @@ class JobContext:
 
     @property
     def archives(self) -> DataFrame:
-        return self.table(tb.ARCHIVE_FILES)
+        return self.table(self.archive_table)
 
     @property
     def spec_table(self) -> DataFrame:

@@ -19,12 +19,12 @@ SOURCE_COLUMNS = ["VendCost_Key", "VendCost_VendItem_Key", "VendCost_Type", "Ven
                   "VendCost_Discontinue", "ts"]
 
 
-def snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def snapshot_history(spark: SparkSession, base_dir: str, archives: str = tb.ARCHIVE_FILES) -> DataFrame:
     """Every landed vendor-cost snapshot, kept in a partition per source and business date.
 
     The last member to arrive with rows for a partition fills it; other dates are never touched.
     """
-    ctx = JobContext(spark, base_dir)
+    ctx = JobContext(spark, base_dir, archive_table=archives)
     spec = next(s for s in ctx.specs if s.target_table == PUBLISHED_TABLE)
     members = feed_members(ctx).join(ctx.feeds.select("feed_id", "pattern"), "feed_id")
     members = members.where(F.col("pattern").isNull() | F.expr("archive_path rlike pattern"))
@@ -49,3 +49,23 @@ def reconcile_published(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed against published cost snapshots, per source and date."""
     return history.reconcile(snapshot_history(spark, base_dir), tb.read_table(spark, base_dir, tb.COST_SNAPSHOTS),
                              "VendCost_Key")
+
+
+def repair_partitions(landed: DataFrame, published: DataFrame, path: str) -> None:
+    """Replace those partitions of the published table at ``path`` that lack landed rows; all others keep their files."""
+    broken = history.unloaded_partitions(history.reconcile(landed, published, "VendCost_Key"))
+    write_partitioned(landed.join(broken, list(PARTITIONS), "left_semi"), path, PARTITIONS, files_per_partition=1)
+
+
+def late_partition_repair(spark: SparkSession, base_dir: str, archives: str = tb.BULK_ARCHIVES,
+                          published: str = tb.BULK_PUBLISHED) -> DataFrame:
+    """The published cost table after lost and partly loaded snapshots were rebuilt from the landed archives.
+
+    Works on a copy in a folder of its own, so the deployment's table is not modified.
+    """
+    landed = snapshot_history(spark, base_dir, archives)
+    path = f"{new_run_folder(spark, 'repair')}/table"
+    before = tb.read_table(spark, base_dir, published).select(*landed.columns)
+    write_partitioned(before, path, PARTITIONS, skip_empty=False)
+    repair_partitions(landed, spark.read.schema(landed.schema).parquet(path), path)
+    return spark.read.schema(landed.schema).parquet(path).select(*landed.columns)

@@ -141,6 +141,14 @@ def valid_objects(feeds: DataFrame, listing: DataFrame, marks: DataFrame, today:
             .select("feed_id", "object_key", "size_bytes"))
 
 
+def landed_up_to_mark(feeds: DataFrame, listing: DataFrame, marks: DataFrame) -> DataFrame:
+    """``feed_id, object_key, size_bytes``: valid objects of any day that did not land after their feed's mark."""
+    ctx = active_feeds(feeds).join(marks.select("feed_id", "mark_ds", "mark_ts"), "feed_id").select(
+        "feed_id", "database", "table_prefix", "pattern", "mark_ds", "mark_ts")
+    return (_under_feed(listing_parts(listing), ctx, 3).where(_valid() & ~_after_mark())
+            .select("feed_id", "object_key", "size_bytes"))
+
+
 def candidates(feeds: DataFrame, listing: DataFrame, marks: DataFrame, today: dt.date,
                excluded: DataFrame | None = None) -> DataFrame:
     """Objects a run may load before the cap: in the window, after the mark, valid, not excluded.

@@ -49,3 +49,22 @@ def reconcile(landed: DataFrame, published: DataFrame, key_col: str,
     return (rows.join(sides, pair, "left")
             .select(*pair, "n_landed", "n_published", (F.col("n_published") - F.col("n_distinct")).alias("n_repeated"),
                     *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_missing_keys", "n_extra_keys")]))
+
+
+def compare_partitions(live: DataFrame, new: DataFrame, partition: Sequence[str], key_col: str) -> DataFrame:
+    """Per partition of ``new``: rows on each side, and distinct keys that only one side has (NULL is no key)."""
+    by_key = (live.select(*partition, key_col, F.lit(1).alias("_live"), F.lit(0).alias("_new"))
+              .unionByName(new.select(*partition, key_col, F.lit(0).alias("_live"), F.lit(1).alias("_new")))
+              .groupBy(*partition, key_col).agg(F.sum("_live").alias("_live"), F.sum("_new").alias("_new")))
+    known = F.col(key_col).isNotNull()
+    return (by_key.groupBy(*partition)
+            .agg(F.sum("_live").alias("n_live"), F.sum("_new").alias("n_next"),
+                 F.count_if(known & (F.col("_new") == 0)).alias("n_vanished"),
+                 F.count_if(known & (F.col("_live") == 0)).alias("n_appeared"))
+            .where(F.col("n_next") > 0))
+
+
+def unloaded_partitions(reconciled: DataFrame, pair: Sequence[str] = ("source", "business_date")) -> DataFrame:
+    """The pairs of a :func:`reconcile` result whose landed rows were lost or only partly published."""
+    return reconciled.where((F.col("n_landed") > 0) & ((F.col("n_missing_keys") > 0) | (F.col("n_published") < F.col("n_landed")))
+                            ).select(*pair)

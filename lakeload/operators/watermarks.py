@@ -10,13 +10,11 @@ exist yet, so no two commits share one. A claimed number that is never used leav
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.params import RunParams
-from lakeload.session import local_path
+from lakeload.sinks.claims import claim_numbers
 
 COMMIT_COLUMNS = ["commit_seq", "hwm_id", "feed_id", "datahub_ds", "datahub_ts", "run_id",
                   "committed_at", "hwm_type"]
@@ -75,28 +73,6 @@ class WatermarkStore:
         """Whether a run has committed its marks."""
         return not self.read().where(F.col("run_id") == run_id).isEmpty()
 
-    def _claim(self, number: int) -> bool:
-        """Take a commit number; false when another run has it."""
-        claim = f"{self.path.rstrip('/')}/_claims/{number:012d}"
-        local = local_path(claim)
-        if local is not None:
-            os.makedirs(os.path.dirname(local), exist_ok=True)
-            try:
-                os.close(os.open(local, os.O_CREAT | os.O_EXCL))
-            except FileExistsError:
-                return False
-            return True
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(claim)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(path)
-
-    def _next_numbers(self, count: int) -> list[int]:
-        number, found = self.read().agg(F.max("commit_seq")).first()[0] or 0, []
-        while len(found) < count:
-            number += 1
-            if self._claim(number):
-                found.append(number)
-        return found
-
     def commit(self, next_marks: DataFrame, feeds: DataFrame, run: RunParams) -> DataFrame:
         """Append one commit per row of ``next_marks`` (``feed_id, new_ds, new_ts``) that moves its
         feed's mark forward, so a repeated commit appends nothing.
@@ -107,14 +83,32 @@ class WatermarkStore:
         mark = F.struct("mark_ds", F.coalesce("mark_ts", F.lit("")))
         current = resolve_watermark(feeds, self.read()).select("feed_id", "hwm_id", mark.alias("mark"))
         new = (next_marks.join(current, "feed_id")
-               .where(F.coalesce(F.struct("new_ds", F.coalesce("new_ts", F.lit(""))) > F.col("mark"), F.lit(True)))
-               .select(F.lit(0).cast("bigint").alias("commit_seq"), "hwm_id", "feed_id",
-                       F.col("new_ds").alias("datahub_ds"), F.col("new_ts").alias("datahub_ts"),
-                       F.lit(run.run_id).alias("run_id"), F.lit(run.now).alias("committed_at"),
-                       F.lit(run.hwm_type).alias("hwm_type")))
-        # One commit per feed with new files: bounded by the feed configuration.
+               .where(F.coalesce(F.struct("new_ds", F.coalesce("new_ts", F.lit(""))) > F.col("mark"), F.lit(True))))
+        return self._append(new, run)
+
+    def return_marks(self, feeds: DataFrame, run: RunParams) -> DataFrame:
+        """Append commits that return the marks ``run`` moved to where they were before it.
+
+        A mark that another run has moved since stays. Returns the appended rows; a second call appends none.
+        """
+        commits = self.read()
+        last = commits.groupBy("feed_id").agg(F.max_by("run_id", "commit_seq").alias("last_run"))
+        moved = feeds.join(last.where(F.col("last_run") == run.run_id), "feed_id", "left_semi")
+        now = resolve_watermark(moved, commits).select("feed_id", F.struct("mark_ds", "mark_ts").alias("now"))
+        before = resolve_watermark(moved, commits.where(F.col("run_id").isNull() | (F.col("run_id") != run.run_id)))
+        changed = before.join(now, "feed_id").where(~F.struct("mark_ds", "mark_ts").eqNullSafe(F.col("now")))
+        return self._append(changed.select("feed_id", "hwm_id", F.col("mark_ds").alias("new_ds"), F.col("mark_ts").alias("new_ts")), run)
+
+    def _append(self, marks: DataFrame, run: RunParams) -> DataFrame:
+        """Append a commit per row of ``feed_id, hwm_id, new_ds, new_ts``; returns them, read back."""
+        new = marks.select(F.lit(0).cast("bigint").alias("commit_seq"), "hwm_id", "feed_id",
+                           F.col("new_ds").alias("datahub_ds"), F.col("new_ts").alias("datahub_ts"),
+                           F.lit(run.run_id).alias("run_id"), F.lit(run.now).alias("committed_at"),
+                           F.lit(run.hwm_type).alias("hwm_type"))
+        # One commit per feed at most: bounded by the feed configuration.
         rows = sorted(new.collect(), key=lambda r: r["feed_id"])
-        numbers = self._next_numbers(len(rows))
+        last = self.read().agg(F.max("commit_seq")).first()[0] or 0
+        numbers = claim_numbers(self.spark, f"{self.path.rstrip('/')}/_claims", last, len(rows))
         if rows:
             numbered = [(number, *row[1:]) for number, row in zip(numbers, rows)]
             # A folder of its own, as writers that share one remove each other's unfinished files.

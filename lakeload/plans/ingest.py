@@ -39,6 +39,7 @@ from lakeload.params import RunParams
 from lakeload.sinks import catalog, manifest
 from lakeload.sinks.parquet import write_partitioned
 from lakeload.sinks.staging import unstage_files
+from lakeload.sinks.versions import VersionedTables
 from lakeload.sources import archives as arc
 from lakeload.sources import files
 from lakeload.specs import TableSpec
@@ -99,8 +100,10 @@ class IngestRun:
 
     ``listing`` holds the landed objects, or is a function that lists given day folders
     (``<database>/<table>/datahub_ds=<day>``), so that a run's listing does not grow with the landing
-    zone's age. ``archives`` holds their bytes, unless they are read from ``archive_root``. ``redirected`` marks a trial run whose marks must not move; without ``typed``, targets
-    keep their source columns as the text that landed.
+    zone's age. ``archives`` holds their bytes, unless they are read from ``archive_root``. ``redirected``
+    marks a trial run whose marks must not move; without ``typed``, targets keep their source columns as the
+    text that landed. With ``versions``, targets are written there, so that runs may share them at the same
+    time and a run can be taken back (:meth:`undo`).
     """
 
     spark: SparkSession
@@ -118,6 +121,7 @@ class IngestRun:
     excluded: DataFrame | None = None
     archive_root: str | None = None
     typed: bool = True
+    versions: VersionedTables | None = None
     _schemas: dict = field(default_factory=dict)
     _idle: bool = False
 
@@ -271,6 +275,7 @@ class IngestRun:
         present = {r[0] for r in winners.select("target_table").distinct().collect()}
         chosen_specs = [s for s in self.specs if s.target_table in present
                         and (targets is None or s.target_table in targets)]
+        write_no = self.versions.begin() if self.versions else None
 
         def write_target(spec: TableSpec) -> None:
             keys = (winners.where(F.col("target_table") == spec.target_table)
@@ -280,8 +285,11 @@ class IngestRun:
             # Every surviving member has rows, so the target is never written empty.
             audited = chosen.withColumns(snap.audit_values(F.col("member_name"), F.col("source"), self.run))
             columns = snap.typed_projection(spec) if self.typed else [*snap.raw_projection(spec), *snap.AUDIT_COLUMNS]
-            write_partitioned(audited.select(*columns), self.layout.target(spec.target_table),
-                              list(spec.partition_cols), "overwrite", spec.files_per_partition, skip_empty=False)
+            path, partition_by = self.layout.target(spec.target_table), list(spec.partition_cols)
+            if self.versions:
+                path, partition_by = self.versions.table_path(spec.target_table), ["write_no", *partition_by]
+                columns.append(F.lit(write_no).alias("write_no"))
+            write_partitioned(audited.select(*columns), path, partition_by, "overwrite", spec.files_per_partition, skip_empty=False)
 
         # Targets are independent; their writes run as concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=max(1, min(len(chosen_specs), WRITE_THREADS))) as pool:
@@ -292,6 +300,8 @@ class IngestRun:
                                   "n_rows", "feed_id", "archive_path", "entry_no")
                       .withColumn("run_id", F.lit(self.run.run_id)),
                       self.layout.load_report, ["run_id"], dynamic=True)
+        if self.versions:
+            self.versions.publish(write_no, self.run, self.load_report())
         return self.load_report()
 
     def load_report(self) -> DataFrame:
@@ -317,8 +327,8 @@ class IngestRun:
         return self._read(self.layout.staged_files).where("file_bytes is null").select("feed_id", F.col("path").alias("staged_path"))
 
     def register(self) -> dict[str, list[str]]:
-        """Register every target written so far, with its partitions."""
-        if not self.database:
+        """Register every target written so far, with its partitions; versioned tables are read through ``versions``."""
+        if not self.database or self.versions:
             return {}
         catalog.ensure_database(self.spark, self.database, self.layout.catalog_location)
         # Partitions this run wrote, per target (bounded by the partitions of one run).
@@ -349,6 +359,16 @@ class IngestRun:
             return self.store.read().limit(0)
         return self.store.commit(nxt, self.feeds, self.run)
 
+    def undo(self) -> DataFrame:
+        """Take the committed run back: its versioned tables first, then its marks. Returns the appended commits.
+
+        An undo that was stopped half-way can be started again.
+        """
+        if not self.versions:
+            raise ValueError("only runs over versioned tables can be taken back")
+        self.versions.undo(self.run.run_id)
+        return self.store.return_marks(self.feeds, self.run)
+
     # ----- the whole run -----
     def execute(self) -> "IngestResult":
         selection = self.discover()

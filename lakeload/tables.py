@@ -11,6 +11,8 @@ ARCHIVE_FILES = "archive_files"
 WATERMARK_COMMITS = "watermark_commits"
 EXCLUDED_KEYS = "excluded_keys"
 COST_SNAPSHOTS = "cost_snapshots"
+BULK_ARCHIVES = "bulk_archives"
+BULK_PUBLISHED = "bulk_published"
 READ_BOUNDS = "read_bounds"
 KEY_REQUESTS = "key_requests"
 
