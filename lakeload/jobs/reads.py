@@ -9,10 +9,10 @@ from lakeload import tables as tb
 from lakeload.functions.bounds import compile_bounds
 from lakeload.jobs.context import JobContext
 from lakeload.operators import keyscan
+from lakeload.operators.requests import requests_with_matches
 from lakeload.sinks.catalog import ensure_database
 from lakeload.session import new_run_folder
 from lakeload.sources import catalog as cat
-from lakeload.sources.catalog import requests_with_matches
 
 ITEM, SITE = "VendCost_VendItem_Key", "VendCost_Site_Key"
 KEY_SCAN_COLUMNS = ["VendCost_Key", ITEM, SITE, "business_date", "source"]

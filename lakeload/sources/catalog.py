@@ -1,13 +1,10 @@
-"""Reading published tables by name, with or without typed bounds."""
+"""Reading published tables by name."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from lakeload.functions.bounds import bound_predicate, compile_bounds
 
 
 class NoNewData(Exception):
@@ -30,34 +27,3 @@ def catalog_scan(spark: SparkSession, table: str, columns: Sequence[str], predic
     if require_rows and df.isEmpty():
         raise NoNewData(f"no new data in {table_name(table, database, prefix)}")
     return df
-
-
-def requests_with_matches(table: DataFrame, bounds: DataFrame, group_cols: Sequence[str],
-                          request_col: str = "request_id") -> DataFrame:
-    """Rows matching each read request (an AND of typed bounds), counted per ``group_cols``.
-
-    Requests are configuration, so the compiled bounds are collected and become one boolean column per request. The table is scanned once: each row carries
-    the ids of the requests it matches, exploded and counted with a partial aggregate. A filter with
-    the OR of all requests is pushed into the scan first, so partitions no request touches are
-    pruned. A rejected request (an unknown bound type) gives one row with NULL groups and count.
-    """
-    compiled = compile_bounds(bounds).collect()
-    by_request: dict[int, list] = {}
-    for r in compiled:
-        by_request.setdefault(r[request_col], []).append(r)
-    preds = {rid: bound_predicate(table.schema, rows) for rid, rows in sorted(by_request.items())}
-    valid = {rid: p for rid, p in preds.items() if p is not None}
-    rejected = [rid for rid, p in preds.items() if p is None]
-    spark = table.sparkSession
-    schema = f"{request_col} bigint, " + ", ".join(f"`{c}` string" for c in group_cols) + ", n_rows bigint"
-    out = spark.createDataFrame([(rid, *([None] * len(group_cols)), None) for rid in rejected], schema)
-    if valid:
-        any_match = None
-        for p in valid.values():
-            any_match = p if any_match is None else any_match | p
-        ids = F.array_compact(F.array(*[F.when(p, F.lit(rid)) for rid, p in valid.items()]))
-        matched = (table.where(any_match).select(*group_cols, F.explode(ids).alias(request_col))
-                   .groupBy(request_col, *group_cols).agg(F.count(F.lit(1)).alias("n_rows")))
-        out = matched.select(F.col(request_col).cast("bigint"), *[F.col(c).cast("string") for c in group_cols],
-                             "n_rows").unionByName(out)
-    return out
