@@ -13,7 +13,10 @@ from __future__ import annotations
 import binascii
 import json
 import os
+import re
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,9 @@ END_ID = 2
 SHARD_IDS = 2_000_000
 # Documents encoded at once.
 ROWS = 500
+# Marks that tokenizers keep apart from letters; an apostrophe may start a token of its own with letters.
+_MARKS = string.punctuation.replace("'", "")
+_LETTERS_AND_MARKS = re.compile(f"([a-z]+)([{re.escape(_MARKS)}]*)").fullmatch
 
 SHARD_SCHEMA = ("task int, shard int, n_ids long, doc_ids array<long>, first_rule int, rules binary, "
                 "lengths binary, symbols binary, ends binary")
@@ -51,6 +57,12 @@ class WordEncoder:
         if all(s["type"] in ("NFC", "NFKC", "Lowercase") or s.get("pattern") == {"Regex": r"\s+"} for s in steps):
             self._plain = Tokenizer.from_file(path)
             self._plain.normalizer = normalizers.Sequence([])
+            self._marks = lru_cache(1 << 16)(lambda marks: self._plain.encode(marks, add_special_tokens=False).ids)
+        # Where letters and the marks after them are split in any case, the model can take the letters as they are.
+        split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: []
+        letters = string.ascii_lowercase
+        self._splits = self._plain is not None and all(
+            [part for part, _ in split(letters + 2 * mark)] == [letters, 2 * mark] for mark in _MARKS)
         self._whole = tokenizer
         upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
         self.size = tokenizer.get_vocab_size()
@@ -62,10 +74,23 @@ class WordEncoder:
         # Tasks already use all cores, and threads of their own would only cost time.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         texts = [w.decode("utf-8", "replace") for w in words]
-        plain = [self._plain is not None and t.isascii() and t.isprintable() and t == t.lower() for t in texts]
-        found = {is_plain: iter((self._plain if is_plain else self._whole).encode_batch_fast(
-            [t for t, p in zip(texts, plain) if p == is_plain], add_special_tokens=False)) for is_plain in set(plain)}
-        return [next(found[p]).ids for p in plain]
+        found: list[list[int] | None] = [None] * len(texts)
+        if self._splits:
+            tokens = self._plain.model.tokenize
+            for k, match in enumerate(map(_LETTERS_AND_MARKS, texts)):
+                if match:
+                    found[k] = [t.id for t in tokens(match[1])] + (self._marks(match[2]) if match[2] else [])
+        rest: dict[bool, list[int]] = {}
+        for k, text in enumerate(texts):
+            if found[k] is None:
+                plain = self._plain is not None and text.isascii() and text.isprintable() and text == text.lower()
+                rest.setdefault(plain, []).append(k)
+        for plain, places in rest.items():
+            encoded = (self._plain if plain else self._whole).encode_batch_fast(
+                [texts[k] for k in places], add_special_tokens=False)
+            for k, encoding in zip(places, encoded):
+                found[k] = encoding.ids
+        return found
 
     def ids(self, texts: list[bytes | None]) -> list[np.ndarray]:
         return self._words.ids([self._split(text or b"") for text in texts])
