@@ -18,7 +18,6 @@ one document repeats does not recur on that account; repeated rows with one doc_
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,7 +43,7 @@ COPY_PERCENT = 80
 ROWS = 500
 
 _VARIABLE = b"<*>"
-_DIGIT = re.compile(rb"[0-9]").search
+_DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"000000000")
 
 
 def _fixed_words(size: int) -> int:
@@ -69,7 +68,9 @@ def _line_rows(with_words: bool):
                         words = line.split()
                         if not words:
                             continue
-                        general = [_VARIABLE if _DIGIT(w) else w for w in words] if _DIGIT(line) else words
+                        general, zeros = words, line.translate(_DIGITS_AS_ZERO)
+                        if b"0" in zeros:
+                            general = [_VARIABLE if b"0" in zero else word for word, zero in zip(words, zeros.split())]
                         leaf = None
                         if len(words) - general.count(_VARIABLE) >= _fixed_words(len(words)):
                             words = general
