@@ -9,6 +9,9 @@ end at the last node of a word have found a neighbour.
 A word and its neighbour agree in the first half or in the last half of the word. The trie therefore
 holds words forwards and backwards, walks start in the middle, and no node near the root is ever crowded.
 
+A word gives many edges and states, which Spark's size estimates leave out. All joins are therefore merge
+joins: a table that only looks small is never collected to be broadcast.
+
 Defined results: a null or empty text has no words; repeated rows are documents of their own; words
 compare by code point, and only the letters A to Z lose their case.
 """
@@ -69,20 +72,20 @@ def near_words(words: DataFrame) -> DataFrame:
     rest = [(at + 1).alias("at"), (size - at - 1).alias("left")]
     dropped = exact.select("side", "path", _node(at).alias("node"), *rest)
     # Of two words with different letters in one place, the word with the greater label finds the other.
-    replaced = (exact.withColumn("node", _node(at)).join(edges.where("step = 1"), "node")
+    replaced = (exact.withColumn("node", _node(at)).join(edges.where("step = 1").hint("merge"), "node")
                 .where(F.col("label") < _label(at, F.lit(1)))
                 .select("side", "path", F.col("child").alias("node"), *rest))
     frontier = dropped.unionByName(replaced)
     for step in (1 << k for k in reversed(range(longest.bit_length()))):
         due = left.bitwiseAND(F.lit(step)) != 0
         there = edges.where(F.col("step") == step).select("node", "label", "child")
-        moved = (frontier.where(due).withColumn("label", _label(at, F.lit(step))).join(there, ["node", "label"])
+        moved = (frontier.where(due).withColumn("label", _label(at, F.lit(step))).join(there.hint("merge"), ["node", "label"])
                  .select("side", "path", F.col("child").alias("node"), (at + step).alias("at"), (left - step).alias("left")))
         frontier = stored(moved.unionByName(frontier.where(~due)), "frontier")
     ends = paths.select(_node(size).alias("node"), F.when(F.col("side") == 0, F.col("path")).otherwise(F.reverse("path")).alias("near"))
     # Nodes are checksums of letters, so the words themselves decide.
     pairs = (frontier.select("node", F.when(F.col("side") == 0, F.col("path")).otherwise(F.reverse("path")).alias("word"))
-             .join(ends, "node").where(F.levenshtein("word", "near", 1) == 1))
+             .join(ends.hint("merge"), "node").where(F.levenshtein("word", "near", 1) == 1))
     return pairs.select(F.explode(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"))))
                         .alias("pair")).select("pair.*").distinct()
 
@@ -94,7 +97,8 @@ def _roots(forms: DataFrame, most: int, times: int) -> DataFrame:
     # Every form is used so many times as often as the one before it.
     while times ** followed < most:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        roots = stored(roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root")), "forms")
+        roots = stored(roots.join(further.hint("merge"), "root", "left")
+                       .select("word", F.coalesce("further", "root").alias("root")), "forms")
         followed *= 2
     return roots
 
@@ -106,15 +110,15 @@ def spelling_variants(words: DataFrame, times: int = TIMES) -> DataFrame:
     code-point order among equals. ``root`` is the word that forms lead to in the end.
     """
     words = stored(words.select("word", "n"), "words")
-    near = (near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    near = (near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near")
             .groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("n"), "near")).alias("best")))
     fits = -F.col("best.n") >= times * F.col("n")
-    found = stored(words.join(near, "word", "left")
+    found = stored(words.join(near.hint("merge"), "word", "left")
                    .select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(fits, F.col("best.near")).alias("form"),
                            F.when(fits, -F.col("best.n")).alias("form_n")), "word-forms")
     most = words.agg(F.max("n")).first()[0] or 0
     roots = _roots(found.where("form is not null"), most, times)
-    return (found.join(roots, "word", "left")
+    return (found.join(roots.hint("merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
 
 

@@ -51,3 +51,18 @@ def test_words_are_runs_of_letters_in_whole_texts(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert spelling.corpus_variants(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_no_table_is_collected_to_be_broadcast(spark, monkeypatch):
+    plans = []
+
+    def stored(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, label)
+
+    write = spelling.stored
+    monkeypatch.setattr(spelling, "stored", stored)
+    found = spelling.spelling_variants(spark.createDataFrame([("letter", 50), ("leter", 5), ("lette", 5)], "word string, n long"))
+    stored(found, "variants")
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
