@@ -1,41 +1,24 @@
-"""Draining a backlog: capped discovery runs repeated from the marks the previous run would commit."""
+"""Draining a backlog: capped discovery runs, each from the marks the previous run would commit."""
 
 from __future__ import annotations
 
 import datetime as dt
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeload.operators import discovery as disc
 
-SELECTED_SCHEMA = "feed_id bigint, object_key string, arrival_ds string, arrival_ts string, run_no int"
-
 
 def capped_catch_up(spark: SparkSession, feeds: DataFrame, listing: DataFrame, marks: DataFrame, today: dt.date, folder: str) -> DataFrame:
     """``feed_id, object_key, run_no`` for every object a sequence of capped runs selects.
 
     Run 1 starts from ``marks``; run k+1 starts from run k's next marks for the feeds that selected
-    something. The loop ends after the first run that selects nothing. Marks and selections are
-    written under ``folder`` each round, so every round's plan starts from a table.
+    something. The sequence ends after the first run that selects nothing. A small cap makes as many runs
+    as there are deliveries, so all runs are worked out in one pass over the backlog, which is written
+    under ``folder``, and not with a look at the listing each.
     """
-    marks_path = f"{folder}/marks"
-    selected_path = f"{folder}/selected"
-    marks.select("feed_id", "mark_ds", "mark_ts").withColumn("run_no", F.lit(1)).write.mode("overwrite") \
-        .partitionBy("run_no").parquet(marks_path)
-    for run_no in count(1):
-        current = spark.read.parquet(marks_path).where(F.col("run_no") == run_no).drop("run_no")
-        sel = disc.select_new_files(feeds, listing, current, today)
-        (sel.select("feed_id", "object_key", "arrival_ds", "arrival_ts").withColumn("run_no", F.lit(run_no))
-         .write.mode("append").partitionBy("run_no").parquet(selected_path))
-        done = spark.read.schema(SELECTED_SCHEMA).parquet(selected_path).where(F.col("run_no") == run_no)
-        if done.isEmpty():
-            break
-        nxt = disc.next_watermark(done)
-        (current.join(nxt, "feed_id", "left")
-         .select("feed_id", F.coalesce("new_ds", "mark_ds").alias("mark_ds"),
-                 F.when(F.col("new_ds").isNotNull(), F.col("new_ts")).otherwise(F.col("mark_ts")).alias("mark_ts"))
-         .withColumn("run_no", F.lit(run_no + 1))
-         .write.mode("append").partitionBy("run_no").parquet(marks_path))
-    return spark.read.schema(SELECTED_SCHEMA).parquet(selected_path).select("feed_id", "object_key", F.col("run_no").cast("int"))
+    path = f"{folder}/backlog"
+    disc.backlog(feeds, listing, marks, today).write.parquet(path)
+    pending = spark.read.parquet(path)
+    return (pending.join(disc.successive_runs(pending), ["feed_id", "delivery"])
+            .select("feed_id", "object_key", "run_no"))
