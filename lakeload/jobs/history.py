@@ -11,7 +11,7 @@ from lakeload.jobs.members import PUBLISHED_TABLE, feed_members
 from lakeload.operators import history, routing
 from lakeload.operators import snapshots as snap
 from lakeload.session import new_run_folder
-from lakeload.sinks.parquet import write_partitioned
+from lakeload.sinks.parquet import ROWS_PER_TASK, write_partitioned
 
 PARTITIONS = ("source", "business_date")
 SOURCE_COLUMNS = ["VendCost_Key", "VendCost_VendItem_Key", "VendCost_Type", "VendCost_EffDate", "VendCost_Is_Promo",
@@ -32,10 +32,13 @@ def snapshot_history(spark: SparkSession, base_dir: str, archives: str = tb.ARCH
     folder = new_run_folder(spark, "history")
     snap.member_rows(routed, [spec], ctx.delimiters, ctx.run).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    last = (rows.groupBy(*PARTITIONS).agg(F.max(F.struct("archive_path", "entry_no")).alias("last"))
+    # Spark finds the greatest member by sorting. The distinct members are stored first, else it would sort all rows.
+    rows.select(*PARTITIONS, "archive_path", "entry_no").distinct().write.parquet(f"{folder}/members")
+    last = (spark.read.parquet(f"{folder}/members").groupBy(*PARTITIONS)
+            .agg(F.max(F.struct("archive_path", "entry_no")).alias("last"))
             .select(*PARTITIONS, "last.*"))
-    typed = rows.join(last, [*PARTITIONS, "archive_path", "entry_no"], "left_semi").select(*snap.typed_projection(spec))
-    write_partitioned(typed, f"{folder}/table", PARTITIONS, files_per_partition=1)
+    typed = rows.join(F.broadcast(last), [*PARTITIONS, "archive_path", "entry_no"], "left_semi").select(*snap.typed_projection(spec))
+    write_partitioned(typed, f"{folder}/table", PARTITIONS, rows_per_file=ROWS_PER_TASK)
     return spark.read.schema(typed.schema).parquet(f"{folder}/table").select(*typed.columns)
 
 
@@ -54,7 +57,7 @@ def reconcile_published(spark: SparkSession, base_dir: str) -> DataFrame:
 def repair_partitions(landed: DataFrame, published: DataFrame, path: str) -> None:
     """Replace those partitions of the published table at ``path`` that lack landed rows; all others keep their files."""
     broken = history.unloaded_partitions(history.reconcile(landed, published, "VendCost_Key"))
-    write_partitioned(landed.join(broken, list(PARTITIONS), "left_semi"), path, PARTITIONS, files_per_partition=1)
+    write_partitioned(landed.join(F.broadcast(broken), list(PARTITIONS), "left_semi"), path, PARTITIONS, rows_per_file=ROWS_PER_TASK)
 
 
 def late_partition_repair(spark: SparkSession, base_dir: str, archives: str = tb.BULK_ARCHIVES,
@@ -66,6 +69,6 @@ def late_partition_repair(spark: SparkSession, base_dir: str, archives: str = tb
     landed = snapshot_history(spark, base_dir, archives)
     path = f"{new_run_folder(spark, 'repair')}/table"
     before = tb.read_table(spark, base_dir, published).select(*landed.columns)
-    write_partitioned(before, path, PARTITIONS, skip_empty=False)
+    write_partitioned(before, path, PARTITIONS, skip_empty=False, rows_per_file=ROWS_PER_TASK)
     repair_partitions(landed, spark.read.schema(landed.schema).parquet(path), path)
     return spark.read.schema(landed.schema).parquet(path).select(*landed.columns)

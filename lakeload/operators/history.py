@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lakeload.sinks.parquet import spread_rows
+
 
 def validity_periods(snapshots: DataFrame, version_cols: Sequence[str], source_col: str = "source",
                      date_col: str = "business_date") -> DataFrame:
@@ -34,15 +36,21 @@ def validity_periods(snapshots: DataFrame, version_cols: Sequence[str], source_c
 
 def reconcile(landed: DataFrame, published: DataFrame, key_col: str,
               pair: Sequence[str] = ("source", "business_date")) -> DataFrame:
-    """Per pair on either side: row counts, repeated published rows, and keys only one side has."""
+    """Per pair on either side: row counts, repeated published rows, and keys only one side has.
+
+    Rows and keys are mostly distinct, so they are spread over tasks by number before they are grouped.
+    """
     pair = list(pair)
+    n_landed, n_published = landed.count(), published.count()
+    whole_rows = spread_rows(published, n_published, *published.columns)
     rows = (landed.groupBy(*pair).agg(F.count(F.lit(1)).alias("n_landed"), F.lit(0).alias("n_published"), F.lit(0).alias("n_distinct"))
-            .unionByName(published.groupBy(*published.columns).agg(F.count(F.lit(1)).alias("_n")).groupBy(*pair)
+            .unionByName(whole_rows.groupBy(*published.columns).agg(F.count(F.lit(1)).alias("_n")).groupBy(*pair)
                          .agg(F.lit(0).alias("n_landed"), F.sum("_n").alias("n_published"), F.count(F.lit(1)).alias("n_distinct")))
             .groupBy(*pair).agg(*[F.sum(c).alias(c) for c in ("n_landed", "n_published", "n_distinct")]))
-    sides = (landed.select(*pair, key_col, F.lit(1).alias("_side"))
-             .unionByName(published.select(*pair, key_col, F.lit(2).alias("_side")))
-             .where(F.col(key_col).isNotNull())
+    keys = (landed.select(*pair, key_col, F.lit(1).alias("_side"))
+            .unionByName(published.select(*pair, key_col, F.lit(2).alias("_side")))
+            .where(F.col(key_col).isNotNull()))
+    sides = (spread_rows(keys, n_landed + n_published, *pair, key_col)
              .groupBy(*pair, key_col).agg(F.min("_side").alias("_first"), F.max("_side").alias("_last"))
              .groupBy(*pair).agg(F.count_if(F.col("_last") == 1).alias("n_missing_keys"),
                                  F.count_if(F.col("_first") == 2).alias("n_extra_keys")))

@@ -111,3 +111,15 @@ def test_register_adds_only_written_partitions_to_an_existing_table(spark, tmp_p
     got = sorted((r.day, r.n) for r in spark.table(f"{db}.t").groupBy("day").agg(F.count("*").alias("n")).collect())
     assert got == [("2024-01-01", 2), ("2024-01-02", 2), ("2024-01-03", 1)]
     assert dict(spark.table(f"{db}.t").dtypes)["day"] == "string"
+
+
+def test_a_large_partition_is_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(20_000).select("id", F.when(F.col("id") < 19_000, "large").when(F.col("id") < 19_900, "small").alias("part"))
+    write_partitioned(rows, str(tmp_path / "t"), ["part"], rows_per_file=2_000)
+    back = spark.read.parquet(str(tmp_path / "t"))
+    files = back.groupBy("part", F.input_file_name().alias("file")).count().collect()
+    assert {p: sum(r["count"] for r in files if r["part"] == p) for p in ("large", "small", None)} == {"large": 19_000, "small": 900, None: 100}
+    assert back.select("id").distinct().count() == 20_000
+    # Two of a partition's files may meet in one task, which then writes them as one.
+    assert len([r for r in files if r["part"] == "large"]) > 2 and max(r["count"] for r in files) < 19_000 / 2
+    assert len([r for r in files if r["part"] != "large"]) == 2
