@@ -11,9 +11,10 @@ import ctypes
 import os
 import threading
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 # Bytes of distinct chunks, with their ids, that a worker remembers. The half that went unused the longest
 # is forgotten when they become more.
@@ -22,8 +23,8 @@ REMEMBERED = 160 << 20
 _ENTRY = 150
 # Seconds without work after which a worker forgets its encoders.
 IDLE = 5.0
-# Chunks per call of the library, which bounds the encodings alive at once.
-CALL = 20_000
+# Chunks encoded at once, which bounds the encodings alive at once.
+CALL = 5_000
 
 
 class ChunkEncoder:
@@ -35,24 +36,34 @@ class ChunkEncoder:
         self._older: dict = {}
         self._size = 0
 
-    def ids(self, texts: list[list]) -> list[np.ndarray]:
-        """Ids of each text, given as its chunks."""
+    def look_up(self, chunks: list) -> list[bytes]:
+        """The ids of each of the distinct ``chunks``, as the bytes of uint32 values."""
         _stay_awake()
         if self._size > self._remembered // 2:
             self._ids, self._older, self._size = {}, self._ids, 0
         known, older = self._ids, self._older
+        found = [*map(known.get, chunks)]
         missing = []
-        for chunk in set().union(*texts).difference(known):
-            if chunk in older:
-                known[chunk] = older[chunk]
-                self._size += len(chunk) + len(older[chunk]) + _ENTRY
+        for k in [k for k, ids in enumerate(found) if ids is None]:
+            chunk = chunks[k]
+            ids = older.get(chunk)
+            if ids is None:
+                missing.append(k)
             else:
-                missing.append(chunk)
+                found[k] = known[chunk] = ids
+                self._size += len(chunk) + len(ids) + _ENTRY
         for at in range(0, len(missing), CALL):
             part = missing[at:at + CALL]
-            for chunk, ids in zip(part, self._encode(part)):
-                known[chunk] = array("I", ids).tobytes()
+            for k, ids in zip(part, self._encode([chunks[k] for k in part])):
+                chunk = chunks[k]
+                found[k] = known[chunk] = array("I", ids).tobytes()
                 self._size += len(chunk) + 4 * len(ids) + _ENTRY
+        return found
+
+    def ids(self, texts: list[list]) -> list[np.ndarray]:
+        """Ids of each text, given as its chunks."""
+        distinct = list(set().union(*texts))
+        known = dict(zip(distinct, self.look_up(distinct)))
         return [np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.uint32) for chunks in texts]
 
 
@@ -62,11 +73,20 @@ _alarm: list[threading.Timer] = []
 
 def _return_memory() -> None:
     """Give freed memory back to the system, where the C library can."""
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim is not None:
         trim(0)
 
 
+def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``run`` for ``mapInArrow``, after which the worker gives back the memory that the task has freed."""
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        _return_memory()
+    return whole
+
+
 def _forget() -> None:
     _encoders.clear()
     _return_memory()

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeload.llm.chunks import returning_memory
 from lakeload.llm.graph import components
 from lakeload.llm.tables import keys, stored
 from lakeload.llm.words import word_hashes
@@ -82,7 +83,7 @@ def _summaries(shingle: int):
         none = [None] * _COUNTER_BLOCKS
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip((none, none, none, none, range(_COUNTER_BLOCKS), blocks), types)], names)
-    return run
+    return returning_memory(run)
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +125,7 @@ def _index_rows(ranks, shingle: int, percent: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(tokens).view(np.int64)), *(pa.array(np.concatenate(x)) for x in (sizes, places, docs))],
                     ["token", "n", "place", "doc"])
-    return run
+    return returning_memory(run)
 
 
 def _with_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

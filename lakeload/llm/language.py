@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeload.llm.chunks import returning_memory
 from lakeload.tables import read_table
 
 UNKNOWN = "und"
@@ -32,7 +33,8 @@ LANGUAGES = 250
 # Words of one language in a row in the training sequences, and rows of the weight table.
 SPAN = 25
 TABLE_BITS = 16
-# Characters handled at once; a longer text is cut between words into pieces of its own.
+# Characters of short texts handled at once, and of a piece of a longer text, which is cut between words.
+TOGETHER = 250_000
 GROUP = 1_000_000
 _SEGMENT = 128
 
@@ -230,7 +232,7 @@ def _predict(model: Model | None):
         for batch in batches:
             texts, out, group, size = [t or "" for t in batch.column(1).to_pylist()], [], [], 0
             for text in texts:
-                if group and size + len(text) > GROUP:
+                if group and size + len(text) > TOGETHER:
                     out += judged(group)
                     group, size = [], 0
                 if model is not None and len(text) > GROUP:
@@ -242,7 +244,7 @@ def _predict(model: Model | None):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array([o[0] for o in out], pa.string()),
                  pa.array([o[1] for o in out], pa.float64())], ["doc_id", "held_out", "lang_pred", "score"])
-    return run
+    return returning_memory(run)
 
 
 def fit_on(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model | None:

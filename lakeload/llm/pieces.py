@@ -2,15 +2,14 @@
 
 The model file is parsed as a protocol buffer, and its normaliser, white-space marker, pieces with
 scores and byte fallback are rebuilt as a tokenizer: a unigram model keeps its scores, and a BPE
-model's scores become the order of its merges. Texts are encoded in batches by the library's
-threads, and every distinct chunk is compared with the ids that SentencePiece itself gives.
+model's scores become the order of its merges. Every distinct chunk is encoded by that model and
+compared with the ids that SentencePiece itself gives.
 
 Defined results: a null text has null ids and null decoded text; an empty text has no ids.
 """
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 
@@ -18,15 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.llm.chunks import ChunkEncoder, encoder, tokenizer_file
+from lakeload.llm.chunks import ChunkEncoder, encoder, returning_memory, tokenizer_file
 from lakeload.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
-# Documents per output batch.
-ROWS = 500
-# Bytes of distinct chunks that a worker remembers, beside two tokenizers and their threads.
-REMEMBERED = 64 << 20
+# Documents per output batch. All their chunks are in memory at once.
+ROWS = 100
+# Bytes of distinct chunks that a worker remembers, beside the two models.
+REMEMBERED = 32 << 20
 _NORMAL, _UNKNOWN, _BYTE, _UNIGRAM, _BPE = 1, 2, 6, 1, 2
 
 
@@ -50,8 +49,8 @@ def _merges(pieces: list[tuple[str, float]], ids: dict[str, int]) -> list[tuple[
     return [(left, right) for *_, left, right in sorted(found)]
 
 
-def build_tokenizer(path: str, marked: bool = False):
-    """The model as a tokenizer. With ``marked``, texts carry their white-space marks already."""
+def build_tokenizer(path: str):
+    """The model as a tokenizer."""
     from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
     model = read_model(path)
@@ -71,15 +70,14 @@ def build_tokenizer(path: str, marked: bool = False):
     tokenizer = Tokenizer(core)
     spec = model.normalizer_spec
     steps = []
-    if not marked:
-        if spec.precompiled_charsmap:
-            steps.append(normalizers.Precompiled(spec.precompiled_charsmap))
-        if spec.remove_extra_whitespaces:
-            steps += [normalizers.Replace(Regex("^ +| +$"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
-        if spec.add_dummy_prefix:
-            steps.append(normalizers.Prepend(MARK))
-        if spec.escape_whitespaces:
-            steps.append(normalizers.Replace(" ", MARK))
+    if spec.precompiled_charsmap:
+        steps.append(normalizers.Precompiled(spec.precompiled_charsmap))
+    if spec.remove_extra_whitespaces:
+        steps += [normalizers.Replace(Regex("^ +| +$"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
+    if spec.add_dummy_prefix:
+        steps.append(normalizers.Prepend(MARK))
+    if spec.escape_whitespaces:
+        steps.append(normalizers.Replace(" ", MARK))
     tokenizer.normalizer = normalizers.Sequence(steps)
     decode = [decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()]
     if spec.add_dummy_prefix:
@@ -96,7 +94,6 @@ class Pieces:
 
         self.whole = build_tokenizer(path)
         self._reference = SentencePieceProcessor(model_file=path)
-        self._marked = build_tokenizer(path, marked=True)
         spec = read_model(path).normalizer_spec
         self._prefix = spec.add_dummy_prefix
         self._plain = (self._prefix and spec.escape_whitespaces and not spec.remove_extra_whitespaces
@@ -111,8 +108,9 @@ class Pieces:
                        for p in vocabulary]
 
     def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "true"
-        found = [e.ids for e in self._marked.encode_batch_fast(chunks)]
+        # Chunks are normalised and carry their marks, so the model takes them as they are.
+        tokens = self.whole.model.tokenize
+        found = [[t.id for t in tokens(chunk)] for chunk in chunks]
         plain = [(c[1:] if self._prefix and c[0] == MARK else c).replace(MARK, " ") for c in chunks]
         expected = self._reference.encode(plain, num_threads=1)
         for chunk, ids, wanted, text in zip(chunks, found, expected, plain):
@@ -160,7 +158,7 @@ def _encode(path: str | None):
                      pa.array([None if x is None else len(x) for x in ids], pa.int64()),
                      pa.array(same, pa.bool_()), pa.array(back, pa.bool_())],
                     ["doc_id", "ids", "n_tokens", "agrees", "round_trip"])
-    return run
+    return returning_memory(run)
 
 
 def encode(docs: DataFrame, model: str | None = None) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lakeload.llm import jaccard
+from lakeload.llm.chunks import returning_memory
 from lakeload.llm.tables import BROADCAST_KEYS, keys, stored
 from lakeload.tables import read_table
 
@@ -83,7 +84,7 @@ def _line_rows(with_words: bool):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 4 + [pa.binary()])],
                         ["doc_id", "line", "wording", "leaf", "words"])
-    return run
+    return returning_memory(run)
 
 
 def _lines(docs: DataFrame, with_words: bool = False) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import binascii
 import os
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -79,3 +81,27 @@ def test_unigram_models_keep_their_scores(tmp_path):
     for text in ("ab", "abba ab  b", "aé b", "bab\nab"):
         ids, agrees = ours.encode([text])[0]
         assert agrees and ids.tolist() == reference.encode(text) and ours.decode(ids) == text
+
+
+MANY_NEW_WORDS = """
+import random, re
+import pyarrow as pa
+from lakeload.llm import pieces
+
+def peak():
+    return int(re.search(r"VmHWM:\\s+(\\d+)", open("/proc/self/status").read())[1]) >> 10
+
+# Made-up words, nearly all of them different.
+made = random.Random(1)
+texts = [" ".join("".join(made.choices("abcdefghij", k=8)) for _ in range(150)) for _ in range(2000)]
+batch = pa.record_batch([pa.array(range(2000)), pa.array(texts)], ["doc_id", "text"])
+before = peak()
+assert sum(b.num_rows for b in pieces._encode(None)(iter([batch]))) == 2000
+print(peak() - before)
+"""
+
+
+@pytest.mark.skipif(not os.path.exists("/proc/self/status"), reason="reads memory figures of Linux")
+def test_many_new_words_take_little_memory():
+    run = subprocess.run([sys.executable, "-c", MANY_NEW_WORDS], capture_output=True, text=True, check=True)
+    assert int(run.stdout) < 120  # MB
