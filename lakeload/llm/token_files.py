@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +35,11 @@ END_ID = 2
 SHARD_IDS = 2_000_000
 # Documents encoded at once.
 ROWS = 500
+# Lower-case letters that normalising leaves as they are, next to each other too.
+_LETTERS = string.ascii_lowercase + "".join(map(chr, range(0xDF, 0x100))).replace("÷", "")
 # Marks that tokenizers keep apart from letters; an apostrophe may start a token of its own with letters.
 _MARKS = string.punctuation.replace("'", "")
-_LETTERS_AND_MARKS = re.compile(f"([a-z]+)([{re.escape(_MARKS)}]*)").fullmatch
+_LETTERS_AND_MARKS = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)").fullmatch
 
 SHARD_SCHEMA = ("task int, shard int, n_ids long, doc_ids array<long>, first_rule int, rules binary, "
                 "lengths binary, symbols binary, ends binary")
@@ -60,9 +63,11 @@ class WordEncoder:
             self._marks = lru_cache(1 << 16)(lambda marks: self._plain.encode(marks, add_special_tokens=False).ids)
         # Where letters and the marks after them are split in any case, the model can take the letters as they are.
         split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: []
-        letters = string.ascii_lowercase
+        # Some tokenizers spell a letter by its bytes.
+        self._spelling = str.maketrans({c: "".join(part for part, _ in split(c)) for c in _LETTERS if not c.isascii()})
+        letters = _LETTERS.translate(self._spelling)
         self._splits = self._plain is not None and all(
-            [part for part, _ in split(letters + 2 * mark)] == [letters, 2 * mark] for mark in _MARKS)
+            [part for part, _ in split(_LETTERS + 2 * mark)] == [letters, 2 * mark] for mark in _MARKS)
         self._whole = tokenizer
         upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
         self.size = tokenizer.get_vocab_size()
@@ -79,7 +84,12 @@ class WordEncoder:
             tokens = self._plain.model.tokenize
             for k, match in enumerate(map(_LETTERS_AND_MARKS, texts)):
                 if match:
-                    found[k] = [t.id for t in tokens(match[1])] + (self._marks(match[2]) if match[2] else [])
+                    letters, marks = match.groups()
+                    if not letters.isascii():
+                        letters = letters.translate(self._spelling)
+                    found[k] = [t.id for t in tokens(letters)]
+                    if marks:
+                        found[k] += self._marks(marks)
         rest: dict[bool, list[int]] = {}
         for k, text in enumerate(texts):
             if found[k] is None:
@@ -93,12 +103,26 @@ class WordEncoder:
         return found
 
     def ids(self, texts: list[bytes | None]) -> list[np.ndarray]:
-        return self._words.ids([self._split(text or b"") for text in texts])
-
-    def _split(self, text: bytes) -> list[bytes]:
-        """The words, without differences in case that the tokenizer ignores."""
+        """The uint32 ids of each text."""
+        # Splitting looks at ASCII white space alone, so the bytes need not be valid UTF-8.
+        cut = pc.ascii_split_whitespace(pa.array([self._folded(t or b"") for t in texts], pa.binary()).view(pa.string()))
+        words = cut.flatten().dictionary_encode()
+        distinct = words.dictionary.view(pa.binary()).to_pylist()
+        found = self._words.look_up(distinct)
+        # Each word then copies its part of the distinct words' ids.
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        which = words.indices.to_numpy()
+        width = sizes[which]
+        after = np.append(0, np.cumsum(width))
+        place = np.repeat((np.cumsum(sizes) - sizes)[which] - after[:-1], width) + np.arange(after[-1])
+        ids = np.frombuffer(b"".join(found), np.uint32)[place]
+        ends = after[np.cumsum(pc.list_value_length(cut).to_numpy())]
+        return np.split(ids, ends[:-1]) if texts else []
+
+    def _folded(self, text: bytes) -> bytes:
+        """The text without differences in case that the tokenizer ignores."""
         low = text.lower()
-        return (low if self._lowers and not any(s in low for s in self._special) else text).split()
+        return low if self._lowers and not any(s in low for s in self._special) else text
 
 
 def _shard_row(task: int, shard: int, doc_ids: list[int | None], ids: list[np.ndarray], first_rule: int) -> dict:

@@ -83,6 +83,16 @@ def test_unigram_models_keep_their_scores(tmp_path):
         assert agrees and ids.tolist() == reference.encode(text) and ours.decode(ids) == text
 
 
+def test_plain_words_with_accents_go_to_the_model_as_they_are():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
+    text = "été, straße naïve... señor ÿ"
+    words = token_files.WordEncoder(path)
+    words._whole = None  # the tokenizer that also normalises
+    assert words.ids([text.encode()])[0].tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 MANY_NEW_WORDS = """
 import random, re
 import pyarrow as pa
