@@ -56,7 +56,8 @@ def shingles(text: bytes | None, shingle: int) -> np.ndarray:
     for k in range(width):
         mixed = (mixed ^ hashes[k:len(hashes) - width + 1 + k]) * _MIX[k % len(_MIX)]
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    mixed.sort()
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
@@ -73,7 +74,7 @@ def _summaries(shingle: int):
             rows = []
             for text in batch.column(1).to_pylist():
                 own = shingles(text, shingle)
-                np.add.at(counts, _counter(own), 1)
+                np.add.at(counts, _counter(own), np.uint32(1))
                 rows.append((len(own), int((own * _MIX[0]).sum().view(np.int64)) if len(own) else 0,
                              int(((own ^ (own >> np.uint64(31))) * _MIX[1]).sum().view(np.int64)) if len(own) else 0))
             n, a, b = zip(*rows) if rows else ((), (), ())

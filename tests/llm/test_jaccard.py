@@ -1,10 +1,13 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
+import time
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lakeload.llm import jaccard
+from lakeload.llm.words import word_hashes
 
 
 def _set(text):
@@ -52,3 +55,17 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard.near_duplicates(spark.createDataFrame([], "doc_id long, text string"), 4, 85).count() == 0
+
+
+def test_summaries_take_at_most_2_4_times_as_long_as_hashing_the_words():
+    made = random.Random(2)
+    texts = [" ".join(made.choices(["one", "word", "after", "another", "stands", "here"], k=500)).encode() for _ in range(1000)]
+    batch = pa.record_batch([pa.array(range(1000)), pa.array(texts)], ["doc_id", "text"])
+
+    def seconds(work):
+        began = time.process_time()
+        work()
+        return time.process_time() - began
+
+    hashing = min(seconds(lambda: [word_hashes(text.lower().split()) for text in texts]) for _ in range(5))
+    assert min(seconds(lambda: list(jaccard._summaries(5)(iter([batch])))) for _ in range(5)) < 2.4 * hashing
